@@ -1,0 +1,44 @@
+"""Each job against its reference SQL, on the sample tables and the dirty copy."""
+
+from __future__ import annotations
+
+import pytest
+
+from stargaze import jobs
+from stargaze.plans import marts, reports, staging
+
+from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
+
+CASES = {
+    "latest_repo_snapshot": (jobs.latest_repo_snapshot, staging.LATEST_REPO_SNAPSHOT_SQL),
+    "current_repos": (jobs.current_repos, staging.CURRENT_REPOS_SQL),
+    "current_languages": (jobs.current_languages, staging.CURRENT_LANGUAGES_SQL),
+    "repo_language_diversity": (jobs.repo_language_diversity, marts.REPO_LANGUAGE_DIVERSITY_SQL),
+    "trending_repos_mart_view": (jobs.trending_repos_mart_view, marts.TRENDING_REPOS_MART_SQL),
+    "language_trends_mart_view": (jobs.language_trends_mart_view, marts.LANGUAGE_TRENDS_MART_SQL),
+    "summary_stats": (jobs.summary_stats, reports.SUMMARY_STATS_SQL),
+    "top_repos": (jobs.top_repos, reports.TOP_REPOS_SQL),
+    "tier_distribution": (jobs.tier_distribution, reports.TIER_DISTRIBUTION_SQL),
+    "all_repos": (jobs.all_repos, reports.ALL_REPOS_SQL),
+    "topic_options": (jobs.topic_options, reports.TOPIC_OPTIONS_SQL),
+    "repos_for_topic": (jobs.repos_for_topic, reports.REPOS_FOR_TOPIC_SQL),
+    "engagement": (jobs.engagement, reports.ENGAGEMENT_SQL),
+    "language_overview": (jobs.language_overview, reports.LANGUAGE_OVERVIEW_SQL),
+    "owner_summary": (jobs.owner_summary, reports.OWNER_SUMMARY_SQL),
+    "topic_summary": (jobs.topic_summary, reports.TOPIC_SUMMARY_SQL),
+    "license_breakdown": (jobs.license_breakdown, reports.LICENSE_BREAKDOWN_SQL),
+    "repos_without_languages": (jobs.repos_without_languages, reports.REPOS_WITHOUT_LANGUAGES_SQL),
+    "inactive_repos": (jobs.inactive_repos, reports.INACTIVE_REPOS_SQL),
+}
+
+ORDERED = {"top_repos", "all_repos", "topic_options", "language_overview", "repos_for_topic"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    job, sql = CASES[name]
+    root = tables_dir(folder)
+    actual = rows_of_spark(job(spark, root))
+    expected = rows_of_sql(duck_for(root), sql)
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
