@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import marts, reports, staging
+from stargaze.plans import extraction, marts, reports, staging
 from stargaze.sources import tables
 
 AS_OF = staging.DEFAULT_AS_OF
@@ -157,3 +157,56 @@ def inactive_repos(spark: SparkSession, tables_dir: str, as_of=AS_OF, stale_days
     """Current repos without a push for `stale_days` days."""
     _ready(spark)
     return reports.inactive_repos(_current(spark, tables_dir, as_of), as_of, stale_days)
+
+
+# Landed responses --------------------------------------------------------------
+
+def parse_topic_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ordered, clean topic list a run searches."""
+    _ready(spark)
+    return extraction.parse_topic_list(tables.tracked_topics(spark, tables_dir))
+
+
+def extract_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat repo rows of accepted runs, earliest topic winning."""
+    _ready(spark)
+    return extraction.extract_search_results(tables.search_results(spark, tables_dir))
+
+
+def extract_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language rows with shares for repos of accepted runs."""
+    _ready(spark)
+    repos = extraction.extract_search_results(tables.search_results(spark, tables_dir))
+    return extraction.extract_languages(repos, tables.language_results(spark, tables_dir))
+
+
+def rejected_search_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad search payloads with the reason they reject their run."""
+    _ready(spark)
+    return extraction.rejected_search_payloads(tables.search_results(spark, tables_dir))
+
+
+def failed_language_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookups that yield no language rows."""
+    _ready(spark)
+    return extraction.failed_language_lookups(tables.language_results(spark, tables_dir))
+
+
+def search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item of every readable search response, before deduplication."""
+    _ready(spark)
+    return extraction.search_hits(tables.search_results(spark, tables_dir))
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload files that landed more than a day after their run."""
+    _ready(spark)
+    return extraction.late_landings(tables.search_results(spark, tables_dir),
+                                    tables.language_results(spark, tables_dir))
+
+
+def run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extraction run: payloads, failures, acceptance and rows produced."""
+    _ready(spark)
+    return extraction.run_overview(tables.search_results(spark, tables_dir),
+                                   tables.language_results(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stargaze import jobs
-from stargaze.plans import marts, reports, staging
+from stargaze.plans import extraction, marts, reports, staging
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
@@ -29,6 +29,14 @@ CASES = {
     "license_breakdown": (jobs.license_breakdown, reports.LICENSE_BREAKDOWN_SQL),
     "repos_without_languages": (jobs.repos_without_languages, reports.REPOS_WITHOUT_LANGUAGES_SQL),
     "inactive_repos": (jobs.inactive_repos, reports.INACTIVE_REPOS_SQL),
+    "parse_topic_list": (jobs.parse_topic_list, extraction.PARSE_TOPIC_LIST_SQL),
+    "extract_search_results": (jobs.extract_search_results, extraction.EXTRACT_SEARCH_RESULTS_SQL),
+    "extract_languages": (jobs.extract_languages, extraction.EXTRACT_LANGUAGES_SQL),
+    "rejected_search_payloads": (jobs.rejected_search_payloads, extraction.REJECTED_SEARCH_PAYLOADS_SQL),
+    "failed_language_lookups": (jobs.failed_language_lookups, extraction.FAILED_LANGUAGE_LOOKUPS_SQL),
+    "search_hits": (jobs.search_hits, extraction.SEARCH_HITS_SQL),
+    "late_landings": (jobs.late_landings, extraction.LATE_LANDINGS_SQL),
+    "run_overview": (jobs.run_overview, extraction.RUN_OVERVIEW_SQL),
 }
 
 ORDERED = {"top_repos", "all_repos", "topic_options", "language_overview", "repos_for_topic"}
