@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import extraction, marts, reports, staging
+from stargaze.plans import extraction, marts, pipeline, quality, reports, staging
+from stargaze.sources.history_store import SnapshotStore
 from stargaze.sources import tables
 
 AS_OF = staging.DEFAULT_AS_OF
@@ -210,3 +211,124 @@ def run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ready(spark)
     return extraction.run_overview(tables.search_results(spark, tables_dir),
                                    tables.language_results(spark, tables_dir))
+
+
+# Loads and the daily job ---------------------------------------------------------
+
+def _seeded_store(spark: SparkSession, tables_dir: str, name: str) -> SnapshotStore:
+    """A new store whose histories start as the stored histories in `tables_dir`."""
+    store = SnapshotStore(spark, session.new_work_dir(spark, name))
+    return store.ensure(tables.repo_history(spark, tables_dir), tables.language_history(spark, tables_dir))
+
+
+def load_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed search payloads into the repo history; return the history."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "load_repo_snapshots")
+    store.load(tables.search_results(spark, tables_dir), tables.language_results(spark, tables_dir),
+               languages=False)
+    return store.repo_history()
+
+
+def load_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed lookups into the language history; return the history."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "load_language_snapshots")
+    store.load(tables.search_results(spark, tables_dir), tables.language_results(spark, tables_dir),
+               repos=False)
+    return store.language_history()
+
+
+def extract_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all payloads into both histories; return the rows each load wrote."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "extract_and_load")
+    counts = pipeline.extract_and_load(store, tables.search_results(spark, tables_dir),
+                                       tables.language_results(spark, tables_dir))
+    return pipeline.load_counts_frame(spark, counts)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """The whole daily job; returns the rebuilt trending mart."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "daily_refresh")
+    trending, _ = pipeline.daily_refresh(store, tables.search_results(spark, tables_dir),
+                                         tables.language_results(spark, tables_dir),
+                                         f"{store.root}/marts", as_of)
+    return trending
+
+
+def _built_marts(spark, tables_dir, name, as_of=AS_OF):
+    root = session.new_work_dir(spark, name)
+    return pipeline.build_marts(tables.repo_history(spark, tables_dir),
+                                tables.language_history(spark, tables_dir), f"{root}/marts", as_of), root
+
+
+def trending_repos_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild the trending mart table in full; return it read back."""
+    _ready(spark)
+    built, _ = _built_marts(spark, tables_dir, "trending_repos_mart", as_of)
+    return built["mart_trending_repos"]
+
+
+def language_trends_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild the language mart table in full; return it read back."""
+    _ready(spark)
+    built, _ = _built_marts(spark, tables_dir, "language_trends_mart", as_of)
+    return built["mart_language_trends"]
+
+
+def export_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both marts as extract files; return the rows written per mart."""
+    _ready(spark)
+    built, root = _built_marts(spark, tables_dir, "export_marts")
+    return pipeline.export_marts(built, f"{root}/exports")
+
+
+def raw_not_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the seven checked history columns."""
+    _ready(spark)
+    return quality.raw_not_null_checks(tables.repo_history(spark, tables_dir),
+                                       tables.language_history(spark, tables_dir))
+
+
+def repeated_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows per history table and day."""
+    _ready(spark)
+    return quality.repeated_rows_by_day(tables.repo_history(spark, tables_dir),
+                                        tables.language_history(spark, tables_dir))
+
+
+def daily_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: batches, repo rows, distinct repos, repeats and language rows."""
+    _ready(spark)
+    return quality.daily_snapshot_counts(tables.repo_history(spark, tables_dir),
+                                         tables.language_history(spark, tables_dir))
+
+
+def language_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored language row's share recomputed from bytes."""
+    _ready(spark)
+    return quality.language_share(tables.language_history(spark, tables_dir))
+
+
+def language_share_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language batch: stored share total and largest share error."""
+    _ready(spark)
+    return quality.language_share_consistency(tables.language_history(spark, tables_dir))
+
+
+def dedupe_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the repo history without exact repeated rows; return it."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "dedupe_repo_snapshots")
+    store.repos.rewrite(quality.dedupe)
+    return store.repo_history()
+
+
+def dedupe_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the language history without exact repeated rows; return it."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "dedupe_language_snapshots")
+    store.languages.rewrite(quality.dedupe)
+    return store.language_history()

@@ -1,0 +1,135 @@
+"""The daily job: landed payloads into the histories, checks, then both marts.
+
+Every step is a Spark job over DataFrames; only the check results (seven
+rows) and the load counts come back to the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stargaze.plans import extraction, marts, quality, staging
+from stargaze.sources.history_store import LoadCounts, SnapshotStore
+
+LOAD_COUNT_SCHEMA = T.StructType([
+    T.StructField("repos_loaded", T.LongType(), False),
+    T.StructField("languages_loaded", T.LongType(), False),
+])
+
+EXPORT_SCHEMA = T.StructType([
+    T.StructField("mart", T.StringType(), False),
+    T.StructField("rows", T.LongType(), False),
+])
+
+MART_NAMES = ("mart_trending_repos", "mart_language_trends")
+
+# Rows per extract file handed to the reporting layer.
+EXPORT_FILE_ROWS = 1_000_000
+
+
+def extract_and_load(store: SnapshotStore, search: DataFrame, lookups: DataFrame) -> LoadCounts:
+    """Land payloads into the store and rebuild the days they touch in both histories."""
+    return store.load(search, lookups)
+
+
+def load_counts_frame(spark: SparkSession, counts: LoadCounts) -> DataFrame:
+    return spark.createDataFrame([(counts.repos_loaded, counts.languages_loaded)], LOAD_COUNT_SCHEMA)
+
+
+def write_mart(df: DataFrame, path: str) -> DataFrame:
+    """Replace a mart table in full and return it read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def build_marts(repo_history: DataFrame, language_history: DataFrame, marts_root: str,
+                as_of=staging.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Rebuild both marts in full from the histories and return them read back.
+
+    The staging models are shared by both marts within one plan each; they
+    are cheap to recompute relative to persisting them, and nothing here
+    holds data on the driver.
+    """
+    current = staging.current_repos(repo_history, as_of)
+    langs = staging.current_languages(language_history)
+    language = write_mart(marts.language_trends_mart(current, langs), f"{marts_root}/mart_language_trends")
+    trending = write_mart(marts.trending_repos_mart(current, langs), f"{marts_root}/mart_trending_repos")
+    return {"mart_trending_repos": trending, "mart_language_trends": language}
+
+
+def daily_refresh(store: SnapshotStore, search: DataFrame, lookups: DataFrame, marts_root: str,
+                  as_of=staging.DEFAULT_AS_OF) -> tuple[DataFrame, LoadCounts]:
+    """Load, check, rebuild the marts; return the trending mart and the load counts.
+
+    A failed source check raises before any mart is written, so the marts
+    stay as the previous run left them.
+    """
+    counts = extract_and_load(store, search, lookups)
+    repos, langs = store.repo_history(), store.language_history()
+    quality.assert_checks_pass(quality.raw_not_null_checks(repos, langs))
+    built = build_marts(repos, langs, marts_root, as_of)
+    return built["mart_trending_repos"], counts
+
+
+def export_marts(marts_by_name: dict[str, DataFrame], export_root: str,
+                 max_rows_per_file: int = EXPORT_FILE_ROWS) -> DataFrame:
+    """Write each mart unfiltered as extract files and report the rows written."""
+    spark = next(iter(marts_by_name.values())).sparkSession
+    written = []
+    for name in MART_NAMES:
+        observed = Observation(f"export_{name}")
+        (marts_by_name[name].observe(observed, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
+         .parquet(f"{export_root}/{name}"))
+        written.append((name, int(observed.get["rows"])))
+    return spark.createDataFrame(written, EXPORT_SCHEMA)
+
+
+# Reference SQL -----------------------------------------------------------------
+
+LOADED_HISTORIES_CTES_SQL = f"""{extraction.EXTRACT_LANGUAGES_CTE_SQL},
+repo_newest as (
+  select cast(snapshot_at as date) as day, max(snapshot_at) as newest from extracted group by 1
+),
+repo_batch as (
+  select * exclude (run_id) from extracted where snapshot_at in (select newest from repo_newest)
+),
+loaded_repo_snapshots as (
+  select * from repo_snapshots where cast(snapshot_at as date) not in (select day from repo_newest)
+  union all select * from repo_batch
+),
+language_newest as (
+  select cast(snapshot_at as date) as day, max(snapshot_at) as newest from language_extract group by 1
+),
+language_batch as (
+  select * exclude (run_id) from language_extract where snapshot_at in (select newest from language_newest)
+),
+loaded_language_snapshots as (
+  select * from language_snapshots where cast(snapshot_at as date) not in (select day from language_newest)
+  union all select * from language_batch
+)
+"""
+
+LOAD_REPO_SNAPSHOTS_SQL = f"with {LOADED_HISTORIES_CTES_SQL} select * from loaded_repo_snapshots"
+
+LOAD_LANGUAGE_SNAPSHOTS_SQL = f"with {LOADED_HISTORIES_CTES_SQL} select * from loaded_language_snapshots"
+
+EXTRACT_AND_LOAD_SQL = f"""with {LOADED_HISTORIES_CTES_SQL}
+select (select count(*) from repo_batch) as repos_loaded,
+       (select count(*) from language_batch) as languages_loaded"""
+
+DAILY_REFRESH_SQL = (
+    f"with {LOADED_HISTORIES_CTES_SQL},\n"
+    + marts.TRENDING_MART_CTES_SQL.replace("from repo_snapshots", "from loaded_repo_snapshots")
+    .replace("from language_snapshots", "from loaded_language_snapshots")
+    + "\nselect * from trending_repos_mart"
+)
+
+EXPORT_MARTS_SQL = f"""with {marts.STAGING_CTES_SQL},
+{marts.TRENDING_MART_BODY_SQL},
+{marts.LANGUAGE_MART_BODY_SQL}
+select 'mart_trending_repos' as mart, (select count(*) from trending_repos_mart) as rows
+union all
+select 'mart_language_trends', (select count(*) from language_trends_mart)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stargaze import jobs
-from stargaze.plans import extraction, marts, reports, staging
+from stargaze.plans import extraction, marts, pipeline, quality, reports, staging
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
@@ -37,6 +37,20 @@ CASES = {
     "search_hits": (jobs.search_hits, extraction.SEARCH_HITS_SQL),
     "late_landings": (jobs.late_landings, extraction.LATE_LANDINGS_SQL),
     "run_overview": (jobs.run_overview, extraction.RUN_OVERVIEW_SQL),
+    "load_repo_snapshots": (jobs.load_repo_snapshots, pipeline.LOAD_REPO_SNAPSHOTS_SQL),
+    "load_language_snapshots": (jobs.load_language_snapshots, pipeline.LOAD_LANGUAGE_SNAPSHOTS_SQL),
+    "extract_and_load": (jobs.extract_and_load, pipeline.EXTRACT_AND_LOAD_SQL),
+    "daily_refresh": (jobs.daily_refresh, pipeline.DAILY_REFRESH_SQL),
+    "trending_repos_mart": (jobs.trending_repos_mart, marts.TRENDING_REPOS_MART_SQL),
+    "language_trends_mart": (jobs.language_trends_mart, marts.LANGUAGE_TRENDS_MART_SQL),
+    "export_marts": (jobs.export_marts, pipeline.EXPORT_MARTS_SQL),
+    "raw_not_null_checks": (jobs.raw_not_null_checks, quality.NOT_NULL_CHECKS_SQL),
+    "repeated_rows_by_day": (jobs.repeated_rows_by_day, quality.REPEATED_ROWS_BY_DAY_SQL),
+    "daily_snapshot_counts": (jobs.daily_snapshot_counts, quality.DAILY_SNAPSHOT_COUNTS_SQL),
+    "language_share": (jobs.language_share, quality.LANGUAGE_SHARE_SQL),
+    "language_share_consistency": (jobs.language_share_consistency, quality.LANGUAGE_SHARE_CONSISTENCY_SQL),
+    "dedupe_repo_snapshots": (jobs.dedupe_repo_snapshots, quality.DEDUPE_REPO_SNAPSHOTS_SQL),
+    "dedupe_language_snapshots": (jobs.dedupe_language_snapshots, quality.DEDUPE_LANGUAGE_SNAPSHOTS_SQL),
 }
 
 ORDERED = {"top_repos", "all_repos", "topic_options", "language_overview", "repos_for_topic"}
