@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import extraction, marts, pipeline, quality, reports, staging
+from stargaze.plans import extraction, history, marts, pipeline, quality, reports, staging
 from stargaze.sources.history_store import SnapshotStore
 from stargaze.sources import tables
 
@@ -332,3 +332,90 @@ def dedupe_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
     store = _seeded_store(spark, tables_dir, "dedupe_language_snapshots")
     store.languages.rewrite(quality.dedupe)
     return store.language_history()
+
+
+# History analytics ---------------------------------------------------------------
+
+def star_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star change between consecutive snapshots of every repo."""
+    _ready(spark)
+    return history.star_deltas(tables.repo_history(spark, tables_dir))
+
+
+def daily_star_gain_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten largest star gains per day."""
+    _ready(spark)
+    return history.daily_star_gain_leaders(tables.repo_history(spark, tables_dir))
+
+
+def topic_growth_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten largest 30-day star gains per finding topic."""
+    _ready(spark)
+    return history.topic_growth_leaders(tables.repo_history(spark, tables_dir))
+
+
+def repo_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of each repo's descriptive attributes."""
+    _ready(spark)
+    return history.repo_attribute_history(tables.repo_history(spark, tables_dir))
+
+
+def renamed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rename or transfer seen in the history."""
+    _ready(spark)
+    return history.renamed_repos(tables.repo_history(spark, tables_dir))
+
+
+def archive_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of the archived flag."""
+    _ready(spark)
+    return history.archive_transitions(tables.repo_history(spark, tables_dir))
+
+
+def repo_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting, snapshots, days and topics per repo."""
+    _ready(spark)
+    return history.repo_presence(tables.repo_history(spark, tables_dir))
+
+
+def dropped_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repos not seen on the newest day of the history."""
+    _ready(spark)
+    return history.dropped_repos(tables.repo_history(spark, tables_dir))
+
+
+def repos_as_of(spark: SparkSession, tables_dir: str, at="2024-04-01 00:00:00") -> DataFrame:
+    """Current repos as they stood at a past moment."""
+    _ready(spark)
+    return history.repos_as_of(tables.repo_history(spark, tables_dir), at)
+
+
+def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repos whose tier changed between first and newest snapshot."""
+    _ready(spark)
+    return history.tier_transitions(tables.repo_history(spark, tables_dir))
+
+
+def new_repos_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repos entering the results per day and first topic."""
+    _ready(spark)
+    return history.new_repos_by_day(tables.repo_history(spark, tables_dir))
+
+
+def language_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share change of each repo language between first and latest sighting."""
+    _ready(spark)
+    return history.language_share_shift(tables.language_history(spark, tables_dir))
+
+
+def language_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and language: repos using it and bytes held."""
+    _ready(spark)
+    return history.language_daily_usage(tables.language_history(spark, tables_dir))
+
+
+def daily_language_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language ranking at the end of every day of the history."""
+    _ready(spark)
+    return history.daily_language_ranking(tables.repo_history(spark, tables_dir),
+                                          tables.language_history(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stargaze import jobs
-from stargaze.plans import extraction, marts, pipeline, quality, reports, staging
+from stargaze.plans import extraction, history, marts, pipeline, quality, reports, staging
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
@@ -51,6 +51,20 @@ CASES = {
     "language_share_consistency": (jobs.language_share_consistency, quality.LANGUAGE_SHARE_CONSISTENCY_SQL),
     "dedupe_repo_snapshots": (jobs.dedupe_repo_snapshots, quality.DEDUPE_REPO_SNAPSHOTS_SQL),
     "dedupe_language_snapshots": (jobs.dedupe_language_snapshots, quality.DEDUPE_LANGUAGE_SNAPSHOTS_SQL),
+    "star_deltas": (jobs.star_deltas, history.STAR_DELTAS_SQL),
+    "daily_star_gain_leaders": (jobs.daily_star_gain_leaders, history.DAILY_STAR_GAIN_LEADERS_SQL),
+    "topic_growth_leaders": (jobs.topic_growth_leaders, history.TOPIC_GROWTH_LEADERS_SQL),
+    "repo_attribute_history": (jobs.repo_attribute_history, history.REPO_ATTRIBUTE_HISTORY_SQL),
+    "renamed_repos": (jobs.renamed_repos, history.RENAMED_REPOS_SQL),
+    "archive_transitions": (jobs.archive_transitions, history.ARCHIVE_TRANSITIONS_SQL),
+    "repo_presence": (jobs.repo_presence, history.REPO_PRESENCE_SQL),
+    "dropped_repos": (jobs.dropped_repos, history.DROPPED_REPOS_SQL),
+    "repos_as_of": (jobs.repos_as_of, history.REPOS_AS_OF_SQL),
+    "tier_transitions": (jobs.tier_transitions, history.TIER_TRANSITIONS_SQL),
+    "new_repos_by_day": (jobs.new_repos_by_day, history.NEW_REPOS_BY_DAY_SQL),
+    "language_share_shift": (jobs.language_share_shift, history.LANGUAGE_SHARE_SHIFT_SQL),
+    "language_daily_usage": (jobs.language_daily_usage, history.LANGUAGE_DAILY_USAGE_SQL),
+    "daily_language_ranking": (jobs.daily_language_ranking, history.DAILY_LANGUAGE_RANKING_SQL),
 }
 
 ORDERED = {"top_repos", "all_repos", "topic_options", "language_overview", "repos_for_topic"}
