@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import extraction, history, marts, pipeline, quality, reports, staging
+from stargaze.plans import (approx, catalog, extraction, history, marts, pipeline, quality, reports,
+                            staging, topics)
+from stargaze.sources.current_state import CurrentStateTable
 from stargaze.sources.history_store import SnapshotStore
 from stargaze.sources import tables
 
@@ -419,3 +421,75 @@ def daily_language_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ready(spark)
     return history.daily_language_ranking(tables.repo_history(spark, tables_dir),
                                           tables.language_history(spark, tables_dir))
+
+
+# Topics, catalog and sketches ------------------------------------------------------
+
+def topic_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current repos and stars per topic tag."""
+    _ready(spark)
+    return topics.topic_frequency(_current(spark, tables_dir))
+
+
+def topic_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of topic tags held together by current repos."""
+    _ready(spark)
+    return topics.topic_cooccurrence(_current(spark, tables_dir))
+
+
+def language_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of languages used together in current repos."""
+    _ready(spark)
+    return topics.language_cooccurrence(_current(spark, tables_dir), _current_languages(spark, tables_dir))
+
+
+def topic_clusters(spark: SparkSession, tables_dir: str, min_repos: int = 5) -> DataFrame:
+    """Communities of topic tags that co-occur on enough current repos."""
+    _ready(spark)
+    session.checkpoint_root(spark)
+    return topics.topic_clusters(_current(spark, tables_dir), min_repos)
+
+
+def _topic_list(spark, tables_dir):
+    return extraction.parse_topic_list(tables.tracked_topics(spark, tables_dir))
+
+
+def top_repos_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-starred catalog repos per tracked topic."""
+    _ready(spark)
+    return catalog.top_repos_per_topic_report(latest_repo_snapshot(spark, tables_dir),
+                                              _topic_list(spark, tables_dir))
+
+
+def catalog_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole repo extract against the catalog, each repo under its earliest topic."""
+    _ready(spark)
+    return catalog.catalog_extract(latest_repo_snapshot(spark, tables_dir), _topic_list(spark, tables_dir))
+
+
+def approx_distinct_owners_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct owners ever found by each topic."""
+    _ready(spark)
+    return approx.approx_distinct_owners_per_topic(tables.repo_history(spark, tables_dir))
+
+
+def approx_star_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate star percentiles of current repos per language."""
+    _ready(spark)
+    return approx.approx_star_quantiles(_current(spark, tables_dir))
+
+
+def approx_daily_distinct_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct repos snapshotted per day."""
+    _ready(spark)
+    return approx.approx_daily_distinct_repos(tables.repo_history(spark, tables_dir))
+
+
+def merge_current_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the extracted repo rows into a current-state table; return the state."""
+    _ready(spark)
+    state = CurrentStateTable(spark, session.new_work_dir(spark, "merge_current_repos") + "/current_repos")
+    state.ensure(tables.repo_history(spark, tables_dir))
+    batch = extraction.extract_search_results(tables.search_results(spark, tables_dir)).drop("run_id")
+    state.upsert(batch)
+    return state.read()

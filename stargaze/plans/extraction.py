@@ -368,3 +368,16 @@ select r.run_id, r.snapshot_at, r.payloads, r.bad_payloads, r.accepted,
 from runs r left join repos p using (run_id) left join looked k using (run_id)
 left join langs g using (run_id)
 """
+
+
+MERGE_CURRENT_REPOS_SQL = f"""with {EXTRACT_CTE_SQL},
+candidates as (
+  select *, 0 as from_batch from repo_snapshots
+  union all
+  select * exclude (run_id), 1 from extracted
+)
+select * exclude (from_batch, rn) from (
+  select *, row_number() over (partition by repo_id order by snapshot_at desc, from_batch desc) as rn
+  from candidates
+) where rn = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stargaze import jobs
-from stargaze.plans import extraction, history, marts, pipeline, quality, reports, staging
+from stargaze.plans import catalog, extraction, history, marts, pipeline, quality, reports, staging, topics
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
@@ -65,6 +65,13 @@ CASES = {
     "language_share_shift": (jobs.language_share_shift, history.LANGUAGE_SHARE_SHIFT_SQL),
     "language_daily_usage": (jobs.language_daily_usage, history.LANGUAGE_DAILY_USAGE_SQL),
     "daily_language_ranking": (jobs.daily_language_ranking, history.DAILY_LANGUAGE_RANKING_SQL),
+    "topic_frequency": (jobs.topic_frequency, topics.TOPIC_FREQUENCY_SQL),
+    "topic_cooccurrence": (jobs.topic_cooccurrence, topics.TOPIC_COOCCURRENCE_SQL),
+    "language_cooccurrence": (jobs.language_cooccurrence, topics.LANGUAGE_COOCCURRENCE_SQL),
+    "topic_clusters": (jobs.topic_clusters, topics.TOPIC_CLUSTERS_SQL),
+    "top_repos_per_topic": (jobs.top_repos_per_topic, catalog.TOP_REPOS_PER_TOPIC_SQL),
+    "catalog_extract": (jobs.catalog_extract, catalog.CATALOG_EXTRACT_SQL),
+    "merge_current_repos": (jobs.merge_current_repos, extraction.MERGE_CURRENT_REPOS_SQL),
 }
 
 ORDERED = {"top_repos", "all_repos", "topic_options", "language_overview", "repos_for_topic"}
