@@ -493,3 +493,55 @@ def merge_current_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = extraction.extract_search_results(tables.search_results(spark, tables_dir)).drop("run_id")
     state.upsert(batch)
     return state.read()
+
+
+# Streams ---------------------------------------------------------------------------
+
+def incremental_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed payload files into both histories; return the repo history."""
+    _ready(spark)
+    from stargaze.streaming import ingest
+    store = _seeded_store(spark, tables_dir, "incremental_snapshot_ingest")
+    return ingest.incremental_snapshot_ingest(
+        store, tables.table_glob(tables_dir, "search_results"),
+        tables.table_glob(tables_dir, "language_results"), f"{store.root}/_stream_checkpoint")
+
+
+def stream_language_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed payloads into language rows of accepted runs; return the rows written."""
+    _ready(spark)
+    from stargaze.streaming import ingest
+    landing = SnapshotStore(spark, session.new_work_dir(spark, "stream_language_ingest"))
+    return ingest.stream_language_ingest(
+        landing, tables.table_glob(tables_dir, "search_results"),
+        tables.table_glob(tables_dir, "language_results"), f"{landing.root}/language_rows",
+        f"{landing.root}/_stream_checkpoint")
+
+
+def stream_latest_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the repo history into a current-state table; return the final state."""
+    _ready(spark)
+    from stargaze.streaming import state as state_stream
+    root = session.new_work_dir(spark, "stream_latest_repos")
+    table = CurrentStateTable(spark, f"{root}/current_repos")
+    return state_stream.stream_latest_repos(spark, tables.table_glob(tables_dir, "repo_snapshots"),
+                                            table, f"{root}/_stream_checkpoint")
+
+
+def hourly_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed files into per-hour arrival counts; return the counts."""
+    _ready(spark)
+    from stargaze.streaming import monitor
+    root = session.new_work_dir(spark, "hourly_landing_counts")
+    return monitor.hourly_landing_counts(spark, tables.table_glob(tables_dir, "search_results"),
+                                         tables.table_glob(tables_dir, "language_results"),
+                                         f"{root}/counts", f"{root}/_stream_checkpoint")
+
+
+def stream_rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream bad search payloads into a quarantine table; return its rows."""
+    _ready(spark)
+    from stargaze.streaming import monitor
+    root = session.new_work_dir(spark, "stream_rejected_payloads")
+    return monitor.stream_rejected_payloads(spark, tables.table_glob(tables_dir, "search_results"),
+                                            f"{root}/quarantine", f"{root}/_stream_checkpoint")

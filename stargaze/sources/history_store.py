@@ -183,6 +183,13 @@ class SnapshotStore:
     def landed_lookups(self) -> DataFrame:
         return self._landed(self.landed_language_path, schemas.LANGUAGE_RESULTS)
 
+    def land(self, search: DataFrame, lookups: DataFrame, load_id: str) -> None:
+        """Append payloads to the landed tables only; a rerun with the same id overwrites its files."""
+        self._land(search.select(*schemas.SEARCH_RESULTS.fieldNames()), self.landed_search_path,
+                   schemas.SEARCH_RESULTS, load_id)
+        self._land(lookups.select(*schemas.LANGUAGE_RESULTS.fieldNames()), self.landed_language_path,
+                   schemas.LANGUAGE_RESULTS, load_id)
+
     def _land(self, df: DataFrame, path: str, schema: T.StructType, load_id: str) -> None:
         rows = (df.select(*[f.name for f in schema.fields])
                 .withColumn(DAY, F.to_date("snapshot_at")).withColumn(LOAD, F.lit(load_id)))

@@ -11,6 +11,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A path pattern for streaming a table, whether it is one Parquet file or a folder of them.
+
+    File streams need a folder or a pattern, not a single file.
+    """
+    return f"{table_path(root, name)}*"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` from `root` against its fixed schema (no inference)."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))

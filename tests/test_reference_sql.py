@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stargaze import jobs
+from stargaze.streaming import monitor
 from stargaze.plans import catalog, extraction, history, marts, pipeline, quality, reports, staging, topics
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
@@ -72,6 +73,11 @@ CASES = {
     "top_repos_per_topic": (jobs.top_repos_per_topic, catalog.TOP_REPOS_PER_TOPIC_SQL),
     "catalog_extract": (jobs.catalog_extract, catalog.CATALOG_EXTRACT_SQL),
     "merge_current_repos": (jobs.merge_current_repos, extraction.MERGE_CURRENT_REPOS_SQL),
+    "incremental_snapshot_ingest": (jobs.incremental_snapshot_ingest, pipeline.LOAD_REPO_SNAPSHOTS_SQL),
+    "stream_language_ingest": (jobs.stream_language_ingest, extraction.EXTRACT_LANGUAGES_SQL),
+    "stream_latest_repos": (jobs.stream_latest_repos, staging.LATEST_REPO_SNAPSHOT_SQL),
+    "hourly_landing_counts": (jobs.hourly_landing_counts, monitor.HOURLY_LANDING_COUNTS_SQL),
+    "stream_rejected_payloads": (jobs.stream_rejected_payloads, extraction.REJECTED_SEARCH_PAYLOADS_SQL),
 }
 
 ORDERED = {"top_repos", "all_repos", "topic_options", "language_overview", "repos_for_topic"}
