@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import (approx, catalog, extraction, history, marts, pipeline, quality, reports,
-                            staging, topics)
+from stargaze.plans import (approx, catalog, extraction, history, marts, models, pipeline, quality,
+                            reports, staging, topics)
 from stargaze.sources.current_state import CurrentStateTable
 from stargaze.sources.history_store import SnapshotStore
 from stargaze.sources import tables
@@ -545,3 +545,23 @@ def stream_rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = session.new_work_dir(spark, "stream_rejected_payloads")
     return monitor.stream_rejected_payloads(spark, tables.table_glob(tables_dir, "search_results"),
                                             f"{root}/quarantine", f"{root}/_stream_checkpoint")
+
+
+# Learned views -----------------------------------------------------------------------
+
+def star_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast stars at each repo's newest snapshot from its earlier trend."""
+    _ready(spark)
+    return models.star_forecast(tables.repo_history(spark, tables_dir))
+
+
+def archive_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each current repo is archived within 30 days."""
+    _ready(spark)
+    return models.archive_risk_model(tables.repo_history(spark, tables_dir))
+
+
+def language_mix_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical technology stacks: current repos clustered by language shares."""
+    _ready(spark)
+    return models.language_mix_clusters(_current(spark, tables_dir), _current_languages(spark, tables_dir))
