@@ -217,16 +217,24 @@ def run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Loads and the daily job ---------------------------------------------------------
 
-def _seeded_store(spark: SparkSession, tables_dir: str, name: str) -> SnapshotStore:
-    """A new store whose histories start as the stored histories in `tables_dir`."""
+def _seeded_store(spark: SparkSession, tables_dir: str, name: str, repos: bool = True,
+                  languages: bool = True) -> SnapshotStore:
+    """A new store whose histories start as the stored histories in `tables_dir`.
+
+    Only the histories a job touches are copied in.
+    """
     store = SnapshotStore(spark, session.new_work_dir(spark, name))
-    return store.ensure(tables.repo_history(spark, tables_dir), tables.language_history(spark, tables_dir))
+    if repos:
+        store.repos.ensure(tables.repo_history(spark, tables_dir))
+    if languages:
+        store.languages.ensure(tables.language_history(spark, tables_dir))
+    return store
 
 
 def load_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed search payloads into the repo history; return the history."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "load_repo_snapshots")
+    store = _seeded_store(spark, tables_dir, "load_repo_snapshots", languages=False)
     store.load(tables.search_results(spark, tables_dir), tables.language_results(spark, tables_dir),
                languages=False)
     return store.repo_history()
@@ -235,7 +243,7 @@ def load_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed lookups into the language history; return the history."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "load_language_snapshots")
+    store = _seeded_store(spark, tables_dir, "load_language_snapshots", repos=False)
     store.load(tables.search_results(spark, tables_dir), tables.language_results(spark, tables_dir),
                repos=False)
     return store.language_history()
@@ -323,7 +331,7 @@ def language_share_consistency(spark: SparkSession, tables_dir: str) -> DataFram
 def dedupe_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the repo history without exact repeated rows; return it."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "dedupe_repo_snapshots")
+    store = _seeded_store(spark, tables_dir, "dedupe_repo_snapshots", languages=False)
     store.repos.rewrite(quality.dedupe)
     return store.repo_history()
 
@@ -331,7 +339,7 @@ def dedupe_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the language history without exact repeated rows; return it."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "dedupe_language_snapshots")
+    store = _seeded_store(spark, tables_dir, "dedupe_language_snapshots", repos=False)
     store.languages.rewrite(quality.dedupe)
     return store.language_history()
 

@@ -6,7 +6,7 @@ rows) and the load counts come back to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,11 +79,11 @@ def export_marts(marts_by_name: dict[str, DataFrame], export_root: str,
     spark = next(iter(marts_by_name.values())).sparkSession
     written = []
     for name in MART_NAMES:
-        observed = Observation(f"export_{name}")
-        (marts_by_name[name].observe(observed, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
-         .parquet(f"{export_root}/{name}"))
-        written.append((name, int(observed.get["rows"])))
+        path = f"{export_root}/{name}"
+        mart = marts_by_name[name]
+        mart.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).parquet(path)
+        # Counted from the written files' footers.
+        written.append((name, spark.read.schema(mart.schema).parquet(path).count()))
     return spark.createDataFrame(written, EXPORT_SCHEMA)
 
 

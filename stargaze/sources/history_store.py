@@ -28,7 +28,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,10 +57,20 @@ class LoadCounts:
     languages_loaded: int
 
 
+def _balanced(df: DataFrame, *partitions: str) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large day over several
+    tasks and merge small days, so a write neither scatters every day over
+    every task (many small files) nor sends a whole day to one task.
+    """
+    return df.hint("rebalance", *partitions)
+
+
 def write_days(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
     """Replace exactly the day partitions present in `df` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY, *extra_partitions).parquet(path))
+    (_balanced(df, DAY, *extra_partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY, *extra_partitions).parquet(path))
 
 
 class _History:
@@ -89,8 +99,8 @@ class _History:
         if self.exists():
             return
         rows = seed if seed is not None else self.spark.createDataFrame([], self.schema)
-        (rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at"))
-         .write.mode("append").partitionBy(DAY).parquet(self.path))
+        staged = rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at"))
+        _balanced(staged, DAY).write.mode("append").partitionBy(DAY).parquet(self.path)
 
     def read(self) -> DataFrame:
         df = self._read(self.path, _with_day(self.schema))
@@ -123,7 +133,15 @@ class _History:
         """
         if not touched_days:
             return 0
-        staged = new_rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at"))
+        # The new rows are one load's worth (bounded by the landed batch, not the
+        # history); keep them for the several passes below.
+        staged = new_rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at")).persist()
+        try:
+            return self._replace(staged, touched_days)
+        finally:
+            staged.unpersist()
+
+    def _replace(self, staged: DataFrame, touched_days: set) -> int:
         loaded_days = {r[DAY] for r in staged.select(DAY).distinct().collect()}
         saved = self._saved_days()
         to_save = sorted(loaded_days - saved)
@@ -133,15 +151,17 @@ class _History:
             (self.spark.createDataFrame([(d,) for d in to_save], MANIFEST)
              .write.mode("append").parquet(self.manifest_path))
         restore = sorted((touched_days - loaded_days) & saved)
-        observed = Observation(f"{self.name}_load_{uuid.uuid4().hex[:8]}")
-        out = staged.observe(observed, F.count(F.lit(1)).alias("rows"))
+        out = staged
         if restore:
             base = self.spark.read.schema(_with_day(self.schema)).parquet(self.base_path)
             out = out.unionByName(base.where(F.col(DAY).isin(restore)))
         if not loaded_days and not restore:
             return 0
         write_days(out, self.path)
-        return int(observed.get.get("rows", 0)) if loaded_days else 0
+        if not loaded_days:
+            return 0
+        # Read back only the loaded days (partition pruning): the rows now stored there.
+        return self._stored().where(F.col(DAY).isin(sorted(loaded_days))).count()
 
 
 class SnapshotStore:
