@@ -57,6 +57,12 @@ def current_repos(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
     return _current(spark, tables_dir, as_of)
 
 
+def repos_on_day(spark: SparkSession, tables_dir: str, day="2024-06-30") -> DataFrame:
+    """All stored repo rows of one UTC day."""
+    _ready(spark)
+    return staging.repos_on_day(tables.repo_history(spark, tables_dir), day)
+
+
 def current_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last known share of every language of every repo."""
     _ready(spark)

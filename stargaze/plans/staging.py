@@ -7,10 +7,12 @@ last share (so a repository's shares may total over 100).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargaze.functions.repos import popularity_tier, repo_age_days
+from stargaze.functions.repos import as_date, as_timestamp, popularity_tier, repo_age_days
 from stargaze.operators.latest import latest_per_key
 
 DEFAULT_AS_OF = "2024-07-01"
@@ -47,6 +49,29 @@ def current_repos(history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def repos_on_day(history: DataFrame, day="2024-06-30") -> DataFrame:
+    """All stored repo rows whose snapshot_at falls on `day`, repeats kept as stored.
+
+    The day is a half-open range on snapshot_at, so the predicate is pushed
+    down to the Parquet scan (and prunes day partitions of a stored history).
+    """
+    start = as_timestamp(as_date(day))
+    end = start + dt.timedelta(days=1)
+    rows = history
+    if "snapshot_date" in history.columns:
+        # A stored history partitioned by day: prune to the one partition.
+        rows = rows.where(F.col("snapshot_date") == F.lit(as_date(day))).drop("snapshot_date")
+    return rows.where((F.col("snapshot_at") >= F.lit(start).cast("timestamp_ntz"))
+                      & (F.col("snapshot_at") < F.lit(end).cast("timestamp_ntz")))
+
+
+def register_views(history: DataFrame, language_history: DataFrame, as_of=DEFAULT_AS_OF,
+                   prefix: str = "") -> None:
+    """Name the staging models as temporary views (stg_repos, stg_languages) for SQL users."""
+    current_repos(history, as_of).createOrReplaceTempView(f"{prefix}stg_repos")
+    current_languages(language_history).createOrReplaceTempView(f"{prefix}stg_languages")
+
+
 def current_languages(history: DataFrame) -> DataFrame:
     """Last known share of every (repo, language) over the whole language history."""
     latest = latest_per_key(history, ["repo_id", "language"])
@@ -84,3 +109,8 @@ select repo_id, full_name, language, bytes, pct as language_pct, snapshot_at fro
   from language_snapshots
 ) where rn = 1
 """
+
+REPOS_ON_DAY_SQL = """
+select * from repo_snapshots
+where snapshot_at >= timestamp '2024-06-30 00:00:00' and snapshot_at < timestamp '2024-07-01 00:00:00'
+"""

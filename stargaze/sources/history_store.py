@@ -102,11 +102,12 @@ class _History:
         staged = rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at"))
         _balanced(staged, DAY).write.mode("append").partitionBy(DAY).parquet(self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, with_day: bool = False) -> DataFrame:
+        """The history; `with_day` keeps the snapshot_date partition column for pruning."""
         df = self._read(self.path, _with_day(self.schema))
         if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        return df.drop(DAY)
+            df = self.spark.createDataFrame([], _with_day(self.schema))
+        return df if with_day else df.drop(DAY)
 
     def rewrite(self, transform) -> None:
         """Rewrite every day with `transform(rows)` applied to the whole history.

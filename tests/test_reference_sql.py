@@ -14,6 +14,7 @@ CASES = {
     "latest_repo_snapshot": (jobs.latest_repo_snapshot, staging.LATEST_REPO_SNAPSHOT_SQL),
     "current_repos": (jobs.current_repos, staging.CURRENT_REPOS_SQL),
     "current_languages": (jobs.current_languages, staging.CURRENT_LANGUAGES_SQL),
+    "repos_on_day": (jobs.repos_on_day, staging.REPOS_ON_DAY_SQL),
     "repo_language_diversity": (jobs.repo_language_diversity, marts.REPO_LANGUAGE_DIVERSITY_SQL),
     "trending_repos_mart_view": (jobs.trending_repos_mart_view, marts.TRENDING_REPOS_MART_SQL),
     "language_trends_mart_view": (jobs.language_trends_mart_view, marts.LANGUAGE_TRENDS_MART_SQL),
