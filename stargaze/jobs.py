@@ -274,23 +274,24 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
     return trending
 
 
-def _built_marts(spark, tables_dir, name, as_of=AS_OF):
+def _built_marts(spark, tables_dir, name, as_of=AS_OF, names=pipeline.MART_NAMES):
     root = session.new_work_dir(spark, name)
     return pipeline.build_marts(tables.repo_history(spark, tables_dir),
-                                tables.language_history(spark, tables_dir), f"{root}/marts", as_of), root
+                                tables.language_history(spark, tables_dir), f"{root}/marts", as_of,
+                                names), root
 
 
 def trending_repos_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Rebuild the trending mart table in full; return it read back."""
     _ready(spark)
-    built, _ = _built_marts(spark, tables_dir, "trending_repos_mart", as_of)
+    built, _ = _built_marts(spark, tables_dir, "trending_repos_mart", as_of, ("mart_trending_repos",))
     return built["mart_trending_repos"]
 
 
 def language_trends_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Rebuild the language mart table in full; return it read back."""
     _ready(spark)
-    built, _ = _built_marts(spark, tables_dir, "language_trends_mart", as_of)
+    built, _ = _built_marts(spark, tables_dir, "language_trends_mart", as_of, ("mart_language_trends",))
     return built["mart_language_trends"]
 
 

@@ -45,18 +45,17 @@ def write_mart(df: DataFrame, path: str) -> DataFrame:
 
 
 def build_marts(repo_history: DataFrame, language_history: DataFrame, marts_root: str,
-                as_of=staging.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Rebuild both marts in full from the histories and return them read back.
+                as_of=staging.DEFAULT_AS_OF, names=MART_NAMES) -> dict[str, DataFrame]:
+    """Rebuild the named marts in full from the histories and return them read back.
 
-    The staging models are shared by both marts within one plan each; they
-    are cheap to recompute relative to persisting them, and nothing here
-    holds data on the driver.
+    Each mart is one plan over the staging models; nothing here holds data
+    on the driver.
     """
     current = staging.current_repos(repo_history, as_of)
     langs = staging.current_languages(language_history)
-    language = write_mart(marts.language_trends_mart(current, langs), f"{marts_root}/mart_language_trends")
-    trending = write_mart(marts.trending_repos_mart(current, langs), f"{marts_root}/mart_trending_repos")
-    return {"mart_trending_repos": trending, "mart_language_trends": language}
+    builders = {"mart_trending_repos": marts.trending_repos_mart,
+                "mart_language_trends": marts.language_trends_mart}
+    return {name: write_mart(builders[name](current, langs), f"{marts_root}/{name}") for name in names}
 
 
 def daily_refresh(store: SnapshotStore, search: DataFrame, lookups: DataFrame, marts_root: str,
