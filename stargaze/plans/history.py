@@ -57,18 +57,27 @@ def topic_growth_leaders(history: DataFrame, as_of=staging.DEFAULT_AS_OF, window
     """Per finding topic, the k current repos with the largest gain over `window_days`.
 
     The base is each repo's latest snapshot at or before its newest snapshot
-    minus `window_days`. The join from current repos (one row per repo) to the
-    history is left to adaptive execution: broadcast when the current side is
-    measured small, otherwise a sort-merge join whose skewed repo partitions
-    are split.
+    minus `window_days`. That row is either the last snapshot of an earlier
+    day or a snapshot on the cutoff's own day, so the history is first cut to
+    one row per repo and day (limited before the shuffle) and only the
+    cutoff day's rows are joined in full; no join key carries more than one
+    repo's day of rows.
     """
     current = staging.current_repos(history, as_of).select(
         "repo_id", "full_name", "stars", "source_topic", F.col("snapshot_at").alias("__newest"))
-    rows = history.select("repo_id", "snapshot_at", "stars").distinct()
-    cutoff = F.col("__newest") - F.expr(f"INTERVAL {int(window_days)} DAYS")
-    earlier = (rows.join(current.select("repo_id", "__newest"), "repo_id", "inner")
-               .where(F.col("snapshot_at") <= cutoff))
-    base = latest_per_key(earlier, ["repo_id"]).select("repo_id", F.col("stars").alias("base_stars"))
+    cutoffs = current.select("repo_id", (F.col("__newest") - F.expr(f"INTERVAL {int(window_days)} DAYS"))
+                             .alias("__cutoff")).withColumn("__cutoff_day", F.to_date("__cutoff"))
+    rows = history.select("repo_id", "snapshot_at", "stars").distinct().withColumn("__day", utc_day())
+    daily_last = latest_per_key(rows, ["repo_id", "__day"])
+    earlier_days = (daily_last.join(cutoffs, "repo_id", "inner")
+                    .where(F.col("__day") < F.col("__cutoff_day")))
+    cutoff_day = (rows.join(cutoffs, (rows["repo_id"] == cutoffs["repo_id"])
+                            & (rows["__day"] == cutoffs["__cutoff_day"]), "inner")
+                  .drop(cutoffs["repo_id"])
+                  .where(F.col("snapshot_at") <= F.col("__cutoff")))
+    candidates = earlier_days.select("repo_id", "snapshot_at", "stars").unionByName(
+        cutoff_day.select("repo_id", "snapshot_at", "stars"))
+    base = latest_per_key(candidates, ["repo_id"]).select("repo_id", F.col("stars").alias("base_stars"))
     gains = current.join(base, "repo_id", "inner").withColumn("gain", F.col("stars") - F.col("base_stars"))
     ranked = top_k_per_group(gains, ["source_topic"], [F.col("gain").desc(), F.col("repo_id")], k)
     return ranked.select("source_topic", F.col("rank").cast("int").alias("rank"), "repo_id",

@@ -24,51 +24,44 @@ def _days(ts) -> F.Column:
     return F.unix_micros(col.cast("timestamp")).cast("double") / F.lit(86_400e6)
 
 
-def star_forecast(history: DataFrame, cutoff=DEFAULT_CUTOFF, fit_days: float = 120.0,
+def star_forecast(history: DataFrame, cutoff=DEFAULT_CUTOFF, fit_days: float | None = None,
                   min_points: int = 3) -> DataFrame:
     """Forecast each repo's stars at its newest snapshot from snapshots before `cutoff`.
 
-    The trend is a least-squares line through the repo's snapshots in the
-    last `fit_days` before its last pre-cutoff snapshot (all of them when
-    fewer than two fall in that span), anchored at the last known stars.
-    Repos need `min_points` distinct snapshot times before the cutoff and one
-    at or after it.
+    The trend is the least-squares slope of stars over time through the
+    repo's snapshots before the cutoff (only those of the last `fit_days`
+    before it, when given), anchored at the last known stars. Repos need
+    `min_points` distinct snapshot times before the cutoff and one at or
+    after it.
+
+    Times are measured from the cutoff, a constant, so the regression sums
+    are one grouped aggregation over the history: partial sums are formed on
+    the map side and a heavily polled repo is reduced before the shuffle.
+    Nothing joins the history itself.
     """
-    c = timestamp_lit(cutoff if not isinstance(cutoff, str) else dt.datetime.fromisoformat(cutoff))
+    when = cutoff if not isinstance(cutoff, str) else dt.datetime.fromisoformat(cutoff)
+    c = timestamp_lit(when)
     rows = history.select("repo_id", "snapshot_at", "stars").distinct()
-    before = rows.where(F.col("snapshot_at") < c)
-    targets = (rows.where(F.col("snapshot_at") >= c).groupBy("repo_id")
-               .agg(F.max("snapshot_at").alias("target_at")))
-    last = before.groupBy("repo_id").agg(
+    x = _days("snapshot_at") - _days(c)
+    before = rows.where(F.col("snapshot_at") < c).withColumn("x", x)
+    if fit_days is not None:
+        before = before.where(F.col("x") >= -float(fit_days))
+    y = F.col("stars").cast("double")
+    fitted = before.groupBy("repo_id").agg(
         F.count_distinct("snapshot_at").alias("points"),
         F.max("snapshot_at").alias("last_at"),
-        F.max_by("stars", "snapshot_at").alias("last_stars"))
-    eligible = last.where(F.col("points") >= min_points).join(targets, "repo_id", "inner")
-
-    joined = before.join(eligible.select("repo_id", "last_at"), "repo_id", "inner")
-    x = _days("snapshot_at") - _days("last_at")
-    recent = joined.withColumn("x", x).withColumn("in_span", F.col("x") >= -fit_days)
-
-    def fit(df, suffix):
-        return df.groupBy("repo_id").agg(
-            F.count(F.lit(1)).alias("n" + suffix),
-            F.sum("x").alias("sx" + suffix), F.sum(F.col("stars").cast("double")).alias("sy" + suffix),
-            F.sum(F.col("x") * F.col("x")).alias("sxx" + suffix),
-            F.sum(F.col("x") * F.col("stars")).alias("sxy" + suffix))
-
-    span = fit(recent.where(F.col("in_span")), "_s")
-    full = fit(recent, "_a")
-
-    def slope(s):
-        n, sx, sy, sxx, sxy = (F.col(k + s) for k in ("n", "sx", "sy", "sxx", "sxy"))
-        den = n * sxx - sx * sx
-        return F.when((n >= 2) & (F.abs(den) > F.lit(1e-12)), (n * sxy - sx * sy) / den)
-
-    model = (eligible.join(span, "repo_id", "left").join(full, "repo_id", "inner")
-             .withColumn("slope", F.coalesce(slope("_s"), slope("_a"), F.lit(0.0))))
+        F.max_by("stars", "snapshot_at").alias("last_stars"),
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(y).alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * y).alias("sxy"))
+    targets = (rows.where(F.col("snapshot_at") >= c).groupBy("repo_id")
+               .agg(F.max("snapshot_at").alias("target_at")))
+    n, sx, sy, sxx, sxy = (F.col(k) for k in ("n", "sx", "sy", "sxx", "sxy"))
+    den = n * sxx - sx * sx
+    slope = F.when(F.abs(den) > F.lit(1e-12), (n * sxy - sx * sy) / den).otherwise(F.lit(0.0))
     horizon = _days("target_at") - _days("last_at")
-    predicted = F.greatest(F.col("last_stars") + F.col("slope") * horizon, F.lit(0.0))
-    return model.select("repo_id", "target_at", predicted.cast("double").alias("predicted_stars"))
+    predicted = F.greatest(F.col("last_stars") + slope * horizon, F.lit(0.0))
+    return (fitted.where(F.col("points") >= min_points).join(targets, "repo_id", "inner")
+            .select("repo_id", "target_at", predicted.cast("double").alias("predicted_stars")))
 
 
 def star_forecast_actuals(history: DataFrame, forecast: DataFrame) -> DataFrame:
