@@ -465,6 +465,13 @@ def topic_clusters(spark: SparkSession, tables_dir: str, min_repos: int = 5) ->
     return topics.topic_clusters(_current(spark, tables_dir), min_repos)
 
 
+def similar_repos_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten repos with the most similar topic tags for every current repo (approximate)."""
+    _ready(spark)
+    session.checkpoint_root(spark)
+    return topics.similar_repos_by_topic(_current(spark, tables_dir))
+
+
 def _topic_list(spark, tables_dir):
     return extraction.parse_topic_list(tables.tracked_topics(spark, tables_dir))
 

@@ -1,0 +1,52 @@
+"""MinHash signatures and size-bounded LSH buckets over set-valued rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _hash_with(salt: int):
+    def h(token: Column) -> Column:
+        return F.xxhash64(token, F.lit(salt))
+    return h
+
+
+def minhash_signature(tokens: Column, count: int, seed: int = 17) -> Column:
+    """`count` MinHash values of a token array: per hash function, the smallest hash of a token."""
+    return F.array(*[F.array_min(F.transform(tokens, _hash_with(seed + i))) for i in range(count)])
+
+
+def lsh_buckets(signed: DataFrame, id_col: str, sig_col: str, bands: int, rows: int, max_rows: int,
+                max_bucket: int) -> DataFrame:
+    """Band keys of every row, each bucket holding at most `max_bucket` rows where possible.
+
+    Band b reads signature values [b * max_rows, b * max_rows + r). Buckets
+    start with r = `rows` values; a bucket with more than `max_bucket` rows is
+    re-keyed with one more value of its band, which splits it, until r
+    reaches `max_rows`. Nothing is dropped or capped: a bucket still over the
+    size at `max_rows` holds rows that agree on every value of the band.
+    Returns (id, band, key). Each level's pending rows are checkpointed.
+    """
+    per_band = signed.select(
+        id_col, F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                                         lambda b: F.slice(F.col(sig_col), b * max_rows + 1, max_rows)))
+        .alias("band", "__band_sig"))
+    pending = per_band
+    finished = []
+    for r in range(rows, max_rows + 1):
+        keyed = pending.withColumn("key", F.slice("__band_sig", 1, r))
+        sizes = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("__size"))
+        if r == max_rows:
+            finished.append(keyed.select(id_col, "band", "key"))
+            break
+        small = sizes.where(F.col("__size") <= max_bucket).select("band", "key")
+        large = sizes.where(F.col("__size") > max_bucket).select("band", "key")
+        finished.append(keyed.join(small, ["band", "key"], "left_semi").select(id_col, "band", "key"))
+        pending = keyed.join(large, ["band", "key"], "left_semi").drop("key").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out

@@ -86,3 +86,65 @@ reach(topic, other) as (
 ),
 labels as (select topic, min(other) as cluster from reach group by topic)
 select topic, cluster, count(*) over (partition by cluster) as cluster_size from labels"""
+
+
+def similar_repos_by_topic(current: DataFrame, min_topics: int = 3, threshold: float = 0.5, k: int = 10,
+                           bands: int = 16, rows: int = 2, max_rows: int = 8, max_bucket: int = 1000,
+                           seed: int = 17) -> DataFrame:
+    """For each current repo, up to k other repos with the most similar topic sets (Jaccard).
+
+    Repos with identical sets are grouped first: they are each other's best
+    matches (Jaccard 1), and within a set only its k + 1 smallest repo ids can
+    ever be chosen, so no set is expanded into pairs. Distinct sets are then
+    matched approximately with MinHash LSH (`bands` bands of `rows` values;
+    P(candidate) = 1 - (1 - J^rows)^bands), where a bucket over `max_bucket`
+    sets is split by more hash values instead of being truncated. Candidates
+    get their exact Jaccard and those below `threshold` are dropped. Each
+    repo takes the best k of its own set's members and its neighbour sets'
+    k smallest ids, by Jaccard descending and then repo id.
+    """
+    from stargaze.operators.latest import top_k_per_group
+    from stargaze.operators.minhash import lsh_buckets, minhash_signature
+
+    tagged = (current.select("repo_id", topic_set("topics").alias("tags"))
+              .where(F.size("tags") >= min_topics))
+    sets = tagged.groupBy("tags").agg(F.min("repo_id").alias("set_id"))
+    members = tagged.join(sets, "tags", "inner").select("repo_id", "set_id")
+    lowest = top_k_per_group(members, ["set_id"], [F.col("repo_id")], k + 1, "member_rank")
+
+    signed = sets.select("set_id", "tags", minhash_signature(F.col("tags"), bands * max_rows, seed).alias("sig"))
+    buckets = lsh_buckets(signed, "set_id", "sig", bands, rows, max_rows, max_bucket)
+    a, b = buckets.alias("a"), buckets.alias("b")
+    pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+                    & (F.col("a.set_id") < F.col("b.set_id")))
+             .select(F.col("a.set_id").alias("s"), F.col("b.set_id").alias("t")).distinct())
+    tags_s = sets.select(F.col("set_id").alias("s"), F.col("tags").alias("tags_s"))
+    tags_t = sets.select(F.col("set_id").alias("t"), F.col("tags").alias("tags_t"))
+    scored = (pairs.join(tags_s, "s").join(tags_t, "t")
+              .select("s", "t", (F.size(F.array_intersect("tags_s", "tags_t")).cast("double")
+                                 / F.size(F.array_union("tags_s", "tags_t")).cast("double")).alias("jaccard"))
+              .where(F.col("jaccard") >= threshold))
+    both_ways = scored.unionByName(scored.select(F.col("t").alias("s"), F.col("s").alias("t"), "jaccard"))
+    nearest_ids = lowest.where(F.col("member_rank") <= k).select(F.col("set_id").alias("t"),
+                                                                F.col("repo_id").alias("candidate"))
+    cross = both_ways.join(nearest_ids, "t").select(F.col("s").alias("set_id"), "candidate", "jaccard")
+    same = lowest.select("set_id", F.col("repo_id").alias("candidate"), F.lit(1.0).alias("jaccard"))
+    per_set = top_k_per_group(same.unionByName(cross), ["set_id"],
+                              [F.col("jaccard").desc(), F.col("candidate")], k + 1, "__r")
+    expanded = (members.join(per_set.drop("__r"), "set_id")
+                .where(F.col("candidate") != F.col("repo_id")))
+    best = top_k_per_group(expanded, ["repo_id"], [F.col("jaccard").desc(), F.col("candidate")], k, "__r")
+    return best.select("repo_id", F.col("candidate").alias("similar_repo_id"), "jaccard")
+
+
+EXACT_SIMILAR_REPOS_SQL = f"""with {_CURRENT}, {_TAGS_SQL},
+sets as (select repo_id, list_sort(list(topic)) as tags from clean_tags group by repo_id having count(*) >= 3),
+pairs as (
+  select a.repo_id, b.repo_id as similar_repo_id,
+         len(list_intersect(a.tags, b.tags)) / len(list_distinct(list_concat(a.tags, b.tags))) as jaccard
+  from sets a join sets b on a.repo_id <> b.repo_id
+)
+select repo_id, similar_repo_id, jaccard from (
+  select *, row_number() over (partition by repo_id order by jaccard desc, similar_repo_id) as rn
+  from pairs where jaccard >= 0.5
+) where rn <= 10"""
