@@ -1,4 +1,4 @@
-"""SQL text for the reference queries that check the DataFrame jobs.
+"""SQL text of equivalent queries that the tests run to check the DataFrame jobs.
 
 The checks run in an embedded SQL engine over the same tables; these helpers
 spell the shared rules (exact half-up rounding, popularity tiers) once.

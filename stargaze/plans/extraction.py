@@ -225,7 +225,7 @@ def run_overview(search: DataFrame, lookups: DataFrame) -> DataFrame:
                     F.coalesce("language_rows", zero).alias("language_rows")))
 
 
-# Reference SQL -----------------------------------------------------------------
+# Equivalent SQL, run by the tests against the same tables ------------------------
 
 PARSE_TOPIC_LIST_SQL = """
 with cleaned as (

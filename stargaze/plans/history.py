@@ -285,7 +285,7 @@ def daily_language_ranking(history: DataFrame, language_history: DataFrame,
                        F.row_number().over(rank).cast("long").alias("rank"))
 
 
-# Reference SQL -----------------------------------------------------------------
+# Equivalent SQL, run by the tests against the same tables ------------------------
 
 STAR_DELTAS_SQL = """
 with r as (select distinct repo_id, snapshot_at, stars from repo_snapshots)

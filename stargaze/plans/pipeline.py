@@ -86,7 +86,7 @@ def export_marts(marts_by_name: dict[str, DataFrame], export_root: str,
     return spark.createDataFrame(written, EXPORT_SCHEMA)
 
 
-# Reference SQL -----------------------------------------------------------------
+# Equivalent SQL, run by the tests against the same tables ------------------------
 
 LOADED_HISTORIES_CTES_SQL = f"""{extraction.EXTRACT_LANGUAGES_CTE_SQL},
 repo_newest as (

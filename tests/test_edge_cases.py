@@ -1,4 +1,8 @@
-"""Hand-worked cases: ties, rounding, stale rows, archived repos, payload faults, reloads."""
+"""Hand-worked cases: ties, rounding, stale rows, archived repos, payload faults, reloads.
+
+Every repository, payload and response body here is made up for the tests,
+including the deliberately broken bodies.
+"""
 
 from __future__ import annotations
 
@@ -150,7 +154,7 @@ def test_earliest_topic_wins_and_missing_fields(spark):
 @pytest.mark.parametrize("bad,reason", [
     (payload(9, 20, "etl", 1, {"items": [{k: v for k, v in item(5).items() if k != "id"}]}), "missing_field"),
     (payload(9, 20, "etl", 1, '{"items": [{"id": 5, "name"'), "malformed"),  # cut off mid-text
-    (payload(9, 20, "etl", 1, '{"message": "API rate limit exceeded"}', status=403), "status"),
+    (payload(9, 20, "etl", 1, '{"message": "API rate limit exceeded"}', status=403), "status"),  # made-up error body
     (payload(9, 20, "etl", 1, None, status=502), "status"),
 ])
 def test_a_bad_payload_rejects_its_whole_run(spark, bad, reason):

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the sample tables and the dirty copy."""
+"""Each job against its equivalent SQL, on the sample tables and the dirty copy."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ ORDERED = {"top_repos", "all_repos", "topic_options", "language_overview", "repo
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_equivalent_sql(spark, name, folder):
     job, sql = CASES[name]
     root = tables_dir(folder)
     actual = rows_of_spark(job(spark, root))
