@@ -431,6 +431,18 @@ def language_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.language_daily_usage(tables.language_history(spark, tables_dir))
 
 
+def weekly_topic_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly star gain of current repos per finding topic."""
+    _ready(spark)
+    return history.weekly_topic_growth(tables.repo_history(spark, tables_dir))
+
+
+def language_share_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language use and star-weighted share per finding topic."""
+    _ready(spark)
+    return marts.language_share_by_topic(_current(spark, tables_dir), _current_languages(spark, tables_dir))
+
+
 def daily_language_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language ranking at the end of every day of the history."""
     _ready(spark)

@@ -450,3 +450,31 @@ counted as (
 select day, language, repo_count, row_number() over (partition by day order by repo_count desc, language) as rank
 from counted
 """
+
+
+def weekly_topic_growth(history: DataFrame, as_of=staging.DEFAULT_AS_OF) -> DataFrame:
+    """Per finding topic of the current repos and ISO week: repos that moved and their star gain.
+
+    Star changes between consecutive snapshots (star_deltas) are summed per
+    repo and week first, which shrinks a heavily polled repo to one row per
+    week before it meets the current repos; the week is that of the later
+    snapshot, starting on Monday.
+    """
+    deltas = star_deltas(history).where(F.col("star_delta").isNotNull())
+    weekly = (deltas.groupBy("repo_id", F.to_date(F.date_trunc("week", F.col("snapshot_at").cast("timestamp")))
+                             .alias("week_start"))
+              .agg(F.sum("star_delta").alias("gain")))
+    current = staging.current_repos(history, as_of).select("repo_id", "source_topic")
+    return (weekly.join(current, "repo_id", "inner").groupBy("source_topic", "week_start")
+            .agg(F.count(F.lit(1)).alias("repos"), F.sum("gain").alias("star_gain")))
+
+
+WEEKLY_TOPIC_GROWTH_SQL = f"""
+with current_repos as ({staging.CURRENT_REPOS_SQL}),
+r as (select distinct repo_id, snapshot_at, stars from repo_snapshots),
+d as (select repo_id, snapshot_at, stars - lag(stars) over (partition by repo_id order by snapshot_at) as delta from r),
+w as (select repo_id, cast(date_trunc('week', snapshot_at) as date) as week_start, sum(delta) as gain
+      from d where delta is not null group by 1, 2)
+select c.source_topic, w.week_start, count(*) as repos, cast(sum(w.gain) as bigint) as star_gain
+from w join current_repos c using (repo_id) group by 1, 2
+"""

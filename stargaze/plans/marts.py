@@ -166,3 +166,28 @@ language_trends_mart as (
 LANGUAGE_MART_CTES_SQL = f"{STAGING_CTES_SQL},\n{LANGUAGE_MART_BODY_SQL}"
 
 LANGUAGE_TRENDS_MART_SQL = f"with {LANGUAGE_MART_CTES_SQL} select * from language_trends_mart"
+
+
+def language_share_by_topic(current: DataFrame, current_langs: DataFrame) -> DataFrame:
+    """Per finding topic and language: repos using it, bytes and star-weighted share.
+
+    The language mart split by the topic that found the repos; shares are
+    exact sums of whole hundredths before the half-up rounding.
+    """
+    repos = current.select("repo_id", "stars", "source_topic")
+    joined = current_langs.join(repos, "repo_id", "inner")
+    pct_h = hundredths("language_pct")
+    agg = joined.groupBy("source_topic", "language").agg(
+        F.count(F.lit(1)).alias("repo_count"),
+        F.sum("bytes").alias("total_bytes"),
+        F.sum(pct_h.cast("decimal(38,0)") * F.col("stars")).alias("__weighted"),
+        F.sum("stars").alias("__stars"))
+    return agg.select("source_topic", "language", "repo_count", "total_bytes",
+                      half_up_ratio("__weighted", F.col("__stars") * 100, 2).alias("star_weighted_pct"))
+
+
+LANGUAGE_SHARE_BY_TOPIC_SQL = f"""with {STAGING_CTES_SQL}
+select r.source_topic, l.language, count(*) as repo_count, cast(sum(l.bytes) as bigint) as total_bytes,
+       {half_up_sql('sum(cast(' + hundredths_sql('l.language_pct') + ' as hugeint) * r.stars)', 'sum(r.stars) * 100', 2)} as star_weighted_pct
+from current_languages l join current_repos r on l.repo_id = r.repo_id
+group by r.source_topic, l.language"""

@@ -74,6 +74,8 @@ CASES = {
     "top_repos_per_topic": (jobs.top_repos_per_topic, catalog.TOP_REPOS_PER_TOPIC_SQL),
     "catalog_extract": (jobs.catalog_extract, catalog.CATALOG_EXTRACT_SQL),
     "merge_current_repos": (jobs.merge_current_repos, extraction.MERGE_CURRENT_REPOS_SQL),
+    "weekly_topic_growth": (jobs.weekly_topic_growth, history.WEEKLY_TOPIC_GROWTH_SQL),
+    "language_share_by_topic": (jobs.language_share_by_topic, marts.LANGUAGE_SHARE_BY_TOPIC_SQL),
     "incremental_snapshot_ingest": (jobs.incremental_snapshot_ingest, pipeline.LOAD_REPO_SNAPSHOTS_SQL),
     "stream_language_ingest": (jobs.stream_language_ingest, extraction.EXTRACT_LANGUAGES_SQL),
     "stream_latest_repos": (jobs.stream_latest_repos, staging.LATEST_REPO_SNAPSHOT_SQL),
