@@ -30,7 +30,8 @@ def main(argv=None) -> None:
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"stargaze-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"stargaze-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = runnable[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
