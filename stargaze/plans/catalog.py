@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +53,7 @@ def catalog_extract(catalog: DataFrame, topics: DataFrame, per_topic: int = 50,
     """
     top = top_repos_per_topic(catalog, topics, per_topic, min_stars)
     first = first_per_key(top, ["repo_id"], [F.col("topic_position")])
-    stamp = timestamp_lit(batch_at if not isinstance(batch_at, str) else dt.datetime.fromisoformat(batch_at))
+    stamp = timestamp_lit(batch_at)
     return first.select(*[
         F.col("topic").alias("source_topic") if c == "source_topic"
         else stamp.alias("snapshot_at") if c == "snapshot_at" else F.col(c)

@@ -7,7 +7,6 @@ rows) and the load counts come back to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stargaze.plans import extraction, marts, quality, staging

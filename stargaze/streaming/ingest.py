@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
-from stargaze import schemas
 from stargaze.plans import extraction
 from stargaze.sources.history_store import SnapshotStore
 from stargaze.streaming.landing import landed_stream, split_envelope
