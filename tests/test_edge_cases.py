@@ -227,3 +227,13 @@ def test_failed_check_leaves_marts_untouched(spark, fixture_frames):
         pipeline.daily_refresh(bad_store, search_frame(spark, []), lookup_frame(spark, []), f"{root}/marts", AS_OF)
     after = spark.read.parquet(f"{root}/marts/mart_trending_repos")
     assert sorted(r.repo_id for r in after.collect()) == before
+
+
+def test_staging_views_answer_sql(spark, fixture_frames):
+    history, language_history = fixture_frames
+    staging.register_views(history, language_history, AS_OF, prefix="edge_")
+    rows = spark.sql("""
+        select r.repo_id, count(l.language) as n
+        from edge_stg_repos r left join edge_stg_languages l on l.repo_id = r.repo_id
+        group by r.repo_id order by r.repo_id""").collect()
+    assert [(r.repo_id, r.n) for r in rows] == [(1, 4), (2, 2), (3, 2), (4, 0)]
