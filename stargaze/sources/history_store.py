@@ -127,6 +127,28 @@ class _History:
             return set()
         return {r.saved_day for r in df.distinct().collect()}
 
+    def _clear_days(self, days: list) -> None:
+        """Empty whole day partitions that held no rows before they were first replaced.
+
+        A partition overwrite with no rows leaves a dynamic overwrite nothing to
+        replace, so these days are overwritten statically (one partition spec
+        each) through a short-lived external table over the history folder.
+        """
+        tag = uuid.uuid4().hex[:12]
+        table, empty = f"stargaze_history_{tag}", f"stargaze_no_rows_{tag}"
+        self.spark.createDataFrame([], self.schema).createOrReplaceTempView(empty)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        names = ", ".join(f"`{f.name}`" for f in self.schema.fields)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}, {DAY} date) USING parquet "
+                       f"PARTITIONED BY ({DAY}) LOCATION '{self.path}'")
+        try:
+            for d in days:
+                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({DAY} = DATE '{d.isoformat()}') "
+                               f"SELECT {names} FROM {empty}")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.dropTempView(empty)
+
     def replace_days(self, new_rows: DataFrame, touched_days: set) -> int:
         """Rebuild each touched day: `new_rows` where it has some, saved rows otherwise.
 
@@ -153,11 +175,17 @@ class _History:
              .write.mode("append").parquet(self.manifest_path))
         restore = sorted((touched_days - loaded_days) & saved)
         out = staged
+        emptied = []
         if restore:
             base = self.spark.read.schema(_with_day(self.schema)).parquet(self.base_path)
-            out = out.unionByName(base.where(F.col(DAY).isin(restore)))
+            restored = base.where(F.col(DAY).isin(restore))
+            kept = {r[DAY] for r in restored.select(DAY).distinct().collect()}
+            emptied = [d for d in restore if d not in kept]
+            out = out.unionByName(restored)
         if not loaded_days and not restore:
             return 0
+        if emptied:
+            self._clear_days(emptied)
         write_days(out, self.path)
         if not loaded_days:
             return 0

@@ -237,3 +237,16 @@ def test_staging_views_answer_sql(spark, fixture_frames):
         from edge_stg_repos r left join edge_stg_languages l on l.repo_id = r.repo_id
         group by r.repo_id order by r.repo_id""").collect()
     assert [(r.repo_id, r.n) for r in rows] == [(1, 4), (2, 2), (3, 2), (4, 0)]
+
+
+def test_late_bad_payload_empties_a_day_the_history_lacked(spark):
+    session.configure(spark)
+    history = spark.createDataFrame([repo_row(1, 6, 10, 1, False, at(1)), repo_row(2, 8, 10, 1, False, at(1))],
+                                    schemas.REPO_SNAPSHOTS)
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="edge-empty-")).ensure(
+        history, spark.createDataFrame([], schemas.LANGUAGE_SNAPSHOTS))
+    store.load(search_frame(spark, [payload(1, 60, "python", 0, {"items": [item(3)]})]), lookup_frame(spark, []))
+    assert sorted(r.repo_id for r in store.repo_history().collect()) == [1, 2, 3]
+    late = [payload(2, 60, "etl", 1, None, status=502, landed_hour=23)]
+    store.load(search_frame(spark, late), lookup_frame(spark, []))
+    assert sorted((r.repo_id, r.snapshot_at.day) for r in store.repo_history().collect()) == [(1, 6), (2, 8)]
