@@ -50,9 +50,14 @@ class CurrentStateTable:
             return self.spark.createDataFrame([], self.schema)
         return stored.drop(BUCKET)
 
+    def exists(self) -> bool:
+        """True when the folder holds table files (an empty folder is no table)."""
+        stored = self._stored()
+        return stored is not None and len(stored.inputFiles()) > 0
+
     def ensure(self, seed: DataFrame | None = None) -> "CurrentStateTable":
         """Create the table if absent, from the newest row per key of `seed`."""
-        if self._stored() is not None:
+        if self.exists():
             return self
         rows = seed if seed is not None else self.spark.createDataFrame([], self.schema)
         newest = first_per_key(rows.select(*self.columns), [self.key], [F.col(self.ts).desc()])

@@ -92,7 +92,9 @@ class _History:
             return None
 
     def exists(self) -> bool:
-        return self._read(self.path, _with_day(self.schema)) is not None
+        """True when the folder holds table files (an empty folder is no table)."""
+        df = self._read(self.path, _with_day(self.schema))
+        return df is not None and len(df.inputFiles()) > 0
 
     def ensure(self, seed: DataFrame | None = None) -> None:
         """Create the table if absent, from `seed` when given; existing rows are kept."""

@@ -250,3 +250,27 @@ def test_late_bad_payload_empties_a_day_the_history_lacked(spark):
     late = [payload(2, 60, "etl", 1, None, status=502, landed_hour=23)]
     store.load(search_frame(spark, late), lookup_frame(spark, []))
     assert sorted((r.repo_id, r.snapshot_at.day) for r in store.repo_history().collect()) == [(1, 6), (2, 8)]
+
+
+def test_current_state_upsert_ties_pieces_and_reruns(spark):
+    from stargaze.sources.current_state import CurrentStateTable
+    session.configure(spark)
+    session.checkpoint_root(spark)
+    seed = spark.createDataFrame([repo_row(1, 6, 10, 1, False, at(1)), repo_row(2, 7, 20, 1, False, at(1))],
+                                 schemas.REPO_SNAPSHOTS)
+    batch = spark.createDataFrame([
+        repo_row(1, 6, 11, 1, False, at(1)),      # same time as the state row: the batch row wins
+        repo_row(2, 5, 99, 1, False, at(1)),      # older than the state row: ignored
+        repo_row(3, 7, 30, 1, False, at(1)),      # new repo
+        repo_row(3, 8, 31, 1, False, at(1)),      # newer row of the new repo
+    ], schemas.REPO_SNAPSHOTS)
+    expected = [(1, 11), (2, 20), (3, 31)]
+    whole = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-whole-"), buckets=4).ensure(seed)
+    whole.upsert(batch)
+    assert sorted((r.repo_id, r.stars) for r in whole.read().collect()) == expected
+    whole.upsert(batch)
+    assert sorted((r.repo_id, r.stars) for r in whole.read().collect()) == expected
+    pieces = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-pieces-"), buckets=4).ensure(seed)
+    for piece in reversed(batch.collect()):
+        pieces.upsert(spark.createDataFrame([piece], schemas.REPO_SNAPSHOTS))
+    assert sorted((r.repo_id, r.stars) for r in pieces.read().collect()) == expected
