@@ -214,6 +214,23 @@ class SnapshotStore:
         self.languages.ensure(language_seed)
         return self
 
+    def register_catalog(self, database: str = "raw") -> None:
+        """Expose both histories as catalog tables `<database>.repos` and `<database>.repo_languages`.
+
+        The tables are external (the store keeps owning the files) and
+        partitioned by snapshot_date; partitions are recovered from the
+        folders, so SQL users see every day the loads have written. Call
+        again after a load to pick up new days.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, history in (("repos", self.repos), ("repo_languages", self.languages)):
+            history.ensure()
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in history.schema.fields)
+            table = f"`{database}`.`{name}`"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {DAY} date) USING parquet "
+                           f"PARTITIONED BY ({DAY}) LOCATION '{history.path}'")
+            self.spark.catalog.recoverPartitions(f"{database}.{name}")
+
     def repo_history(self) -> DataFrame:
         return self.repos.read()
 

@@ -274,3 +274,14 @@ def test_current_state_upsert_ties_pieces_and_reruns(spark):
     for piece in reversed(batch.collect()):
         pieces.upsert(spark.createDataFrame([piece], schemas.REPO_SNAPSHOTS))
     assert sorted((r.repo_id, r.stars) for r in pieces.read().collect()) == expected
+
+
+def test_histories_registered_in_the_catalog(spark, fixture_frames):
+    session.configure(spark)
+    history, language_history = fixture_frames
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="edge-catalog-")).ensure(history, language_history)
+    store.register_catalog("edge_raw")
+    got = spark.sql("select count(*) as n, count(distinct snapshot_date) as d from edge_raw.repos").first()
+    assert (got.n, got.d) == (history.count(), 2)
+    langs = spark.sql("select count(*) as n from edge_raw.repo_languages where snapshot_date = date'2024-01-07'")
+    assert langs.first().n == language_history.where(F.dayofmonth("snapshot_at") == 7).count()
