@@ -179,7 +179,9 @@ class _History:
         out = staged
         emptied = []
         if restore:
-            base = self.spark.read.schema(_with_day(self.schema)).parquet(self.base_path)
+            base = self._read(self.base_path, _with_day(self.schema))
+            if base is None:
+                base = self.spark.createDataFrame([], _with_day(self.schema))
             restored = base.where(F.col(DAY).isin(restore))
             kept = {r[DAY] for r in restored.select(DAY).distinct().collect()}
             emptied = [d for d in restore if d not in kept]
