@@ -101,3 +101,21 @@ def test_quarantine_and_hourly_counts(spark, root):
     counts = monitor.hourly_landing_counts(spark, f"{work}/search", f"{work}/lookups", f"{work}/h",
                                            f"{work}/hc", 1)
     assert_same_rows(rows_of_spark(counts), rows_of_sql(con, monitor.HOURLY_LANDING_COUNTS_SQL))
+
+
+def test_monitors_resume_from_their_checkpoints(spark, root):
+    session.configure(spark)
+    work = tempfile.mkdtemp(prefix="stream-monitor-restart-")
+    search = _chunks(tables.search_results(spark, root), ["landed_at", "payload_id"])
+    lookups = _chunks(tables.language_results(spark, root), ["landed_at", "lookup_id"])
+    _land(search[:2], f"{work}/search")
+    _land(lookups[:2], f"{work}/lookups")
+    monitor.stream_rejected_payloads(spark, f"{work}/search", f"{work}/q", f"{work}/qc", 1)
+    monitor.hourly_landing_counts(spark, f"{work}/search", f"{work}/lookups", f"{work}/h", f"{work}/hc", 1)
+    _land(search[2:], f"{work}/search")
+    _land(lookups[2:], f"{work}/lookups")
+    quarantined = monitor.stream_rejected_payloads(spark, f"{work}/search", f"{work}/q", f"{work}/qc", 1)
+    counts = monitor.hourly_landing_counts(spark, f"{work}/search", f"{work}/lookups", f"{work}/h", f"{work}/hc", 1)
+    con = duck_for(root)
+    assert_same_rows(rows_of_spark(quarantined), rows_of_sql(con, extraction.REJECTED_SEARCH_PAYLOADS_SQL))
+    assert_same_rows(rows_of_spark(counts), rows_of_sql(con, monitor.HOURLY_LANDING_COUNTS_SQL))
