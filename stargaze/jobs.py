@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import (approx, catalog, extraction, history, marts, models, pipeline, quality,
+from stargaze.plans import (approx, catalog, extraction, history, marts, models, quality, refresh,
                             reports, staging, topics)
 from stargaze.sources.current_state import CurrentStateTable
 from stargaze.sources.history_store import SnapshotStore
@@ -259,24 +259,24 @@ def extract_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all payloads into both histories; return the rows each load wrote."""
     _ready(spark)
     store = _seeded_store(spark, tables_dir, "extract_and_load")
-    counts = pipeline.extract_and_load(store, tables.search_results(spark, tables_dir),
+    counts = refresh.extract_and_load(store, tables.search_results(spark, tables_dir),
                                        tables.language_results(spark, tables_dir))
-    return pipeline.load_counts_frame(spark, counts)
+    return refresh.load_counts_frame(spark, counts)
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """The whole daily job; returns the rebuilt trending mart."""
     _ready(spark)
     store = _seeded_store(spark, tables_dir, "daily_refresh")
-    trending, _ = pipeline.daily_refresh(store, tables.search_results(spark, tables_dir),
+    trending, _ = refresh.daily_refresh(store, tables.search_results(spark, tables_dir),
                                          tables.language_results(spark, tables_dir),
                                          f"{store.root}/marts", as_of)
     return trending
 
 
-def _built_marts(spark, tables_dir, name, as_of=AS_OF, names=pipeline.MART_NAMES):
+def _built_marts(spark, tables_dir, name, as_of=AS_OF, names=refresh.MART_NAMES):
     root = session.new_work_dir(spark, name)
-    return pipeline.build_marts(tables.repo_history(spark, tables_dir),
+    return refresh.build_marts(tables.repo_history(spark, tables_dir),
                                 tables.language_history(spark, tables_dir), f"{root}/marts", as_of,
                                 names), root
 
@@ -299,7 +299,7 @@ def export_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both marts as extract files; return the rows written per mart."""
     _ready(spark)
     built, root = _built_marts(spark, tables_dir, "export_marts")
-    return pipeline.export_marts(built, f"{root}/exports")
+    return refresh.export_marts(built, f"{root}/exports")
 
 
 def raw_not_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stargaze import schemas, session
 from stargaze.functions.repos import popularity_tier
-from stargaze.plans import extraction, marts, pipeline, quality, reports, staging
+from stargaze.plans import extraction, marts, quality, refresh, reports, staging
 from stargaze.sources.history_store import SnapshotStore
 
 AS_OF = "2024-01-07"
@@ -219,12 +219,12 @@ def test_failed_check_leaves_marts_untouched(spark, fixture_frames):
     history, language_history = fixture_frames
     root = tempfile.mkdtemp(prefix="edge-refresh-")
     store = SnapshotStore(spark, f"{root}/store").ensure(history, language_history)
-    mart, _ = pipeline.daily_refresh(store, search_frame(spark, []), lookup_frame(spark, []), f"{root}/marts", AS_OF)
+    mart, _ = refresh.daily_refresh(store, search_frame(spark, []), lookup_frame(spark, []), f"{root}/marts", AS_OF)
     before = sorted(r.repo_id for r in mart.collect())
     broken = spark.createDataFrame([repo_row(9, 7, None, 1, False, at(1))], schemas.REPO_SNAPSHOTS)
     bad_store = SnapshotStore(spark, f"{root}/bad").ensure(history.unionByName(broken), language_history)
     with pytest.raises(quality.SourceCheckFailed):
-        pipeline.daily_refresh(bad_store, search_frame(spark, []), lookup_frame(spark, []), f"{root}/marts", AS_OF)
+        refresh.daily_refresh(bad_store, search_frame(spark, []), lookup_frame(spark, []), f"{root}/marts", AS_OF)
     after = spark.read.parquet(f"{root}/marts/mart_trending_repos")
     assert sorted(r.repo_id for r in after.collect()) == before
 

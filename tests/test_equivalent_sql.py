@@ -6,7 +6,7 @@ import pytest
 
 from stargaze import jobs
 from stargaze.streaming import monitor
-from stargaze.plans import catalog, extraction, history, marts, pipeline, quality, reports, staging, topics
+from stargaze.plans import catalog, extraction, history, marts, quality, refresh, reports, staging, topics
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
@@ -39,13 +39,13 @@ CASES = {
     "search_hits": (jobs.search_hits, extraction.SEARCH_HITS_SQL),
     "late_landings": (jobs.late_landings, extraction.LATE_LANDINGS_SQL),
     "run_overview": (jobs.run_overview, extraction.RUN_OVERVIEW_SQL),
-    "load_repo_snapshots": (jobs.load_repo_snapshots, pipeline.LOAD_REPO_SNAPSHOTS_SQL),
-    "load_language_snapshots": (jobs.load_language_snapshots, pipeline.LOAD_LANGUAGE_SNAPSHOTS_SQL),
-    "extract_and_load": (jobs.extract_and_load, pipeline.EXTRACT_AND_LOAD_SQL),
-    "daily_refresh": (jobs.daily_refresh, pipeline.DAILY_REFRESH_SQL),
+    "load_repo_snapshots": (jobs.load_repo_snapshots, refresh.LOAD_REPO_SNAPSHOTS_SQL),
+    "load_language_snapshots": (jobs.load_language_snapshots, refresh.LOAD_LANGUAGE_SNAPSHOTS_SQL),
+    "extract_and_load": (jobs.extract_and_load, refresh.EXTRACT_AND_LOAD_SQL),
+    "daily_refresh": (jobs.daily_refresh, refresh.DAILY_REFRESH_SQL),
     "trending_repos_mart": (jobs.trending_repos_mart, marts.TRENDING_REPOS_MART_SQL),
     "language_trends_mart": (jobs.language_trends_mart, marts.LANGUAGE_TRENDS_MART_SQL),
-    "export_marts": (jobs.export_marts, pipeline.EXPORT_MARTS_SQL),
+    "export_marts": (jobs.export_marts, refresh.EXPORT_MARTS_SQL),
     "raw_not_null_checks": (jobs.raw_not_null_checks, quality.NOT_NULL_CHECKS_SQL),
     "repeated_rows_by_day": (jobs.repeated_rows_by_day, quality.REPEATED_ROWS_BY_DAY_SQL),
     "daily_snapshot_counts": (jobs.daily_snapshot_counts, quality.DAILY_SNAPSHOT_COUNTS_SQL),
@@ -76,7 +76,7 @@ CASES = {
     "merge_current_repos": (jobs.merge_current_repos, extraction.MERGE_CURRENT_REPOS_SQL),
     "weekly_topic_growth": (jobs.weekly_topic_growth, history.WEEKLY_TOPIC_GROWTH_SQL),
     "language_share_by_topic": (jobs.language_share_by_topic, marts.LANGUAGE_SHARE_BY_TOPIC_SQL),
-    "incremental_snapshot_ingest": (jobs.incremental_snapshot_ingest, pipeline.LOAD_REPO_SNAPSHOTS_SQL),
+    "incremental_snapshot_ingest": (jobs.incremental_snapshot_ingest, refresh.LOAD_REPO_SNAPSHOTS_SQL),
     "stream_language_ingest": (jobs.stream_language_ingest, extraction.EXTRACT_LANGUAGES_SQL),
     "stream_latest_repos": (jobs.stream_latest_repos, staging.LATEST_REPO_SNAPSHOT_SQL),
     "hourly_landing_counts": (jobs.hourly_landing_counts, monitor.HOURLY_LANDING_COUNTS_SQL),
