@@ -68,6 +68,17 @@ def repos_for_topic(mart: DataFrame, topic: str = "data-engineering", k: int = 5
             .orderBy(F.col("stars").desc(), F.col("repo_id")).limit(k))
 
 
+def repos_for_topic_sql(mart: DataFrame, topic: str = "data-engineering", k: int = 50) -> DataFrame:
+    """repos_for_topic through Spark SQL, with the topic and limit bound as named parameters.
+
+    The chosen topic never becomes part of the SQL text, so a dashboard value
+    cannot change the query.
+    """
+    return mart.sparkSession.sql(
+        "SELECT * FROM {mart} WHERE source_topic = :topic ORDER BY stars DESC, repo_id LIMIT :k",
+        args={"topic": topic, "k": k}, mart=mart)
+
+
 def engagement(mart: DataFrame, min_stars_exclusive: int = 500) -> DataFrame:
     """Stars against forks for repos with more than `min_stars_exclusive` stars."""
     return mart.where(F.col("stars") > min_stars_exclusive).select(*ENGAGEMENT_COLUMNS)

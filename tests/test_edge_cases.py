@@ -285,3 +285,12 @@ def test_histories_registered_in_the_catalog(spark, fixture_frames):
     assert (got.n, got.d) == (history.count(), 2)
     langs = spark.sql("select count(*) as n from edge_raw.repo_languages where snapshot_date = date'2024-01-07'")
     assert langs.first().n == language_history.where(F.dayofmonth("snapshot_at") == 7).count()
+
+
+def test_topic_report_binds_its_parameter(spark, fixture_frames):
+    history, language_history = fixture_frames
+    mart = marts.trending_repos_mart(staging.current_repos(history, AS_OF),
+                                     staging.current_languages(language_history))
+    assert [r.repo_id for r in reports.repos_for_topic_sql(mart, "python").collect()] == [1, 2, 3, 4]
+    # A made-up hostile value is compared as text, not run as SQL.
+    assert reports.repos_for_topic_sql(mart, "x' or '1'='1").count() == 0
