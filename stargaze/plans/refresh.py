@@ -7,6 +7,7 @@ rows) and the load counts come back to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stargaze.plans import extraction, marts, quality, staging
@@ -33,6 +34,13 @@ def extract_and_load(store: SnapshotStore, search: DataFrame, lookups: DataFrame
     return store.load(search, lookups)
 
 
+def record_load(store: SnapshotStore, counts: LoadCounts) -> None:
+    """Append one row (rows loaded per history table, with the time) to the store's load report."""
+    row = [("repo_snapshots", counts.repos_loaded), ("language_snapshots", counts.languages_loaded)]
+    report = store.spark.createDataFrame(row, "table_name string, rows_loaded bigint")
+    report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{store.root}/load_report")
+
+
 def load_counts_frame(spark: SparkSession, counts: LoadCounts) -> DataFrame:
     return spark.createDataFrame([(counts.repos_loaded, counts.languages_loaded)], LOAD_COUNT_SCHEMA)
 
@@ -65,6 +73,7 @@ def daily_refresh(store: SnapshotStore, search: DataFrame, lookups: DataFrame, m
     stay as the previous run left them.
     """
     counts = extract_and_load(store, search, lookups)
+    record_load(store, counts)
     repos, langs = store.repo_history(), store.language_history()
     quality.assert_checks_pass(quality.raw_not_null_checks(repos, langs))
     built = build_marts(repos, langs, marts_root, as_of)

@@ -221,6 +221,8 @@ def test_failed_check_leaves_marts_untouched(spark, fixture_frames):
     store = SnapshotStore(spark, f"{root}/store").ensure(history, language_history)
     mart, _ = refresh.daily_refresh(store, search_frame(spark, []), lookup_frame(spark, []), f"{root}/marts", AS_OF)
     before = sorted(r.repo_id for r in mart.collect())
+    report = spark.read.parquet(f"{root}/store/load_report").collect()
+    assert sorted((r.table_name, r.rows_loaded) for r in report) == [("language_snapshots", 0), ("repo_snapshots", 0)]
     broken = spark.createDataFrame([repo_row(9, 7, None, 1, False, at(1))], schemas.REPO_SNAPSHOTS)
     bad_store = SnapshotStore(spark, f"{root}/bad").ensure(history.unionByName(broken), language_history)
     with pytest.raises(quality.SourceCheckFailed):
