@@ -55,14 +55,23 @@ def build_marts(repo_history: DataFrame, language_history: DataFrame, marts_root
                 as_of=staging.DEFAULT_AS_OF, names=MART_NAMES) -> dict[str, DataFrame]:
     """Rebuild the named marts in full from the histories and return them read back.
 
-    Each mart is one plan over the staging models; nothing here holds data
-    on the driver.
+    When both marts are built, the two staging models (one row per repo, and
+    per repo and language) are persisted for the two writes and released
+    after, so each history is reduced once. Nothing is held on the driver.
     """
     current = staging.current_repos(repo_history, as_of)
     langs = staging.current_languages(language_history)
+    shared = len(names) > 1
+    if shared:
+        current, langs = current.persist(), langs.persist()
     builders = {"mart_trending_repos": marts.trending_repos_mart,
                 "mart_language_trends": marts.language_trends_mart}
-    return {name: write_mart(builders[name](current, langs), f"{marts_root}/{name}") for name in names}
+    try:
+        return {name: write_mart(builders[name](current, langs), f"{marts_root}/{name}") for name in names}
+    finally:
+        if shared:
+            current.unpersist()
+            langs.unpersist()
 
 
 def daily_refresh(store: SnapshotStore, search: DataFrame, lookups: DataFrame, marts_root: str,
