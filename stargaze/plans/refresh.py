@@ -107,7 +107,8 @@ def export_marts(marts_by_name: dict[str, DataFrame], export_root: str,
 
 LOADED_HISTORIES_CTES_SQL = f"""{extraction.EXTRACT_LANGUAGES_CTE_SQL},
 repo_newest as (
-  select cast(snapshot_at as date) as day, max(snapshot_at) as newest from extracted group by 1
+  select cast(snapshot_at as date) as day, max(snapshot_at) as newest
+  from judged where run_id in (select run_id from accepted) group by 1
 ),
 repo_batch as (
   select * exclude (run_id) from extracted where snapshot_at in (select newest from repo_newest)

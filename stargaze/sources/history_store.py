@@ -151,9 +151,12 @@ class _History:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.catalog.dropTempView(empty)
 
-    def replace_days(self, new_rows: DataFrame, touched_days: set) -> int:
+    def replace_days(self, new_rows: DataFrame, touched_days: set, replaced_days: set | None = None) -> int:
         """Rebuild each touched day: `new_rows` where it has some, saved rows otherwise.
 
+        `replaced_days` (when given) are days that must hold exactly their new
+        rows even if there are none; other touched days without new rows get
+        back the rows they held before they were first replaced.
         Returns the number of new rows written.
         """
         if not touched_days:
@@ -162,35 +165,37 @@ class _History:
         # history); keep them for the several passes below.
         staged = new_rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at")).persist()
         try:
-            return self._replace(staged, touched_days)
+            return self._replace(staged, touched_days, replaced_days or set())
         finally:
             staged.unpersist()
 
-    def _replace(self, staged: DataFrame, touched_days: set) -> int:
+    def _replace(self, staged: DataFrame, touched_days: set, replaced_days: set) -> int:
         loaded_days = {r[DAY] for r in staged.select(DAY).distinct().collect()}
+        replaced_empty = sorted(replaced_days - loaded_days)
         saved = self._saved_days()
-        to_save = sorted(loaded_days - saved)
+        to_save = sorted((loaded_days | set(replaced_empty)) - saved)
         if to_save:
             before = self._stored().where(F.col(DAY).isin(to_save))
             write_days(before, self.base_path)
             (self.spark.createDataFrame([(d,) for d in to_save], MANIFEST)
              .write.mode("append").parquet(self.manifest_path))
-        restore = sorted((touched_days - loaded_days) & saved)
+        restore = sorted((touched_days - loaded_days - set(replaced_empty)) & saved)
         out = staged
-        emptied = []
+        emptied = list(replaced_empty)
         if restore:
             base = self._read(self.base_path, _with_day(self.schema))
             if base is None:
                 base = self.spark.createDataFrame([], _with_day(self.schema))
             restored = base.where(F.col(DAY).isin(restore))
             kept = {r[DAY] for r in restored.select(DAY).distinct().collect()}
-            emptied = [d for d in restore if d not in kept]
+            emptied += [d for d in restore if d not in kept]
             out = out.unionByName(restored)
-        if not loaded_days and not restore:
+        if not loaded_days and not restore and not emptied:
             return 0
         if emptied:
-            self._clear_days(emptied)
-        write_days(out, self.path)
+            self._clear_days(sorted(emptied))
+        if loaded_days or restore:
+            write_days(out, self.path)
         if not loaded_days:
             return 0
         # Read back only the loaded days (partition pruning): the rows now stored there.
@@ -299,8 +304,13 @@ class SnapshotStore:
         if not days:
             return 0
         landed = self.landed_search().where(F.col(DAY).isin(sorted(days))).drop(DAY, LOAD)
+        runs = extraction.run_acceptance(extraction.judge_search_payloads(landed)).where(F.col("accepted"))
+        newest = (runs.groupBy(F.to_date("snapshot_at").alias("__day"))
+                  .agg(F.max("snapshot_at").alias("snapshot_at")))
+        accepted_days = {r["__day"] for r in newest.select("__day").collect()}
         extracted = extraction.extract_search_results(landed)
-        return self.repos.replace_days(newest_per_day(extracted).drop("run_id"), days)
+        rows = extracted.join(newest.select("snapshot_at"), "snapshot_at", "left_semi").drop("run_id")
+        return self.repos.replace_days(rows, days, accepted_days)
 
     def _rebuild_language_days(self, days: set, landed_lookups: DataFrame) -> int:
         if not days:

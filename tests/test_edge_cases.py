@@ -296,3 +296,14 @@ def test_topic_report_binds_its_parameter(spark, fixture_frames):
     assert [r.repo_id for r in reports.repos_for_topic_sql(mart, "python").collect()] == [1, 2, 3, 4]
     # A made-up hostile value is compared as text, not run as SQL.
     assert reports.repos_for_topic_sql(mart, "x' or '1'='1").count() == 0
+
+
+def test_newest_accepted_run_without_items_empties_its_day(spark):
+    session.configure(spark)
+    history = spark.createDataFrame([repo_row(1, 7, 10, 1, False, at(1)), repo_row(2, 6, 10, 1, False, at(1))],
+                                    schemas.REPO_SNAPSHOTS)
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="edge-noitems-")).ensure(
+        history, spark.createDataFrame([], schemas.LANGUAGE_SNAPSHOTS))
+    counts = store.load(search_frame(spark, [payload(1, 70, "python", 0, {"total_count": 0})]), lookup_frame(spark, []))
+    assert counts.repos_loaded == 0
+    assert [(r.repo_id, r.snapshot_at.day) for r in store.repo_history().collect()] == [(2, 6)]
