@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargaze.functions.repos import topic_set
@@ -44,9 +44,9 @@ def topic_clusters(current: DataFrame, min_repos: int = 5) -> DataFrame:
     edges = (topic_cooccurrence(current).where(F.col("repo_count") >= min_repos)
              .select(F.col("topic_a").alias("src"), F.col("topic_b").alias("dst")))
     labels = connected_components(nodes, edges)
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return labels.select(F.col("node").alias("topic"), F.col("label").alias("cluster"),
-                         size.cast("long").alias("cluster_size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("topic"), F.col("label").alias("cluster"),
+                                              "cluster_size")
 
 
 _CURRENT = f"current_repos as ({staging.CURRENT_REPOS_SQL})"

@@ -94,3 +94,11 @@ def test_connected_components_match_union_find(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                spark.createDataFrame(edges, "src string, dst string")).collect()
     assert {r.node: r.label for r in got} == expected
+
+
+def test_connected_components_follow_a_long_chain_to_its_end(spark):
+    order = random.Random(3).sample(range(150), 150)
+    edges = [(order[i], order[i + 1]) for i in range(149)]
+    nodes = spark.createDataFrame([(n,) for n in range(151)], "node long")
+    got = connected_components(nodes, spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert {(r.node, r.label) for r in got} == {(n, 0) for n in range(150)} | {(150, 150)}
