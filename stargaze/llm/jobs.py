@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargaze.llm import byte_bpe, decontamination, quality_rules, secret_scan, simhash, token_files, toxicity
+from stargaze.llm import (byte_bpe, decontamination, language_model, quality_rules, repeated_text, secret_scan,
+                          simhash, token_files, toxicity)
 from stargaze.session import checkpoint_root, new_work_dir
 
 
@@ -65,3 +66,17 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.learn(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"), "passages")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable is each document under a model of the documents that are not held out?"""
+    docs = _table(spark, tables, "documents")
+    held_out = F.coalesce(language_model.held_out(), F.lit(False))
+    model, counted = language_model.learn(docs.where(~held_out))
+    return language_model.score(docs, model, counted).withColumn("held_out", held_out)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and what is left without them?"""
+    stripped = repeated_text.remove_repeated(_table(spark, tables, "documents"))
+    return stripped.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
