@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = "\t-\r \x85\xa0  -     　"
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Words whose ids a worker remembers; only speed depends on it.
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 #: Bytes up to which a piece is merged by scanning its pairs.
 SHORT = 48
 
@@ -131,7 +132,7 @@ class Encoder:
         ids = [i for piece in self.pieces(chunk) for i in merge_piece(piece.encode(), self.ranks)]
         if len(self.known) >= _REMEMBERED:
             self.known.clear()
-        self.known[chunk] = packed = np.array(ids, "<i4").tobytes()
+        self.known[chunk] = packed = struct.pack(f"<{len(ids)}i", *ids)
         return packed
 
     def encode(self, text: str) -> bytes:

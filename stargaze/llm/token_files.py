@@ -10,6 +10,7 @@ a Parquet table, so they can lie in any store that Spark writes to.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +25,8 @@ _BLOCK = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, ids bina
           "low_bits int, low binary, high binary")
 #: Words whose ids don't depend on Unicode normalisation or special casing.
 _PLAIN = re.compile(r"[!-~¡-¬®-ÿ]+").fullmatch
-_REMEMBERED = 400_000
+#: Words and word parts whose ids a worker remembers; only speed depends on it.
+_REMEMBERED = 1_000_000
 
 
 class EliasFano:
@@ -86,7 +88,8 @@ class WordTokenizer:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def piece(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters)))
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        ids = tuple([t.id for t in self.model.tokenize(letters)])
         if len(self.known) >= _REMEMBERED:
             self.known.clear()
         self.known[piece] = ids
@@ -100,12 +103,12 @@ class WordTokenizer:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self.words) >= _REMEMBERED:
             self.words.clear()
-        self.words[word] = packed = np.array(ids, "<u4").tobytes()
+        self.words[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def encode(self, text: str) -> bytes:
-        words, word = self.words, self.word
-        return b"".join([words[w] if w in words else word(w) for w in text.split()])
+        known, word = self.words.get, self.word
+        return b"".join([known(w) or word(w) for w in text.split()])
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
