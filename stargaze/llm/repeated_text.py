@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargaze.llm.packed import range_bits
-from stargaze.llm.text import RollingHash, steps
+from stargaze.llm.text import RollingHash, mix, steps
 
 ANCHOR_BYTES = 24
 #: Bytes of text that are kept together as one row of texts.
@@ -114,7 +114,8 @@ class Bundle:
         ends = np.concatenate((~inside[1:] | change[1:] | first[1:], [True]))
         self.lasts = np.flatnonzero(inside & ends)
         self.rows = np.searchsorted(self.offsets, self.starts, "right") - 1
-        self.keys, self.details = least[self.starts], self.hashes.ranges(self.starts, self.lasts + self.length)
+        # Smallest hashes lie close together; mixed, they spread over all ranges.
+        self.keys, self.details = mix(least[self.starts]), self.hashes.ranges(self.starts, self.lasts + self.length)
 
     def distinct(self, keys: np.ndarray, details: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For entries sorted by key, detail and id: the first of each (key, detail), and each entry's number in that list."""
