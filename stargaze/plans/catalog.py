@@ -13,11 +13,6 @@ from stargaze.plans import extraction, staging
 # A search returns one page of at most this many repos per topic.
 MAX_PER_PAGE = 100
 
-# A configured topic list is broadcast to every task when it has at most this
-# many entries; a longer list is joined with a shuffle instead.
-BROADCAST_TOPICS_MAX = 10_000
-
-
 def top_repos_per_topic(catalog: DataFrame, topics: DataFrame, per_topic: int = 50,
                         min_stars: int = 100) -> DataFrame:
     """The min(per_topic, 100) most-starred catalog repos carrying each topic.
@@ -29,8 +24,6 @@ def top_repos_per_topic(catalog: DataFrame, topics: DataFrame, per_topic: int =
     """
     k = min(per_topic, MAX_PER_PAGE)
     listed = topics.select("topic", "topic_position")
-    if topics.count() <= BROADCAST_TOPICS_MAX:
-        listed = F.broadcast(listed)
     tagged = (catalog.where(F.col("stars") >= min_stars)
               .select("*", F.explode(topic_set("topics")).alias("__tag")))
     hits = tagged.join(listed, tagged["__tag"] == listed["topic"], "inner").drop("__tag")

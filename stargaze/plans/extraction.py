@@ -52,6 +52,19 @@ def _missing_required(item: Column) -> Column:
     return missing
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(body: Column) -> Column:
+    """True if `body` is one whole JSON value of any size, repeated keys allowed; NULL becomes false.
+
+    The body is read as the first of two array elements, so that anything
+    after its value breaks the array.
+    """
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit("\n,0]")), "array<string>", _STRICT_JSON)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def judge_search_payloads(search: DataFrame) -> DataFrame:
     """Parse every landed search payload and give the reason it is bad, if any.
 
@@ -60,8 +73,11 @@ def judge_search_payloads(search: DataFrame) -> DataFrame:
     invalid JSON body, else 'missing_field' when an item lacks a required
     field; NULL for a good payload. Row-local: no shuffle.
     """
-    valid = F.try_parse_json(F.col("body")).isNotNull()
-    items = F.from_json(F.col("body"), schemas.SEARCH_BODY).getField("items")
+    valid = is_json(F.col("body"))
+    item_type = schemas.SEARCH_BODY["items"].dataType.elementType
+    # Each item is parsed by itself, so that one that is no object spoils no other.
+    items = F.transform(F.from_json(F.col("body"), "items array<string>").getField("items"),
+                        lambda item: F.from_json(item, item_type))
     parsed = search.withColumn("items", F.when(valid, items))
     incomplete = F.coalesce(F.exists(F.col("items"), _missing_required), F.lit(False))
     reason = (F.when(F.col("status") != 200, F.lit("status"))
@@ -154,7 +170,9 @@ def judge_language_lookups(lookups: DataFrame) -> DataFrame:
     'status' for a status other than 200, 'malformed' for a NULL body or one
     that is not an object of whole numbers; an empty object is fine.
     """
-    parsed = F.from_json(F.col("body"), schemas.LANGUAGE_BODY)
+    read = F.from_json(F.col("body"), schemas.LANGUAGE_BODY)
+    # Rebuilding the map leaves the last value of a repeated key.
+    parsed = F.when(is_json(F.col("body")), F.map_from_entries(F.map_entries(read)))
     with_map = lookups.withColumn("languages", F.when(F.col("status") == 200, parsed))
     whole = F.col("languages").isNotNull() & ~F.exists(F.map_values("languages"), lambda v: v.isNull())
     reason = (F.when(F.col("status") != 200, F.lit("status"))

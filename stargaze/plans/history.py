@@ -460,7 +460,7 @@ def weekly_topic_growth(history: DataFrame, as_of=staging.DEFAULT_AS_OF) -> Data
     week before it meets the current repos; the week is that of the later
     snapshot, starting on Monday.
     """
-    deltas = star_deltas(history).where(F.col("star_delta").isNotNull())
+    deltas = star_deltas(history).where(F.col("star_delta") != 0)
     weekly = (deltas.groupBy("repo_id", F.to_date(F.date_trunc("week", F.col("snapshot_at").cast("timestamp")))
                              .alias("week_start"))
               .agg(F.sum("star_delta").alias("gain")))
@@ -474,7 +474,7 @@ with current_repos as ({staging.CURRENT_REPOS_SQL}),
 r as (select distinct repo_id, snapshot_at, stars from repo_snapshots),
 d as (select repo_id, snapshot_at, stars - lag(stars) over (partition by repo_id order by snapshot_at) as delta from r),
 w as (select repo_id, cast(date_trunc('week', snapshot_at) as date) as week_start, sum(delta) as gain
-      from d where delta is not null group by 1, 2)
+      from d where delta <> 0 group by 1, 2)
 select c.source_topic, w.week_start, count(*) as repos, cast(sum(w.gain) as bigint) as star_gain
 from w join current_repos c using (repo_id) group by 1, 2
 """

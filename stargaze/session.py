@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # Stored times are UTC wall-clock values; keep every conversion in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # A language response with a repeated key keeps the last value instead of
-    # failing the job.
+    # A map built from entries with a repeated key keeps the last value
+    # instead of failing the job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="stargaze-checkpoint-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
