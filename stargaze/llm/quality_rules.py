@@ -10,6 +10,7 @@ DataFrame expressions; what reaches the driver is three sums per rule and round.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,41 +103,45 @@ def measure(docs: DataFrame) -> DataFrame:
     return measured.select(*[F.col(c) for c in docs.columns], "__m.words.*", "__m.lines.*")
 
 
-def _measures() -> dict[str, Column]:
-    words = F.nullif(F.col("n_words"), F.lit(0)).cast("double")
-    chars = F.nullif(F.col("word_chars"), F.lit(0)).cast("double")
-    lines = F.nullif(F.col("n_lines"), F.lit(0)).cast("double")
+def _measures(count: Callable[[str], Column]) -> dict[str, Column]:
+    words = F.nullif(count("n_words"), F.lit(0)).cast("double")
+    chars = F.nullif(count("word_chars"), F.lit(0)).cast("double")
+    lines = F.nullif(count("n_lines"), F.lit(0)).cast("double")
     return {
-        "symbols_per_word": F.col("n_symbols") / words,
-        "capital_share": F.col("n_capitals") / chars,
-        "repeated_word_share": F.col("n_repeat_words") / words,
-        "repeated_line_share": F.when(F.col("n_lines") > 2, F.col("n_dup_lines") / lines),
+        "symbols_per_word": count("n_symbols") / words,
+        "capital_share": count("n_capitals") / chars,
+        "repeated_word_share": count("n_repeat_words") / words,
+        "repeated_line_share": F.when(count("n_lines") > 2, count("n_dup_lines") / lines),
         "mean_word_chars": chars / words,
-        "marks_per_word": F.col("n_marks") / words,
-        "wordless_share": F.col("n_wordless") / words,
+        "marks_per_word": count("n_marks") / words,
+        "wordless_share": count("n_wordless") / words,
     }
 
 
-def vote(measured: DataFrame) -> DataFrame:
-    """Add column `votes`, one entry per rule: 1 good, -1 bad, 0 abstains."""
+def _votes(count: Callable[[str], Column]) -> Column:
     votes = []
-    for name, value in _measures().items():
+    for name, value in _measures(count).items():
         (good_from, good_to), (from_, to) = RULES[name]
         votes.append(F.when(value.between(good_from, good_to), GOOD)
                      .when(~value.between(from_, to), BAD).otherwise(ABSTAIN))
-    return measured.withColumn("votes", F.array(*votes))
+    return F.array(*votes)
+
+
+def vote(measured: DataFrame) -> DataFrame:
+    """Add column `votes`, one entry per rule: 1 good, -1 bad, 0 abstains."""
+    return measured.withColumn("votes", _votes(F.col))
 
 
-def _posterior(weights: list[float], prior: float) -> Column:
-    """P(good) from column `votes`; `weights` holds three log odds per rule, for bad, abstain and good."""
+def _posterior(weights: list[float], prior: float, votes: Column | str = "votes") -> Column:
+    """P(good) from `votes`; `weights` holds three log odds per rule, for bad, abstain and good."""
     table = F.array(*[F.lit(float(w)) for w in [*weights, prior]])
-    log_odds = F.aggregate(F.transform("votes", lambda v, j: F.get(table, 3 * j + v + 1)),
+    log_odds = F.aggregate(F.transform(votes, lambda v, j: F.get(table, 3 * j + v + 1)),
                            F.get(table, F.lit(len(weights))), lambda total, w: total + w)
     return 1 / (1 + F.exp(-log_odds))
 
 
-def learn(votes: DataFrame, rounds: int = 30, trust: float = 0.1) -> Column:
-    """Fit the rules' accuracies to all votes; returns the expression of P(good) over column `votes`.
+def learn(votes: DataFrame, rounds: int = 30, trust: float = 0.1) -> Callable[..., Column]:
+    """Fit the rules' accuracies to all votes; returns P(good) as a function of a column of votes.
 
     Counts per vote pattern are enough (at most 3 to the number of rules), so a
     round costs the same for any corpus. A rule that abstains says nothing. In
@@ -167,12 +172,12 @@ def learn(votes: DataFrame, rounds: int = 30, trust: float = 0.1) -> Column:
         prior = math.log((n_good + 1) / (n_bad + 1))
         if max(abs(a - b) for a, b in zip(before, weights)) < 1e-3:
             break
-    return _posterior(weights, prior)
+    return lambda votes="votes": _posterior(weights, prior, votes)
 
 
-def _base_failed() -> Column:
-    return ((F.col("n_words") < MIN_WORDS)
-            | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+def _base_failed(count: Callable[[str], Column]) -> Column:
+    return ((count("n_words") < MIN_WORDS)
+            | (100 * count("n_repeat_words") > MAX_REPEAT_PERCENT * count("n_words")))
 
 
 def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -184,7 +189,7 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     gives an empty result; repeated rows are judged alike.
     """
     voted = vote(measure(docs.select("doc_id", "text")).drop("text")).checkpoint(eager=True)
-    judged = (voted.withColumn("quality", learn(voted)).withColumn("base_failed", _base_failed()))
+    judged = (voted.withColumn("quality", learn(voted)()).withColumn("base_failed", _base_failed(F.col)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & (F.col("quality") >= threshold)).alias("kept"),
                          "quality")
@@ -192,9 +197,11 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs` that `judge` would keep, with their columns unchanged."""
-    columns = docs.columns
-    row = F.struct(*[F.col(c) for c in columns])
-    voted = vote(measure(docs.select(row.alias("__row"), "text")))
-    quality = learn(vote(measure(docs.select("text")).drop("text")))
-    return (voted.where(~_base_failed() & (quality >= threshold))
-            .select(*[F.col("__row").getField(c).alias(c) for c in columns]))
+    def from_counts(body: Callable[[Callable[[str], Column]], Column]) -> Column:
+        # One expression per row: a filter on named counts would work them out again for each mention.
+        return let(_measured(F.coalesce("text", F.lit(""))), lambda m: body(
+            lambda name: m["lines" if name in ("n_lines", "n_dup_lines") else "words"][name]))
+
+    quality = learn(docs.select(from_counts(_votes).alias("votes")))
+    return docs.where(from_counts(lambda count: ~_base_failed(count) & let(
+        _votes(count), lambda votes: quality(votes) >= threshold)))
