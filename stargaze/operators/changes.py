@@ -8,32 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str],
-                  prefix: str = "prev_") -> DataFrame:
-    """Add the previous row's values of `columns` (by `ts` within each key).
-
-    The previous row of a key's first row is all NULL.
-    """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts))
-    return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in columns])
-
-
-def version_runs(df: DataFrame, keys: Sequence[str], ts: str, tracked: Sequence[str]) -> DataFrame:
-    """Number maximal runs of consecutive rows whose tracked values are all equal.
-
-    NULL equals NULL. Adds `version` (1, 2, ...) to every row; returning to
-    earlier values starts a new version.
-    """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts))
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    first = F.lag(F.col(ts)).over(w).isNull()
-    flagged = df.withColumn("__new", F.when(first | changed, 1).otherwise(0))
-    running = Window.partitionBy(*keys).orderBy(F.col(ts)).rowsBetween(Window.unboundedPreceding, 0)
-    return flagged.withColumn("version", F.sum("__new").over(running).cast("int")).drop("__new")
-
-
 def with_previous_split(df: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str],
                         prefix: str = "prev_") -> DataFrame:
     """Add the previous row's `ts` and `columns` per key, without one task per key.

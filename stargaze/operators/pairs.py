@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ordered_pairs(sorted_set: Column) -> Column:
-    """All (a, b) with a before b in a sorted, duplicate-free array, as structs.
+def explode_pairs(df: DataFrame, sorted_set: str, first: str, second: str) -> DataFrame:
+    """One row per pair of members of a sorted, duplicate-free array, the smaller one in `first`.
 
-    Pairs are generated inside one row (one repository's own tags), so their
-    number is bounded by that row's set size, never by a group of rows.
+    The array column is replaced by the two members. Rows are exploded by the
+    first member and then by the ones after it, so no row holds all pairs.
     """
-    n = F.size(sorted_set)
-    per_first = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
-        lambda i: F.transform(F.slice(sorted_set, i + 2, F.greatest(n - i - 1, F.lit(1))),
-                              lambda b: F.struct(F.element_at(sorted_set, i + 1).alias("a"), b.alias("b"))),
-    )
-    return F.when(n >= 2, F.flatten(per_first)).otherwise(F.array())
+    others = [c for c in df.columns if c != sorted_set]
+    firsts = df.select(*others, sorted_set, F.posexplode(sorted_set).alias("__place", first))
+    after = F.slice(sorted_set, F.col("__place") + 2, F.size(sorted_set))
+    return firsts.select(*others, first, F.explode(after).alias(second))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stargaze.functions.repos import topic_set
 from stargaze.operators.graph import connected_components
-from stargaze.operators.pairs import ordered_pairs
+from stargaze.operators.latest import top_k_per_group
+from stargaze.operators.pairs import explode_pairs
+from stargaze.operators.set_join import similar_sets
 from stargaze.plans import staging
 
 
@@ -24,8 +26,8 @@ def topic_frequency(current: DataFrame) -> DataFrame:
 
 def topic_cooccurrence(current: DataFrame) -> DataFrame:
     """Per unordered pair of tags held together: repos holding both and their stars."""
-    pairs = _tagged(current).select("stars", F.explode(ordered_pairs(F.col("tags"))).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("topic_a"), F.col("p.b").alias("topic_b")).agg(
+    pairs = explode_pairs(_tagged(current).select("stars", "tags"), "tags", "topic_a", "topic_b")
+    return pairs.groupBy("topic_a", "topic_b").agg(
         F.count(F.lit(1)).alias("repo_count"), F.sum("stars").alias("total_stars"))
 
 
@@ -33,8 +35,8 @@ def language_cooccurrence(current: DataFrame, current_langs: DataFrame) -> DataF
     """Per unordered pair of languages used together in a current repo: repos having both."""
     used = current_langs.join(current.select("repo_id"), "repo_id", "left_semi")
     sets = used.groupBy("repo_id").agg(F.array_sort(F.collect_set("language")).alias("langs"))
-    pairs = sets.select(F.explode(ordered_pairs(F.col("langs"))).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("language_a"), F.col("p.b").alias("language_b")).agg(
+    pairs = explode_pairs(sets.select("langs"), "langs", "language_a", "language_b")
+    return pairs.groupBy("language_a", "language_b").agg(
         F.count(F.lit(1)).alias("repo_count"))
 
 
@@ -88,42 +90,23 @@ labels as (select topic, min(other) as cluster from reach group by topic)
 select topic, cluster, count(*) over (partition by cluster) as cluster_size from labels"""
 
 
-def similar_repos_by_topic(current: DataFrame, min_topics: int = 3, threshold: float = 0.5, k: int = 10,
-                           bands: int = 16, rows: int = 2, max_rows: int = 8, max_bucket: int = 1000,
-                           seed: int = 17) -> DataFrame:
-    """For each current repo, up to k other repos with the most similar topic sets (Jaccard).
+def similar_repos_by_topic(current: DataFrame, min_topics: int = 3, threshold: float = 0.5,
+                           k: int = 10) -> DataFrame:
+    """For each current repo, the k other repos with the most similar topic sets (Jaccard).
 
     Repos with identical sets are grouped first: they are each other's best
     matches (Jaccard 1), and within a set only its k + 1 smallest repo ids can
     ever be chosen, so no set is expanded into pairs. Distinct sets are then
-    matched approximately with MinHash LSH (`bands` bands of `rows` values;
-    P(candidate) = 1 - (1 - J^rows)^bands), where a bucket over `max_bucket`
-    sets is split by more hash values instead of being truncated. Candidates
-    get their exact Jaccard and those below `threshold` are dropped. Each
-    repo takes the best k of its own set's members and its neighbour sets'
-    k smallest ids, by Jaccard descending and then repo id.
+    joined exactly. Each repo takes the best k of its own set's members and
+    its neighbour sets' k smallest ids, by Jaccard descending and then repo id.
     """
-    from stargaze.operators.latest import top_k_per_group
-    from stargaze.operators.minhash import lsh_buckets, minhash_signature
-
     tagged = (current.select("repo_id", topic_set("topics").alias("tags"))
               .where(F.size("tags") >= min_topics))
-    sets = tagged.groupBy("tags").agg(F.min("repo_id").alias("set_id"))
+    sets = tagged.groupBy("tags").agg(F.min("repo_id").alias("set_id")).checkpoint()
     members = tagged.join(sets, "tags", "inner").select("repo_id", "set_id")
     lowest = top_k_per_group(members, ["set_id"], [F.col("repo_id")], k + 1, "member_rank")
 
-    signed = sets.select("set_id", "tags", minhash_signature(F.col("tags"), bands * max_rows, seed).alias("sig"))
-    buckets = lsh_buckets(signed, "set_id", "sig", bands, rows, max_rows, max_bucket)
-    a, b = buckets.alias("a"), buckets.alias("b")
-    pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                    & (F.col("a.set_id") < F.col("b.set_id")))
-             .select(F.col("a.set_id").alias("s"), F.col("b.set_id").alias("t")).distinct())
-    tags_s = sets.select(F.col("set_id").alias("s"), F.col("tags").alias("tags_s"))
-    tags_t = sets.select(F.col("set_id").alias("t"), F.col("tags").alias("tags_t"))
-    scored = (pairs.join(tags_s, "s").join(tags_t, "t")
-              .select("s", "t", (F.size(F.array_intersect("tags_s", "tags_t")).cast("double")
-                                 / F.size(F.array_union("tags_s", "tags_t")).cast("double")).alias("jaccard"))
-              .where(F.col("jaccard") >= threshold))
+    scored = similar_sets(sets, "set_id", "tags", threshold)
     both_ways = scored.unionByName(scored.select(F.col("t").alias("s"), F.col("s").alias("t"), "jaccard"))
     nearest_ids = lowest.where(F.col("member_rank") <= k).select(F.col("set_id").alias("t"),
                                                                 F.col("repo_id").alias("candidate"))

@@ -12,7 +12,7 @@ from stargaze import session
 from stargaze.functions.rounding import half_up_ratio
 from stargaze.operators.changes import with_previous_split
 from stargaze.operators.graph import connected_components
-from stargaze.operators.pairs import ordered_pairs
+from stargaze.operators.pairs import explode_pairs
 
 
 def _half_up(n, m, d):
@@ -62,12 +62,10 @@ def test_previous_row_split_by_day_matches_sorting(spark):
     assert got == expected
 
 
-def test_ordered_pairs_of_a_sorted_set(spark):
-    df = spark.createDataFrame([(["a", "b", "c", "d"],), (["x"],), ([],), (None,)], "s array<string>")
-    got = [sorted((p.a, p.b) for p in r.p) if r.p is not None else None
-           for r in df.select(ordered_pairs(F.col("s")).alias("p")).collect()]
-    assert got[0] == [("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")]
-    assert got[1] == [] and got[2] == []
+def test_pairs_of_a_sorted_set(spark):
+    df = spark.createDataFrame([(1, ["a", "b", "c", "d"]), (2, ["x"]), (3, []), (4, None)], "id int, s array<string>")
+    got = sorted(tuple(r) for r in explode_pairs(df, "s", "a", "b").collect())
+    assert got == [(1, "a", "b"), (1, "a", "c"), (1, "a", "d"), (1, "b", "c"), (1, "b", "d"), (1, "c", "d")]
 
 
 def test_connected_components_match_union_find(spark):

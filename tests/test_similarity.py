@@ -1,52 +1,37 @@
-"""Approximate topic neighbours: true Jaccard, at most ten per repo, high recall of the exact answer."""
+"""Topic neighbours equal the exact answer, and the set join finds every similar pair."""
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 import pytest
 
 from stargaze import session
+from stargaze.operators.set_join import similar_sets
 from stargaze.plans import staging, topics
 from stargaze.sources import tables
 
-from conftest import duck_for, tables_dir
-
-
-def _check(got, exact, k=10):
-    exact_pairs = {(r[0], r[1]): r[2] for r in exact}
-    truth = {}
-    for (a, b), j in exact_pairs.items():
-        truth.setdefault(a, set()).add(b)
-    per_repo = {}
-    for r in got:
-        per_repo[r.repo_id] = per_repo.get(r.repo_id, 0) + 1
-        assert r.repo_id != r.similar_repo_id
-        assert r.jaccard >= 0.5
-    assert all(n <= k for n in per_repo.values())
-    hits = sum(1 for r in got if (r.repo_id, r.similar_repo_id) in exact_pairs)
-    return hits / max(len(exact_pairs), 1)
+from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_recall_and_exact_scores(spark, folder):
+def test_neighbours_equal_the_exact_answer(spark, folder):
     session.configure(spark)
     session.checkpoint_root(spark)
     root = tables_dir(folder)
-    got = topics.similar_repos_by_topic(staging.current_repos(tables.repo_history(spark, root))).collect()
-    con = duck_for(root)
-    exact = con.execute(topics.EXACT_SIMILAR_REPOS_SQL).fetchall()
-    # Every returned score is the true Jaccard of the pair.
-    scores = dict(((a, b), j) for a, b, j in con.execute(
-        topics.EXACT_SIMILAR_REPOS_SQL.replace("where rn <= 10", "where true")).fetchall())
-    for r in got:
-        assert abs(r.jaccard - scores[(r.repo_id, r.similar_repo_id)]) <= 1e-9 * scores[(r.repo_id, r.similar_repo_id)]
-    assert _check(got, exact) >= 0.9
-
-
-def test_oversized_buckets_are_split_not_truncated(spark):
-    session.configure(spark)
+    got = topics.similar_repos_by_topic(staging.current_repos(tables.repo_history(spark, root)))
+    assert_same_rows(rows_of_spark(got), rows_of_sql(duck_for(root), topics.EXACT_SIMILAR_REPOS_SQL), rel=1e-9)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.7, 1.0])
+def test_set_join_equals_comparing_all_pairs(spark, threshold):
     session.checkpoint_root(spark)
-    root = tables_dir("sf0.01")
-    current = staging.current_repos(tables.repo_history(spark, root))
-    got = topics.similar_repos_by_topic(current, max_bucket=3).collect()
-    exact = duck_for(root).execute(topics.EXACT_SIMILAR_REPOS_SQL).fetchall()
-    assert _check(got, exact) >= 0.7
+    rng = random.Random(5)
+    # Every set holds one of two very common items.
+    found = {frozenset([rng.choice("ab"), *rng.choices("cdefghijkl", k=rng.randint(0, 9))]) for _ in range(150)}
+    sets = dict(enumerate(sorted(found, key=sorted)))
+    expected = [(s, t, len(sets[s] & sets[t]) / len(sets[s] | sets[t])) for s, t in combinations(sets, 2)]
+    rows = spark.createDataFrame([(i, sorted(items)) for i, items in sets.items()], "id bigint, items array<string>")
+    assert_same_rows(rows_of_spark(similar_sets(rows, "id", "items", threshold)),
+                     [row for row in expected if row[2] >= threshold])
