@@ -478,7 +478,7 @@ def topic_clusters(spark: SparkSession, tables_dir: str, min_repos: int = 5) ->
 
 
 def similar_repos_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to ten repos with the most similar topic tags for every current repo (approximate)."""
+    """Up to ten repos with the most similar topic tags for every current repo."""
     _ready(spark)
     session.checkpoint_root(spark)
     return topics.similar_repos_by_topic(_current(spark, tables_dir))
@@ -592,10 +592,12 @@ def star_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each current repo is archived within 30 days."""
     _ready(spark)
+    session.checkpoint_root(spark)
     return models.archive_risk_model(tables.repo_history(spark, tables_dir))
 
 
 def language_mix_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical technology stacks: current repos clustered by language shares."""
     _ready(spark)
+    session.checkpoint_root(spark)
     return models.language_mix_clusters(_current(spark, tables_dir), _current_languages(spark, tables_dir))

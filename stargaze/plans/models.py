@@ -105,25 +105,19 @@ def _daily_features(history: DataFrame) -> DataFrame:
     )
 
 
-def archive_training_set(history: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Active repo-days labelled 1 when the repo is archived within `horizon_days` after.
+def archive_training_set(daily: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Active repo-days, labelled 1 when the repo is archived on one of the next `horizon_days` days.
 
-    The first archived day per repo is a per-repo aggregate joined back, so
-    labelling needs no look-ahead window over a repo's whole history.
+    `daily` holds one row per repo and day. The last `horizon_days` days are
+    left out, as their outcome is not known in full yet.
     """
-    feats = _daily_features(history)
-    first_archived = (feats.where(F.col("is_archived") == F.lit(True)).groupBy("repo_id")
-                      .agg(F.min("day").alias("archived_day")))
-    newest = feats.agg(F.max("day").alias("d")).first()["d"]
-    active = feats.where(F.col("is_archived") == F.lit(False))
-    labelled = active.join(first_archived, "repo_id", "left").withColumn(
-        "label", F.when((F.col("archived_day") > F.col("day"))
-                        & (F.datediff("archived_day", "day") <= horizon_days), 1.0).otherwise(0.0))
-    if newest is not None:
-        # Days too close to the end of the history cannot be labelled negative yet.
-        labelled = labelled.where((F.col("label") == 1.0)
-                                  | (F.datediff(F.lit(newest), F.col("day")) >= horizon_days))
-    return labelled.na.fill(0.0, RISK_FEATURES)
+    day = F.col("day").cast("timestamp").cast("long")
+    ahead = Window.partitionBy("repo_id").orderBy(day).rangeBetween(86400, horizon_days * 86400)
+    archived = F.max(F.coalesce("is_archived", F.lit(False)).cast("double")).over(ahead)
+    newest = daily.agg(F.max("day").alias("newest"))
+    labelled = daily.withColumn("label", F.coalesce(archived, F.lit(0.0))).where(~F.col("is_archived"))
+    return (labelled.join(F.broadcast(newest), F.datediff("newest", "day") >= horizon_days).drop("newest")
+            .na.fill(0.0, RISK_FEATURES))
 
 
 def fit_archive_model(training: DataFrame):
@@ -134,74 +128,65 @@ def fit_archive_model(training: DataFrame):
 
     stages = [VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
               StandardScaler(inputCol="raw", outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
-                                 weightCol="weight")]
-    positives = training.agg(F.avg("label").alias("p")).first()["p"] or 0.0
-    w = 0.5 / positives if positives > 0 else 1.0
-    weighted = training.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(w)).otherwise(F.lit(1.0)))
-    return Pipeline(stages=stages).fit(weighted)
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.0001)]
+    return Pipeline(stages=stages).fit(training)
 
 
 def archive_risk_model(history: DataFrame, as_of=staging.DEFAULT_AS_OF, horizon_days: int = 30) -> DataFrame:
     """Score every current repo with its probability of being archived within `horizon_days`."""
     from pyspark.ml.functions import vector_to_array
 
-    model = fit_archive_model(archive_training_set(history, horizon_days))
-    current = staging.current_repos(history, as_of).select("repo_id", "full_name", "snapshot_at")
-    feats = _daily_features(history)
-    newest = latest_per_key(feats, ["repo_id"]).join(current.select("repo_id", "full_name"), "repo_id", "inner")
+    daily = _daily_features(history).checkpoint()
+    model = fit_archive_model(archive_training_set(daily, horizon_days))
+    current = staging.current_repos(history, as_of).select("repo_id", "full_name")
+    newest = latest_per_key(daily, ["repo_id"]).join(current, "repo_id", "inner")
     scored = model.transform(newest.na.fill(0.0, RISK_FEATURES))
-    risk = vector_to_array("probability")[1]
-    rank = Window.orderBy(F.col("archive_risk").desc(), F.col("repo_id"))
-    return (scored.select("repo_id", "full_name", "days_since_push", risk.alias("archive_risk"))
-            .withColumn("risk_rank", F.rank().over(rank).cast("long")))
+    return scored.select("repo_id", "full_name", "days_since_push",
+                         vector_to_array("probability")[1].alias("archive_risk"))
 
 
 # Language stacks -------------------------------------------------------------------
 
-def language_mix_clusters(current: DataFrame, current_langs: DataFrame, k: int = 8, dims: int = 24,
-                          seed: int = 7) -> DataFrame:
+def language_mix_clusters(current: DataFrame, current_langs: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster current repos by their language share vectors (k-means, Spark ML).
 
-    Dimensions are the `dims` languages used by most current repos plus one
-    for all others; a repo's shares are normalised to sum to one. The list of
-    dimension names is the only thing collected to the driver.
+    Every language is a dimension; a repo's shares are normalised to sum to
+    one. Only the language names and the k cluster centers reach the driver.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
 
     used = current_langs.join(current.select("repo_id"), "repo_id", "left_semi")
-    top = [r.language for r in used.groupBy("language").count()
-           .orderBy(F.col("count").desc(), F.col("language")).limit(dims).collect()]
-    named = used.withColumn("dim", F.when(F.col("language").isin(top), F.col("language"))
-                            .otherwise(F.lit("__other")))
-    columns = top + ["__other"]
-    wide = named.groupBy("repo_id").pivot("dim", columns).agg(F.sum("language_pct")).na.fill(0.0)
-    total = sum((F.col(f"`{c}`") for c in columns), F.lit(0.0))
-    shares = wide.select("repo_id", *[F.when(total > 0, F.col(f"`{c}`") / total).otherwise(0.0)
-                                      .alias(f"d{i}") for i, c in enumerate(columns)])
-    assembled = VectorAssembler(inputCols=[f"d{i}" for i in range(len(columns))],
-                                outputCol="features").transform(shares)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
-    centers = model.clusterCenters()
+    names = sorted(r.language for r in used.where("language is not null").select("language").distinct().collect())
+    if not names:
+        return used.select("repo_id", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("cluster_size"),
+                           F.lit("").alias("cluster_profile")).distinct()
+    shares = used.groupBy("repo_id").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("language").isNotNull(),
+                                                 F.struct("language", "language_pct")))).alias("share"),
+        F.sum("language_pct").alias("total"))
+    mix = F.transform(F.lit(names), lambda name: F.coalesce(
+        F.try_divide(F.try_element_at("share", name), "total"), F.lit(0.0)))
+    points = shares.select("repo_id", array_to_vector(mix).alias("features")).checkpoint()
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
     profiles = []
-    for idx, center in enumerate(centers):
-        order = sorted(range(len(columns)), key=lambda j: -center[j])[:3]
-        label = ", ".join(f"{'other' if columns[j] == '__other' else columns[j]} {center[j] * 100:.0f}%"
-                          for j in order if center[j] > 0.005)
-        profiles.append((idx, label))
-    profile_df = current.sparkSession.createDataFrame(profiles, "cluster int, cluster_profile string")
-    clustered = model.transform(assembled).select("repo_id", F.col("cluster").cast("int").alias("cluster"))
-    size = F.count(F.lit(1)).over(Window.partitionBy("cluster"))
-    return (clustered.join(F.broadcast(profile_df), "cluster", "left")
-            .select("repo_id", "cluster", size.cast("long").alias("cluster_size"), "cluster_profile"))
+    for cluster, center in enumerate(model.clusterCenters()):
+        largest = sorted(zip(-center, names))[:3]
+        profiles.append((cluster, ", ".join(f"{name} {-share * 100:.0f}%" for share, name in largest
+                                            if -share > 0.005)))
+    clustered = model.transform(points).select("repo_id", "cluster")
+    sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    described = sizes.join(current.sparkSession.createDataFrame(profiles, "cluster int, cluster_profile string"),
+                           "cluster")
+    return clustered.join(F.broadcast(described), "cluster").select("repo_id", "cluster", "cluster_size",
+                                                                   "cluster_profile")
 
 
 def archive_model_holdout_auc(history: DataFrame, split_day, horizon_days: int = 30) -> float:
     """Area under the ROC curve on repo-days after `split_day` of a model fitted on earlier days."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    data = archive_training_set(history, horizon_days)
+    data = archive_training_set(_daily_features(history).checkpoint(), horizon_days)
     split = F.lit(split_day if not isinstance(split_day, str) else dt.date.fromisoformat(split_day))
     model = fit_archive_model(data.where(F.col("day") < F.date_sub(split, horizon_days)))
     scored = model.transform(data.where(F.col("day") >= split))

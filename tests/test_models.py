@@ -49,8 +49,21 @@ def test_archive_risk_scores_every_current_repo(spark):
     assert all(0.0 <= r.archive_risk <= 1.0 for r in scored)
 
 
+def test_archive_labels_cover_each_archiving_and_leave_out_the_last_days(spark):
+    # Active on 1 January, archived on the 10th, active on the 20th, archived on the 25th, active from 1 March on.
+    days = [("2024-01-01", False), ("2024-01-10", True), ("2024-01-20", False), ("2024-01-25", True),
+            ("2024-03-01", False), ("2024-03-20", False), ("2024-03-31", False)]
+    daily = spark.createDataFrame([(1, day, archived) for day, archived in days],
+                                  "repo_id bigint, day string, is_archived boolean").withColumn("day", F.to_date("day"))
+    for name in models.RISK_FEATURES:
+        daily = daily.withColumn(name, F.lit(0.0))
+    labelled = models.archive_training_set(daily, 30).select(F.col("day").cast("string"), "label")
+    assert {tuple(r) for r in labelled.collect()} == {("2024-01-01", 1.0), ("2024-01-20", 1.0), ("2024-03-01", 0.0)}
+
+
 def test_archive_risk_holdout_auc(spark):
     session.configure(spark)
+    session.checkpoint_root(spark)
     history = tables.repo_history(spark, tables_dir("sf0.1"))
     assert models.archive_model_holdout_auc(history, "2024-05-01") > 0.6
 
