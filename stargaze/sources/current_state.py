@@ -1,15 +1,19 @@
-"""A current-state table keyed by repository, upserted in place.
-
-Rows live in Parquet partitioned by a hash bucket of the key. An upsert
-reads only the buckets its batch touches, keeps the newest row per key
-(a batch row wins a tie), checkpoints the merged rows into the shared
-checkpoint folder and overwrites just those buckets. Merging is a maximum
-over (snapshot_at, batch-first), so merging the same rows again, or in pieces
-in any order, gives the same state, and a rerun after a failure is safe.
+"""A current-state table keyed by repository, upserted bucket by bucket.
+
+Rows live in Parquet, split by a hash bucket of the key. An upsert reads only
+the buckets its batch touches, keeps the newest row per key (a batch row wins
+a tie) and writes those buckets to a new generation folder. One small file
+then names the generation of every bucket. A run that stops before that file
+is written leaves the state as it was. Merging is a maximum over
+(snapshot_at, batch-first), so merging the same rows again, or in pieces in any
+order, gives the same state. One writer at a time is assumed. Replaced
+generations stay on disk until the table's owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,8 @@ from stargaze import schemas
 from stargaze.operators.latest import first_per_key
 
 BUCKET = "key_bucket"
+VERSIONS = T.StructType([T.StructField(BUCKET, T.IntegerType()), T.StructField("generation", T.StringType()),
+                         T.StructField("version", T.LongType())])
 
 
 class CurrentStateTable:
@@ -35,47 +41,60 @@ class CurrentStateTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType(), True)])
-
-    def _stored(self) -> DataFrame | None:
+    def _generations(self) -> dict[int, str]:
+        """The generation folder that holds each bucket now (at most `buckets` entries)."""
         try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+            versions = self.spark.read.schema(VERSIONS).parquet(f"{self.path}/versions")
         except AnalysisException:
-            return None
+            return {}
+        newest = versions.groupBy(BUCKET).agg(F.max_by("generation", "version").alias("generation"))
+        return {r[BUCKET]: r.generation for r in newest.collect()}
 
-    def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
+    def _rows(self, generations: dict[int, str]) -> DataFrame:
+        if not generations:
             return self.spark.createDataFrame([], self.schema)
-        return stored.drop(BUCKET)
+        folders = [f"{self.path}/rows/{generation}/{BUCKET}={bucket}" for bucket, generation in generations.items()]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame) -> None:
+        """Write whole buckets to a new generation, then make it the current one of these buckets."""
+        generation = uuid.uuid4().hex
+        folder = f"{self.path}/rows/{generation}"
+        (rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+         .write.partitionBy(BUCKET).parquet(folder))
+        written = self.spark.read.schema(T.StructType([VERSIONS[BUCKET]])).parquet(folder).select(BUCKET).distinct()
+        version = self.spark.read.schema(VERSIONS).parquet(f"{self.path}/versions").agg(
+            F.coalesce(F.max("version"), F.lit(0)) + 1).first()[0]
+        self._switch(written.select(BUCKET, F.lit(generation).alias("generation"),
+                                    F.lit(version).cast("long").alias("version")))
+
+    def _switch(self, versions: DataFrame) -> None:
+        versions.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+
+    def read(self) -> DataFrame:
+        return self._rows(self._generations())
 
     def exists(self) -> bool:
-        """True when the folder holds table files (an empty folder is no table)."""
-        stored = self._stored()
-        return stored is not None and len(stored.inputFiles()) > 0
+        return bool(self._generations())
 
     def ensure(self, seed: DataFrame | None = None) -> "CurrentStateTable":
         """Create the table if absent, from the newest row per key of `seed`."""
         if self.exists():
             return self
-        rows = seed if seed is not None else self.spark.createDataFrame([], self.schema)
-        newest = first_per_key(rows.select(*self.columns), [self.key], [F.col(self.ts).desc()])
-        newest.withColumn(BUCKET, self._bucket()).write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        self._switch(self.spark.createDataFrame([], VERSIONS))
+        if seed is not None:
+            self._write(first_per_key(seed.select(*self.columns), [self.key], [F.col(self.ts).desc()]))
         return self
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge `batch` into the state: the newest row per key wins, a batch row wins a tie."""
-        incoming = batch.select(*self.columns).withColumn(BUCKET, self._bucket())
-        touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
+        self.ensure()
+        incoming = batch.select(*self.columns)
+        touched = {r[0] for r in incoming.select(self._bucket()).distinct().collect()}
         if not touched:
             return
-        stored = self._stored()
-        candidates = incoming.withColumn("__batch", F.lit(1))
-        if stored is not None:
-            candidates = candidates.unionByName(
-                stored.where(F.col(BUCKET).isin(touched)).withColumn("__batch", F.lit(0)))
-        merged = first_per_key(candidates, [self.key], [F.col(self.ts).desc(), F.col("__batch").desc()])
-        merged = merged.drop("__batch").checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        stored = self._rows({bucket: g for bucket, g in self._generations().items() if bucket in touched})
+        candidates = (incoming.withColumn("__batch", F.lit(1))
+                      .unionByName(stored.withColumn("__batch", F.lit(0))))
+        self._write(first_per_key(candidates, [self.key], [F.col(self.ts).desc(), F.col("__batch").desc()])
+                    .drop("__batch"))

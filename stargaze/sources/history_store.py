@@ -18,8 +18,8 @@ reruns; a run that a late bad payload rejects gives its day back the rows it
 held before it was first replaced. Days are written with dynamic partition
 overwrite, so other days stay exactly as stored.
 
-Lists of affected days and runs are collected to the driver: they are bounded
-by the days and runs in one load, not by the size of the history.
+Lists of affected days are collected to the driver: they are bounded by the
+days of the calendar, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,7 +94,7 @@ class _History:
     def exists(self) -> bool:
         """True when the folder holds table files (an empty folder is no table)."""
         df = self._read(self.path, _with_day(self.schema))
-        return df is not None and len(df.inputFiles()) > 0
+        return df is not None and not df.isEmpty()
 
     def ensure(self, seed: DataFrame | None = None) -> None:
         """Create the table if absent, from `seed` when given; existing rows are kept."""
@@ -284,20 +284,13 @@ class SnapshotStore:
         load_id = load_id or uuid.uuid4().hex
         search = search.select(*schemas.SEARCH_RESULTS.fieldNames())
         lookups = lookups.select(*schemas.LANGUAGE_RESULTS.fieldNames())
-        search_keys = search.select(F.to_date("snapshot_at").alias("d"), "run_id").distinct().collect()
-        lookup_days = {r.d for r in lookups.select(F.to_date("snapshot_at").alias("d")).distinct().collect()}
+        repo_days = _days(search, F.to_date("snapshot_at"))
         self._land(search, self.landed_search_path, schemas.SEARCH_RESULTS, load_id)
         self._land(lookups, self.landed_language_path, schemas.LANGUAGE_RESULTS, load_id)
 
-        repo_days = {r.d for r in search_keys}
-        changed_runs = sorted({r.run_id for r in search_keys})
-        landed_lookups = self.landed_lookups()
-        if changed_runs:
-            lookup_days |= {r[DAY] for r in landed_lookups.where(F.col("run_id").isin(changed_runs))
-                            .select(DAY).distinct().collect()}
-
         repos_loaded = self._rebuild_repo_days(repo_days) if repos else 0
-        languages_loaded = self._rebuild_language_days(lookup_days, landed_lookups) if languages else 0
+        changed_runs = search.select("run_id").union(lookups.select("run_id"))
+        languages_loaded = self._rebuild_language_days(changed_runs) if languages else 0
         return LoadCounts(repos_loaded, languages_loaded)
 
     def _rebuild_repo_days(self, days: set) -> int:
@@ -312,15 +305,31 @@ class SnapshotStore:
         rows = extracted.join(newest.select("snapshot_at"), "snapshot_at", "left_semi").drop("run_id")
         return self.repos.replace_days(rows, days, accepted_days)
 
-    def _rebuild_language_days(self, days: set, landed_lookups: DataFrame) -> int:
+    def _rebuild_language_days(self, changed_runs: DataFrame) -> int:
+        """Rebuild every day on which a changed run has lookups.
+
+        Which lookup of a repo counts is decided over its whole run, whose
+        lookups may lie on several days.
+        """
+        days = _days(rows_of_runs(self.landed_lookups(), changed_runs), F.col(DAY))
         if not days:
             return 0
-        lookups = landed_lookups.where(F.col(DAY).isin(sorted(days))).drop(DAY, LOAD)
-        runs = sorted({r.run_id for r in lookups.select("run_id").distinct().collect()})
-        search = self.landed_search().where(F.col("run_id").isin(runs)).drop(DAY, LOAD)
-        repos = extraction.extract_search_results(search)
-        rows = extraction.extract_languages(repos, lookups)
-        return self.languages.replace_days(newest_per_day(rows).drop("run_id"), days)
+        runs = self.landed_lookups().where(F.col(DAY).isin(sorted(days))).select("run_id").distinct()
+        lookups = rows_of_runs(self.landed_lookups(), runs).drop(DAY, LOAD)
+        search = rows_of_runs(self.landed_search(), runs).drop(DAY, LOAD)
+        rows = extraction.extract_languages(extraction.extract_search_results(search), lookups)
+        rebuilt = rows.where(F.to_date("snapshot_at").isin(sorted(days)))
+        return self.languages.replace_days(newest_per_day(rebuilt).drop("run_id"), days)
+
+
+def _days(rows: DataFrame, day: Column) -> set:
+    return {r.day for r in rows.select(day.alias("day")).distinct().collect()}
+
+
+def rows_of_runs(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The landed payloads of `runs`, reading payload bodies only on days that have some."""
+    of_runs = landed.join(runs, "run_id", "left_semi")
+    return of_runs.where(F.col(DAY).isin(sorted(_days(of_runs, F.col(DAY)))))
 
 
 def newest_per_day(rows: DataFrame) -> DataFrame:

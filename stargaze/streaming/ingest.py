@@ -5,31 +5,49 @@ landed, and every day (or run) they touch is rebuilt from everything landed
 for it. The micro-batch only tells which days or runs to rebuild, so the end
 state is the same for any batch boundaries, for files that land late, and
 after a stop and restart from the stream checkpoint; no state store is
-needed. A retried epoch reuses its epoch id as the load id and overwrites
-its own landed files.
+needed. A load is named after its stream, whose id is kept in the checkpoint,
+and its epoch: a retried epoch overwrites its own landed files, and never
+those of another stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from stargaze.plans import extraction
-from stargaze.sources.history_store import SnapshotStore
+from stargaze.sources.history_store import SnapshotStore, rows_of_runs
 from stargaze.streaming.landing import landed_stream, split_envelope
 
 RUN_PARTITION = "run_partition"
 
 
-def _run_to_completion(query) -> None:
+def run_to_completion(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
 
 
+def load_batches(stream: DataFrame, checkpoint: str, load: Callable[[DataFrame, str], None]) -> None:
+    """Hand every waiting micro-batch and its load id to `load`, then stop."""
+    started = Future()
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        load(batch, f"{started.result().id}-{epoch_id}")
+
+    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    started.set_result(query)
+    run_to_completion(query)
+
+
 def incremental_snapshot_ingest(store: SnapshotStore, search_path: str, lookup_path: str,
                                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every landed file into both histories, then stop; return the repo history.
@@ -40,17 +58,15 @@ def incremental_snapshot_ingest(store: SnapshotStore, search_path: str, lookup_p
     spark = store.spark
     stream = landed_stream(spark, search_path, lookup_path, max_files_per_trigger)
 
-    def each(batch: DataFrame, epoch_id: int) -> None:
+    def load(batch: DataFrame, load_id: str) -> None:
         batch = batch.persist()
         try:
             search, lookups = split_envelope(batch)
-            store.load(search, lookups, load_id=f"epoch-{epoch_id}")
+            store.load(search, lookups, load_id)
         finally:
             batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run_to_completion(query)
+    load_batches(stream, checkpoint, load)
     return store.repo_history()
 
 
@@ -71,24 +87,21 @@ def read_language_output(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col("language").isNotNull()).drop(RUN_PARTITION)
 
 
-def rebuild_language_runs(landing: SnapshotStore, runs: list[int], output_path: str) -> None:
+def rebuild_language_runs(landing: SnapshotStore, runs: DataFrame, output_path: str) -> None:
     """Recompute the language rows of `runs` from everything landed and overwrite their partitions.
 
     Every rebuilt run also gets one placeholder row (NULL language), so a run
     that has become rejected replaces its old rows with nothing.
     """
-    if not runs:
-        return
-    spark = landing.spark
-    search = landing.landed_search().where(F.col("run_id").isin(runs)).drop("snapshot_date", "load_id")
-    lookups = landing.landed_lookups().where(F.col("run_id").isin(runs)).drop("snapshot_date", "load_id")
+    search = rows_of_runs(landing.landed_search(), runs).drop("snapshot_date", "load_id")
+    lookups = rows_of_runs(landing.landed_lookups(), runs).drop("snapshot_date", "load_id")
     repos = extraction.extract_search_results(search)
     rows = extraction.extract_languages(repos, lookups)
-    markers = spark.createDataFrame([(r,) for r in runs], "run_id bigint").select(
+    markers = runs.distinct().select(
         "run_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in LANGUAGE_OUTPUT.fields
                     if f.name not in ("run_id", RUN_PARTITION)])
     out = rows.unionByName(markers).withColumn(RUN_PARTITION, F.col("run_id"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.hint("rebalance", RUN_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(RUN_PARTITION).parquet(output_path))
 
 
@@ -103,17 +116,14 @@ def stream_language_ingest(landing: SnapshotStore, search_path: str, lookup_path
     spark = landing.spark
     stream = landed_stream(spark, search_path, lookup_path, max_files_per_trigger)
 
-    def each(batch: DataFrame, epoch_id: int) -> None:
+    def load(batch: DataFrame, load_id: str) -> None:
         batch = batch.persist()
         try:
             search, lookups = split_envelope(batch)
-            landing.land(search, lookups, load_id=f"epoch-{epoch_id}")
-            runs = sorted(r.run_id for r in batch.select("run_id").distinct().collect())
-            rebuild_language_runs(landing, runs, output_path)
+            landing.land(search, lookups, load_id)
+            rebuild_language_runs(landing, batch.select("run_id"), output_path)
         finally:
             batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run_to_completion(query)
+    load_batches(stream, checkpoint, load)
     return read_language_output(spark, output_path)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from stargaze import schemas
 from stargaze.plans import extraction
-from stargaze.streaming.ingest import _run_to_completion
+from stargaze.streaming.ingest import run_to_completion
 from stargaze.streaming.landing import file_stream, landed_stream
 
 HOURLY_COUNTS = T.StructType([
@@ -37,7 +37,7 @@ def hourly_landing_counts(spark: SparkSession, search_path: str, lookup_path: st
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(each)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run_to_completion(query)
+    run_to_completion(query)
     return spark.read.schema(HOURLY_COUNTS).parquet(output_path)
 
 
@@ -52,7 +52,7 @@ def stream_rejected_payloads(spark: SparkSession, search_path: str, output_path:
     rejected = extraction.rejected_search_payloads(stream)
     query = (rejected.writeStream.format("parquet").option("path", output_path)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run_to_completion(query)
+    run_to_completion(query)
     schema = T.StructType([f for f in rejected.schema.fields])
     return spark.read.schema(schema).parquet(output_path)
 

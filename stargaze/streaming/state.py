@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stargaze import schemas
 from stargaze.sources.current_state import CurrentStateTable
 from stargaze.streaming.landing import file_stream
-from stargaze.streaming.ingest import _run_to_completion
+from stargaze.streaming.ingest import load_batches
 
 
 def stream_latest_repos(spark: SparkSession, history_path: str, state: CurrentStateTable, checkpoint: str,
@@ -21,10 +21,5 @@ def stream_latest_repos(spark: SparkSession, history_path: str, state: CurrentSt
     state.ensure()
     stream = file_stream(spark, history_path, schemas.REPO_SNAPSHOTS, max_files_per_trigger)
 
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        state.upsert(batch)
-
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run_to_completion(query)
+    load_batches(stream, checkpoint, lambda batch, load_id: state.upsert(batch))
     return state.read()

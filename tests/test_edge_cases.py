@@ -278,6 +278,52 @@ def test_current_state_upsert_ties_pieces_and_reruns(spark):
     assert sorted((r.repo_id, r.stars) for r in pieces.read().collect()) == expected
 
 
+def test_upsert_that_stops_before_the_switch_changes_nothing(spark, monkeypatch):
+    from stargaze.sources.current_state import CurrentStateTable
+    session.configure(spark)
+    seed = spark.createDataFrame([repo_row(1, 6, 10, 1, False, at(1))], schemas.REPO_SNAPSHOTS)
+    batch = spark.createDataFrame([repo_row(1, 7, 11, 1, False, at(1)), repo_row(2, 7, 20, 1, False, at(1))],
+                                  schemas.REPO_SNAPSHOTS)
+    state = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-crash-"), buckets=2).ensure(seed)
+
+    def stop(versions):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(state, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            state.upsert(batch)
+    assert [(r.repo_id, r.stars) for r in state.read().collect()] == [(1, 10)]
+    state.upsert(batch)
+    assert sorted((r.repo_id, r.stars) for r in state.read().collect()) == [(1, 11), (2, 20)]
+
+
+def test_lookups_around_midnight_load_alike_in_one_or_two_loads(spark):
+    session.configure(spark)
+    search = search_frame(spark, [payload(1, 80, "python", 0, {"items": [item(3)]}, day=6)])
+    lookups = [(1, 80, "o/r3", 200, at(6, 23, 59), at(6, 23, 59), '{"Go": 1}'),
+               (2, 80, "o/r3", 200, at(7, 0, 1), at(7, 0, 1), '{"Perl": 1}')]
+    for loads in ([lookups], [lookups[:1], lookups[1:]], [lookups[1:], lookups[:1]]):
+        store = SnapshotStore(spark, tempfile.mkdtemp(prefix="edge-midnight-")).ensure()
+        for part in loads:
+            store.load(search, lookup_frame(spark, part))
+        assert [(r.language, r.snapshot_at) for r in store.language_history().collect()] == [("Perl", at(7, 0, 1))]
+
+
+def test_two_streams_into_one_store_keep_all_payloads(spark):
+    from stargaze.streaming.ingest import incremental_snapshot_ingest
+    session.configure(spark)
+    root = tempfile.mkdtemp(prefix="edge-streams-")
+    store = SnapshotStore(spark, f"{root}/store").ensure()
+    lookup_frame(spark, []).write.parquet(f"{root}/lookups")
+    for number, topic in enumerate(["python", "etl"]):
+        rows = [payload(number, 90, topic, number, {"items": [item(number + 1)]})]
+        search_frame(spark, rows).write.parquet(f"{root}/search{number}")
+        history = incremental_snapshot_ingest(store, f"{root}/search{number}", f"{root}/lookups",
+                                              f"{root}/checkpoint{number}")
+    assert sorted(r.repo_id for r in history.collect()) == [1, 2]
+
+
 def test_histories_registered_in_the_catalog(spark, fixture_frames):
     session.configure(spark)
     history, language_history = fixture_frames
