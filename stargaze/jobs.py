@@ -488,17 +488,20 @@ def _topic_list(spark, tables_dir):
     return extraction.parse_topic_list(tables.tracked_topics(spark, tables_dir))
 
 
-def top_repos_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_repos_per_topic(spark: SparkSession, tables_dir: str, per_topic: int = 50,
+                        min_stars: int = 100) -> DataFrame:
     """Most-starred catalog repos per tracked topic."""
     _ready(spark)
     return catalog.top_repos_per_topic_report(latest_repo_snapshot(spark, tables_dir),
-                                              _topic_list(spark, tables_dir))
+                                              _topic_list(spark, tables_dir), per_topic, min_stars)
 
 
-def catalog_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_extract(spark: SparkSession, tables_dir: str, per_topic: int = 50, min_stars: int = 100,
+                    batch_at="2024-07-01 08:00:00") -> DataFrame:
     """Whole repo extract against the catalog, each repo under its earliest topic."""
     _ready(spark)
-    return catalog.catalog_extract(latest_repo_snapshot(spark, tables_dir), _topic_list(spark, tables_dir))
+    return catalog.catalog_extract(latest_repo_snapshot(spark, tables_dir), _topic_list(spark, tables_dir),
+                                   per_topic, min_stars, batch_at)
 
 
 def approx_distinct_owners_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
