@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargaze.llm.lineage import checkpointed
 from stargaze.llm.packed import COUNTS, arrays, at_least, cut, range_bits, send_counts, total_counts
 from stargaze.llm.text import RollingHash, lower_ascii, mix, steps, word_ranges
 
@@ -113,7 +114,7 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
         return send_counts((_tokens(data, offsets)[0] for batch in batches
                             for _, _, data, offsets in steps(batch.column(0))), bits)
 
-    counted = total_counts(texts.mapInArrow(words, COUNTS)).checkpoint(eager=True)
+    counted = checkpointed(total_counts(texts.mapInArrow(words, COUNTS)))
     totals = counted.agg(F.sum("total").alias("tokens"), F.sum("n_keys").alias("distinct")).first()
     tokens, distinct = totals["tokens"] or 0, totals["distinct"] or 0
     least = max(1, math.ceil(tokens * FREQUENT_SHARE))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargaze.llm.lineage import checkpointed
+
 #: SPDX name and usual wording of a notice or of a licence text's opening.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -93,13 +95,13 @@ def scan(files: DataFrame, least: float = 0.6) -> DataFrame:
     # One line each, and all of them joined for statements that run over lines.
     stated = files.select(*columns, F.array_distinct(F.concat(cued, F.when(
         F.size(cued) > 1, F.array(F.array_join(cued, " "))).otherwise(F.array().cast("array<string>")))).alias("__lines"))
-    stated = stated.withColumn("__lines", F.sort_array("__lines")).checkpoint(eager=True)
+    stated = checkpointed(stated.withColumn("__lines", F.sort_array("__lines")))
     sets = stated.where(F.size("__lines") > 0).select("__lines").distinct()
-    statements = sets.select(F.explode("__lines").alias("statement")).distinct().checkpoint(eager=True)
+    statements = checkpointed(sets.select(F.explode("__lines").alias("statement")).distinct())
     matched = match_statements(statements, least)
     own = (sets.select("__lines", F.explode("__lines").alias("statement")).join(matched, "statement")
            .groupBy("__lines").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("__own")))
-    known = stated.join(own, "__lines", "left").drop("__lines").checkpoint(eager=True)
+    known = checkpointed(stated.join(own, "__lines", "left").drop("__lines"))
 
     folder, name = _folder(F.col("path")), F.regexp_extract("path", r"[^/]*$", 0)
     declared = (known.where(F.col("__own").isNotNull() & name.rlike(LICENSE_FILE))

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargaze.llm.lineage import checkpointed
 from stargaze.llm.packed import range_bits
 from stargaze.llm.text import RollingHash, mix, steps
 
@@ -207,7 +208,7 @@ def remove_repeated(docs: DataFrame, length: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(list(_ask(row["bundle"], b.keys[first], b.details[first], ids[first], bits)),
                                                  schema=_ASKED_SCHEMA)
 
-    answers = packed.mapInArrow(ask_segments, _ASKED).groupBy("range").applyInArrow(_answer, _ANSWERS).checkpoint(eager=True)
+    answers = checkpointed(packed.mapInArrow(ask_segments, _ASKED).groupBy("range").applyInArrow(_answer, _ANSWERS))
 
     def ask_windows(key: tuple, texts: pa.Table, codes: pa.Table) -> pa.Table:
         out = []

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargaze.llm.lineage import checkpointed
 from stargaze.llm.text import WHITE_SPACE
 from stargaze.operators.graph import connected_components
 
@@ -95,7 +96,7 @@ def near_duplicate_groups(docs: DataFrame, max_distance: int = 2, id_col: str =
     smallest id in the group (null if all its ids are null), and keeper marks
     the one value of the group that the document with this id has.
     """
-    prints = docs.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")).checkpoint(eager=True)
+    prints = checkpointed(docs.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
     links = close_fingerprints(prints, max_distance)
     groups = connected_components(prints, links, "fingerprint")
     labelled = prints.join(groups, prints.fingerprint == groups.node).select("fingerprint", "first_id", "label")
