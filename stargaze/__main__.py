@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m stargaze <job> <tables_dir> [--output PATH] [--show N]
+    python -m stargaze <job> <tables_dir> [--output PATH] [--show N] [--warehouse PATH]
 
 Without --output the first N rows are printed; with it the result is written
-as Parquet to PATH (replacing what is there).
+as Parquet to PATH, which must not exist yet. Loads go on with the histories in
+--warehouse, or start a new one there.
 """
 
 from __future__ import annotations
@@ -29,12 +30,16 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--warehouse")
     args = parser.parse_args(argv)
+    options = {"warehouse": args.warehouse} if args.warehouse else {}
+    if options and "warehouse" not in inspect.signature(runnable[args.job]).parameters:
+        parser.error(f"{args.job} takes no --warehouse")
     spark = (SparkSession.builder.appName(f"stargaze-{args.job}")
              .config("spark.ui.enabled", "false").getOrCreate())
-    result = runnable[args.job](spark, args.tables_dir)
+    result = runnable[args.job](spark, args.tables_dir, **options)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

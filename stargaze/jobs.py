@@ -4,11 +4,14 @@ Every function here reads the stored and landed tables from `tables_dir`
 (Parquet files named after the tables), runs one job and returns its result
 as a DataFrame. Jobs that write (loads, marts, exports, streams) write under
 a fresh folder inside the session's shared checkpoint folder and return what
-they read back.
+they read back. Loads take a `warehouse` folder instead, to go on with the
+histories (and the stream position) that earlier calls left there.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
@@ -224,12 +227,12 @@ def run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Loads and the daily job ---------------------------------------------------------
 
 def _seeded_store(spark: SparkSession, tables_dir: str, name: str, repos: bool = True,
-                  languages: bool = True) -> SnapshotStore:
-    """A new store whose histories start as the stored histories in `tables_dir`.
+                  languages: bool = True, warehouse: str | None = None) -> SnapshotStore:
+    """The store in `warehouse`, or a new one; empty histories start as those in `tables_dir`.
 
-    Only the histories a job touches are copied in.
+    Only the histories a job touches are copied in, and only once.
     """
-    store = SnapshotStore(spark, session.new_work_dir(spark, name))
+    store = SnapshotStore(spark, warehouse or session.new_work_dir(spark, name))
     if repos:
         store.repos.ensure(tables.repo_history(spark, tables_dir))
     if languages:
@@ -237,40 +240,40 @@ def _seeded_store(spark: SparkSession, tables_dir: str, name: str, repos: bool =
     return store
 
 
-def load_repo_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_repo_snapshots(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the landed search payloads into the repo history; return the history."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "load_repo_snapshots", languages=False)
+    store = _seeded_store(spark, tables_dir, "load_repo_snapshots", languages=False, warehouse=warehouse)
     store.load(tables.search_results(spark, tables_dir), tables.language_results(spark, tables_dir),
                languages=False)
     return store.repo_history()
 
 
-def load_language_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_language_snapshots(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the landed lookups into the language history; return the history."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "load_language_snapshots", repos=False)
+    store = _seeded_store(spark, tables_dir, "load_language_snapshots", repos=False, warehouse=warehouse)
     store.load(tables.search_results(spark, tables_dir), tables.language_results(spark, tables_dir),
                repos=False)
     return store.language_history()
 
 
-def extract_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def extract_and_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Land all payloads into both histories; return the rows each load wrote."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "extract_and_load")
+    store = _seeded_store(spark, tables_dir, "extract_and_load", warehouse=warehouse)
     counts = refresh.extract_and_load(store, tables.search_results(spark, tables_dir),
                                        tables.language_results(spark, tables_dir))
     return refresh.load_counts_frame(spark, counts)
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
     """The whole daily job; returns the rebuilt trending mart."""
     _ready(spark)
-    store = _seeded_store(spark, tables_dir, "daily_refresh")
+    store = _seeded_store(spark, tables_dir, "daily_refresh", warehouse=warehouse)
     trending, _ = refresh.daily_refresh(store, tables.search_results(spark, tables_dir),
                                          tables.language_results(spark, tables_dir),
-                                         f"{store.root}/marts", as_of)
+                                         f"{store.root}/marts/{uuid.uuid4().hex}", as_of)
     return trending
 
 
@@ -534,11 +537,11 @@ def merge_current_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams ---------------------------------------------------------------------------
 
-def incremental_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_snapshot_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream the landed payload files into both histories; return the repo history."""
     _ready(spark)
     from stargaze.streaming import ingest
-    store = _seeded_store(spark, tables_dir, "incremental_snapshot_ingest")
+    store = _seeded_store(spark, tables_dir, "incremental_snapshot_ingest", warehouse=warehouse)
     return ingest.incremental_snapshot_ingest(
         store, tables.table_glob(tables_dir, "search_results"),
         tables.table_glob(tables_dir, "language_results"), f"{store.root}/_stream_checkpoint")

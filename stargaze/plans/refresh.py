@@ -46,14 +46,14 @@ def load_counts_frame(spark: SparkSession, counts: LoadCounts) -> DataFrame:
 
 
 def write_mart(df: DataFrame, path: str) -> DataFrame:
-    """Replace a mart table in full and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a whole mart to a new folder and return it read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def build_marts(repo_history: DataFrame, language_history: DataFrame, marts_root: str,
                 as_of=staging.DEFAULT_AS_OF, names=MART_NAMES) -> dict[str, DataFrame]:
-    """Rebuild the named marts in full from the histories and return them read back.
+    """Build the named marts in full under `marts_root`, a new folder, and return them read back.
 
     When both marts are built, the two staging models (one row per repo, and
     per repo and language) are persisted for the two writes and released
@@ -97,7 +97,7 @@ def export_marts(marts_by_name: dict[str, DataFrame], export_root: str,
     for name in MART_NAMES:
         path = f"{export_root}/{name}"
         mart = marts_by_name[name]
-        mart.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).parquet(path)
+        mart.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
         # Counted from the written files' footers.
         written.append((name, spark.read.schema(mart.schema).parquet(path).count()))
     return spark.createDataFrame(written, EXPORT_SCHEMA)

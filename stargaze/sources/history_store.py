@@ -3,11 +3,11 @@
 A store is one warehouse folder holding
 
 * ``repo_snapshots`` and ``language_snapshots``: the histories, Parquet
-  partitioned by the UTC day of ``snapshot_at`` (``snapshot_date``);
+  partitioned by the UTC day of ``snapshot_at`` (``snapshot_date``). Each write
+  adds a generation folder; one small file then names the days it replaces, so
+  a write that stops halfway changes nothing, and no rows are ever deleted;
 * ``landed/search_results`` and ``landed/language_results``: every landed
-  payload the store has been given, partitioned by day and load;
-* ``replaced/...``: the rows a day held before it was first replaced, and a
-  manifest of the days saved there.
+  payload the store has been given, partitioned by day and load.
 
 Loading never edits rows. Each load first appends its payloads to the landed
 tables, then rebuilds every day the payloads touch from *all* payloads landed
@@ -15,8 +15,8 @@ for that day: the day's rows become those of its newest accepted run. Because
 a day is always rebuilt from everything landed for it, the result does not
 depend on how payloads are split into loads, in what order they arrive, or on
 reruns; a run that a late bad payload rejects gives its day back the rows it
-held before it was first replaced. Days are written with dynamic partition
-overwrite, so other days stay exactly as stored.
+held before it was first replaced. Other days stay exactly as stored. One
+writer at a time is assumed.
 
 Lists of affected days are collected to the driver: they are bounded by the
 days of the calendar, not by the number of rows.
@@ -48,7 +48,8 @@ def _with_day_and_load(schema: T.StructType) -> T.StructType:
                                                T.StructField(LOAD, T.StringType(), True)])
 
 
-MANIFEST = T.StructType([T.StructField("saved_day", T.DateType(), True)])
+DAYS = T.StructType([T.StructField(DAY, T.DateType()), T.StructField("generation", T.StringType()),
+                     T.StructField("loaded", T.BooleanType()), T.StructField("version", T.LongType())])
 
 
 @dataclass
@@ -74,132 +75,84 @@ def write_days(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ())
 
 
 class _History:
-    """One partitioned history table with its saved pre-replacement days."""
+    """One history table: whole days in generation folders, and a list of each day's current generation."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
         self.spark = spark
-        self.name = name
         self.schema = schema
-        self.columns = [f.name for f in schema.fields]
-        self.path = f"{root}/{name}"
-        self.base_path = f"{root}/replaced/{name}"
-        self.manifest_path = f"{root}/replaced/{name}_days"
+        self.columns = schema.fieldNames()
+        self.rows_path = f"{root}/{name}/rows"
+        self.days_path = f"{root}/{name}/days"
 
-    def _read(self, path, schema):
+    def days(self) -> dict:
+        """Per day: its current generation (None: no rows), if a load wrote it, and the newest one no load wrote."""
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            entries = self.spark.read.schema(DAYS).parquet(self.days_path)
         except AnalysisException:
-            return None
-
-    def exists(self) -> bool:
-        """True when the folder holds table files (an empty folder is no table)."""
-        df = self._read(self.path, _with_day(self.schema))
-        return df is not None and not df.isEmpty()
+            return {}
+        newest = entries.groupBy(DAY).agg(
+            F.max_by("generation", "version").alias("generation"), F.max_by("loaded", "version").alias("loaded"),
+            F.max_by("generation", F.when(~F.col("loaded"), F.col("version"))).alias("original"),
+            F.max("version").alias("version"))
+        return {r[DAY]: r for r in newest.collect()}
+
+    def folders(self) -> dict:
+        """The folder that holds each day's rows now."""
+        return {day: f"{self.rows_path}/generation={r.generation}/{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
+                for day, r in self.days().items() if r.generation}
 
     def ensure(self, seed: DataFrame | None = None) -> None:
-        """Create the table if absent, from `seed` when given; existing rows are kept."""
-        if self.exists():
-            return
-        rows = seed if seed is not None else self.spark.createDataFrame([], self.schema)
-        staged = rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at"))
-        _balanced(staged, DAY).write.mode("append").partitionBy(DAY).parquet(self.path)
+        """Fill the table from `seed` unless it has days already."""
+        if seed is not None and not self.days():
+            generation, written, _ = self._write(seed)
+            self._switch([(day, generation, False) for day in written])
 
     def read(self, with_day: bool = False) -> DataFrame:
         """The history; `with_day` keeps the snapshot_date partition column for pruning."""
-        df = self._read(self.path, _with_day(self.schema))
-        if df is None:
+        folders = self.folders().values()
+        if folders:
+            df = self.spark.read.schema(_with_day(self.schema)).option("basePath", self.rows_path).parquet(*folders)
+        else:
             df = self.spark.createDataFrame([], _with_day(self.schema))
-        return df if with_day else df.drop(DAY)
+        return df.select(*self.columns, DAY) if with_day else df.select(*self.columns)
 
     def rewrite(self, transform) -> None:
-        """Rewrite every day with `transform(rows)` applied to the whole history.
-
-        The transformed rows are checkpointed into the shared checkpoint folder
-        first, so the overwrite never reads the files it replaces.
-        """
-        rows = transform(self._stored().drop(DAY)).checkpoint(eager=True)
-        write_days(rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at")), self.path)
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_with_day(self.schema)).parquet(self.path)
-
-    def _saved_days(self) -> set:
-        df = self._read(self.manifest_path, MANIFEST)
-        if df is None:
-            return set()
-        return {r.saved_day for r in df.distinct().collect()}
-
-    def _clear_days(self, days: list) -> None:
-        """Empty whole day partitions that held no rows before they were first replaced.
+        """Replace the whole history by `transform(rows)`."""
+        days = self.days()
+        generation, written, _ = self._write(transform(self.read()))
+        self._switch([(day, generation if day in written else None, day in days and days[day].loaded)
+                      for day in written | set(days)])
+
+    def _write(self, rows: DataFrame) -> tuple[str, set, int]:
+        """Write rows to a new generation; return its name, its days and its number of rows."""
+        generation = f"g{uuid.uuid4().hex}"
+        folder = f"{self.rows_path}/generation={generation}"
+        staged = rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at"))
+        _balanced(staged, DAY).write.partitionBy(DAY).parquet(folder)
+        stored = self.spark.read.schema(T.StructType([DAYS[DAY]])).parquet(folder).groupBy(DAY).count().collect()
+        return generation, {r[DAY] for r in stored}, sum(r["count"] for r in stored)
 
-        A partition overwrite with no rows leaves a dynamic overwrite nothing to
-        replace, so these days are overwritten statically (one partition spec
-        each) through a short-lived external table over the history folder.
-        """
-        tag = uuid.uuid4().hex[:12]
-        table, empty = f"stargaze_history_{tag}", f"stargaze_no_rows_{tag}"
-        self.spark.createDataFrame([], self.schema).createOrReplaceTempView(empty)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        names = ", ".join(f"`{f.name}`" for f in self.schema.fields)
-        self.spark.sql(f"CREATE TABLE {table} ({columns}, {DAY} date) USING parquet "
-                       f"PARTITIONED BY ({DAY}) LOCATION '{self.path}'")
-        try:
-            for d in days:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({DAY} = DATE '{d.isoformat()}') "
-                               f"SELECT {names} FROM {empty}")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.dropTempView(empty)
+    def _switch(self, entries: list[tuple]) -> None:
+        """Make (day, generation, loaded) entries the current ones, by adding one small file."""
+        version = 1 + max((r.version for r in self.days().values()), default=0)
+        (self.spark.createDataFrame([(*entry, version) for entry in entries], DAYS)
+         .coalesce(1).write.mode("append").parquet(self.days_path))
 
     def replace_days(self, new_rows: DataFrame, touched_days: set, replaced_days: set | None = None) -> int:
-        """Rebuild each touched day: `new_rows` where it has some, saved rows otherwise.
+        """Rebuild each touched day: `new_rows` where it has some, else the rows it held before any load.
 
         `replaced_days` (when given) are days that must hold exactly their new
-        rows even if there are none; other touched days without new rows get
-        back the rows they held before they were first replaced.
-        Returns the number of new rows written.
+        rows even if there are none. Returns the number of new rows written.
         """
         if not touched_days:
             return 0
-        # The new rows are one load's worth (bounded by the landed batch, not the
-        # history); keep them for the several passes below.
-        staged = new_rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at")).persist()
-        try:
-            return self._replace(staged, touched_days, replaced_days or set())
-        finally:
-            staged.unpersist()
-
-    def _replace(self, staged: DataFrame, touched_days: set, replaced_days: set) -> int:
-        loaded_days = {r[DAY] for r in staged.select(DAY).distinct().collect()}
-        replaced_empty = sorted(replaced_days - loaded_days)
-        saved = self._saved_days()
-        to_save = sorted((loaded_days | set(replaced_empty)) - saved)
-        if to_save:
-            before = self._stored().where(F.col(DAY).isin(to_save))
-            write_days(before, self.base_path)
-            (self.spark.createDataFrame([(d,) for d in to_save], MANIFEST)
-             .write.mode("append").parquet(self.manifest_path))
-        restore = sorted((touched_days - loaded_days - set(replaced_empty)) & saved)
-        out = staged
-        emptied = list(replaced_empty)
-        if restore:
-            base = self._read(self.base_path, _with_day(self.schema))
-            if base is None:
-                base = self.spark.createDataFrame([], _with_day(self.schema))
-            restored = base.where(F.col(DAY).isin(restore))
-            kept = {r[DAY] for r in restored.select(DAY).distinct().collect()}
-            emptied += [d for d in restore if d not in kept]
-            out = out.unionByName(restored)
-        if not loaded_days and not restore and not emptied:
-            return 0
-        if emptied:
-            self._clear_days(sorted(emptied))
-        if loaded_days or restore:
-            write_days(out, self.path)
-        if not loaded_days:
-            return 0
-        # Read back only the loaded days (partition pruning): the rows now stored there.
-        return self._stored().where(F.col(DAY).isin(sorted(loaded_days))).count()
+        generation, written, count = self._write(new_rows)
+        emptied = (replaced_days or set()) - written
+        days = self.days()
+        restored = [day for day in touched_days - written - emptied if day in days and days[day].loaded]
+        self._switch([(day, generation, True) for day in written] + [(day, None, True) for day in emptied]
+                     + [(day, days[day].original, False) for day in restored])
+        return count
 
 
 class SnapshotStore:
@@ -225,18 +178,25 @@ class SnapshotStore:
         """Expose both histories as catalog tables `<database>.repos` and `<database>.repo_languages`.
 
         The tables are external (the store keeps owning the files) and
-        partitioned by snapshot_date; partitions are recovered from the
-        folders, so SQL users see every day the loads have written. Call
-        again after a load to pick up new days.
+        partitioned by snapshot_date. Call again after a load to pick up the
+        days it wrote.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name, history in (("repos", self.repos), ("repo_languages", self.languages)):
-            history.ensure()
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in history.schema.fields)
             table = f"`{database}`.`{name}`"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {DAY} date) USING parquet "
-                           f"PARTITIONED BY ({DAY}) LOCATION '{history.path}'")
-            self.spark.catalog.recoverPartitions(f"{database}.{name}")
+                           f"PARTITIONED BY ({DAY}) LOCATION '{history.rows_path}'")
+            known = {r.partition.split("=")[1] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            folders = {str(day): folder for day, folder in history.folders().items() if day}
+            added = " ".join(f"PARTITION ({DAY} = DATE '{day}') LOCATION '{folder}'"
+                             for day, folder in folders.items() if day not in known)
+            if added:
+                self.spark.sql(f"ALTER TABLE {table} ADD {added}")
+            for day in known:
+                change = f"SET LOCATION '{folders[day]}'" if day in folders else None
+                self.spark.sql(f"ALTER TABLE {table} PARTITION ({DAY} = DATE '{day}') {change}" if change else
+                               f"ALTER TABLE {table} DROP PARTITION ({DAY} = DATE '{day}')")
 
     def repo_history(self) -> DataFrame:
         return self.repos.read()

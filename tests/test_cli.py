@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from stargaze import jobs
 from stargaze.__main__ import available_jobs, main
 
@@ -19,3 +22,11 @@ def test_output_is_written_as_parquet(spark, tmp_path):
     main(["top_repos", tables_dir("sf0.001"), "--output", out])
     assert_same_rows(rows_of_spark(spark.read.parquet(out)),
                      rows_of_spark(jobs.top_repos(spark, tables_dir("sf0.001"))))
+
+
+def test_an_existing_output_is_kept(spark, tmp_path):
+    kept = tmp_path / "kept.txt"
+    kept.write_text("mine")
+    with pytest.raises(AnalysisException):
+        main(["summary_stats", tables_dir("sf0.001"), "--output", str(tmp_path)])
+    assert kept.read_text() == "mine"
