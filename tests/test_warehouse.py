@@ -5,10 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from stargaze import schemas
+from stargaze import jobs, schemas
 from stargaze.plans import quality
 from stargaze.sources.history_store import SnapshotStore, _History
 
+from conftest import assert_same_rows, rows_of_spark, tables_dir
+
 
 def repo_rows(spark, *rows):
     """History rows of (repo_id, day of January 2024, stars); other columns are null."""
@@ -66,3 +68,13 @@ def test_the_catalog_follows_later_loads(spark, store):
     store.register_catalog("kept_raw")
     rows = spark.table("kept_raw.repos").select("repo_id", F.dayofmonth("snapshot_date"), "stars").collect()
     assert sorted(map(tuple, rows)) == [(2, 2, 5), (2, 3, 6)]
+
+
+def test_a_second_load_goes_on_with_the_same_warehouse(spark, tmp_path):
+    tables, warehouse = tables_dir("sf0.001"), str(tmp_path / "kept")
+    first = rows_of_spark(jobs.load_repo_snapshots(spark, tables, warehouse))
+    seeded = SnapshotStore(spark, warehouse).repos.days()
+    again = rows_of_spark(jobs.load_repo_snapshots(spark, tables, warehouse))
+    assert_same_rows(again, first)
+    now = SnapshotStore(spark, warehouse).repos.days()
+    assert any(now[day].generation == seeded[day].generation for day in now)  # other days were not copied
