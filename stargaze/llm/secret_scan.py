@@ -36,6 +36,9 @@ ENCODINGS = (
     (r"^[0-9a-f]+$", "0123456789abcdef", 0.26),
     (r"^[0-9A-F]+$", "0123456789ABCDEF", 0.26),
     (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
+    (r"^[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567", 0.066),
+    (r"^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.066),
+    (r"^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789", 0.066),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.066),
 )
 _SPANS = "array<struct<start:bigint,end:bigint,kind:int,evidence:double>>"

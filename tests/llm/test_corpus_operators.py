@@ -119,6 +119,17 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[2] is None and masked[3] == "plain words only"
 
 
+def test_random_keys_of_every_alphabet_look_random(spark):
+    rng = random.Random(3)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [lower + digits, upper + digits, lower + "234567", upper + "234567", lower + upper + digits + "+/"]
+    keys = [(a, n, "".join(rng.choices(a, k=n))) for a in alphabets for n in (32, 64, 128) for _ in range(100)]  # made-up keys
+    judged = spark.createDataFrame(keys, "alphabet string, n int, key string").withColumn(
+        "evidence", secret_scan.randomness_evidence(F.col("key")))
+    shares = judged.groupBy("alphabet", "n").agg(F.avg((F.coalesce("evidence", F.lit(0.0)) > 0).cast("int")).alias("share"))
+    assert all(r.share >= 0.95 for r in shares.collect())
+
+
 def test_benchmark_passages_are_found_with_edits(spark, docs):
     rng = random.Random(8)
     item = " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(20))
