@@ -1,11 +1,13 @@
-"""A word-pair language model whose pair counts sit in a log-frequency Bloom filter.
-
-Counts of all words of the training texts are exact. Pairs of words that make
-up at least a fixed share of the text are kept in a Bloom filter of bounded
-size, which is broadcast: a pair whose count falls on step j of a logarithmic
-scale is entered j times, as (pair, 1) to (pair, j), and its count is read back
-by probing until a probe fails. A pair's probability mixes its count with the
-plain probability of its second word, by a Dirichlet prior.
+"""A word-pair language model whose pair counts sit in log-frequency Bloom filters.
+
+All words and all pairs of neighbouring words of the training texts count, at
+any size. The few that make up a fixed share of the text are broadcast with
+their counts. The others are cut into key ranges of bounded size, where the
+texts' words and pairs meet them. A range keeps its pairs in a Bloom filter: a
+pair whose count falls on step j of a logarithmic scale is entered j times, as
+(pair, 1) to (pair, j), and its count is read back by probing until a probe
+fails. A pair's probability mixes its count with the plain probability of its
+second word, by a Dirichlet prior.
 """
 
 from __future__ import annotations
@@ -21,30 +23,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargaze.llm.lineage import checkpointed
-from stargaze.llm.packed import COUNTS, arrays, at_least, cut, range_bits, send_counts, total_counts
+from stargaze.llm.packed import COUNTS, arrays, at_least, cut, range_bits, send_counts, summed, total_counts
 from stargaze.llm.text import RollingHash, lower_ascii, mix, steps, word_ranges
 
-#: A word or pair is frequent if it makes up this share of all tokens, so there are at most 2**20 of either.
+#: A word or pair is frequent, and broadcast, if it makes up this share of all tokens: at most 2**20 of either are.
 FREQUENT_SHARE = 2.0 ** -20
 #: Prior weight of the plain word probability against pair counts.
 PRIOR_TOKENS = 500.0
 #: Filter bits for each entry, probes for each look, and steps of the scale per doubling of a count.
 ENTRY_BITS, PROBES, STEPS_PER_DOUBLING = 20, 14, 2
 _END = np.uint64(0x5EED5EED5EED5EED)
-_ROWS = "slot int, range int, rows binary, keys binary, counts binary"
+#: The bits of a key that may choose its range.
+_LEADING = np.uint64((1 << 24) - 1 << 40)
+_WORDS, _PAIRS = -1, -2
+_ROWS = "slot int, range int, rows binary, keys binary, words binary, counts binary"
 
 
 class LogFrequencyFilter:
     """Quantised counts of keys in a Bloom filter."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: int):
-        self.least = least
-        steps_ = 1 + np.floor(STEPS_PER_DOUBLING * np.log2(counts / least) + 1e-9).astype(np.int64)
+    def __init__(self, bits: np.ndarray, steps: int):
+        self.bits, self.steps = bits, steps
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> LogFrequencyFilter:
+        steps_ = 1 + np.floor(STEPS_PER_DOUBLING * np.log2(counts) + 1e-9).astype(np.int64)
         size = max(64, int(steps_.sum()) * ENTRY_BITS)
-        self.bits, self.steps = np.zeros(size // 8 + 1, np.uint8), int(steps_.max(initial=0))
-        for step in range(1, self.steps + 1):
-            for place in self._places(keys[steps_ >= step], step):
-                np.bitwise_or.at(self.bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+        made = cls(np.zeros(size // 8 + 1, np.uint8), int(steps_.max(initial=0)))
+        for step in range(1, made.steps + 1):
+            for place in made._places(keys[steps_ >= step], step):
+                np.bitwise_or.at(made.bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
+        return made
 
     def _places(self, keys: np.ndarray, step: int) -> Iterator[np.ndarray]:
         first = mix(keys * np.uint64(2 * step + 1) + np.uint64(step))
@@ -53,7 +62,7 @@ class LogFrequencyFilter:
             yield ((first + np.uint64(i) * second) % np.uint64(len(self.bits) * 8)).astype(np.int64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's count to within half a step, 0 for a key that was not entered."""
+        """The middle of the counts on each key's step (exact up to 3), 0 for a key that was not entered."""
         reached, live = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for step in range(1, self.steps + 1):
             for_step, held = keys[live], np.ones(len(live), bool)
@@ -63,17 +72,18 @@ class LogFrequencyFilter:
             if not len(live):
                 break
             reached[live] = step
-        return np.where(reached > 0, self.least * 2.0 ** ((reached - 0.5) / STEPS_PER_DOUBLING), 0.0)
+        edges = np.ceil(2.0 ** (np.arange(self.steps + 1) / STEPS_PER_DOUBLING) - 1e-9)
+        return np.concatenate(([0.0], (edges[:-1] + edges[1:] - 1) / 2))[reached]
 
 
 @dataclass
 class Model:
-    """What the workers need: exact counts of frequent words, and the filter of frequent pairs."""
+    """What every worker needs: exact counts of frequent words and pairs, and the totals."""
 
     words: np.ndarray
     counts: np.ndarray
-    followed: np.ndarray
-    pairs: LogFrequencyFilter
+    pairs: np.ndarray
+    pair_counts: np.ndarray
     tokens: int
     distinct: int
     range_bits: int
@@ -97,16 +107,16 @@ def _place(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def _pairs(at: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word index before each token (a text begins after an end), and the key of the two, 0 if one is rare."""
-    before = np.concatenate(([end], at[:-1]))
-    before[bounds[:-1][bounds[:-1] < len(at)]] = end
-    both = (before >= 0) & (at >= 0)
-    return before, np.where(both, (before + 1 << 21) + at + 1, 0).astype(np.uint64)
+def _pairs(tokens: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Key of each token with the one before it (a text begins after an end); a rare word's pairs lie in its range."""
+    before = np.concatenate(([_END], tokens[:-1]))
+    before[bounds[:-1]] = _END
+    both = mix(tokens + mix(before))
+    return np.where(frequent, both, tokens & _LEADING | both & ~_LEADING)
 
 
 def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Count the training texts (column `text`); returns the model and the counts of all words by range."""
+    """Count the training texts (column `text`); returns the model and what each range holds of words and pairs."""
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     bits = range_bits(texts)
 
@@ -122,28 +132,37 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = int(_place(shared.value, np.array([_END]))[0])
-
         def keys() -> Iterator[np.ndarray]:
             for batch in batches:
                 for _, _, data, offsets in steps(batch.column(0)):
                     tokens, bounds = _tokens(data, offsets)
-                    pair = _pairs(_place(shared.value, tokens), bounds, end)[1]
-                    yield pair[pair > 0] << np.uint64(22)
+                    yield _pairs(tokens, bounds, _place(shared.value, tokens) >= 0)
         return send_counts(keys(), bits)
 
-    pair, n = at_least(total_counts(texts.mapInArrow(pairs, COUNTS)), least)
-    pair = pair >> np.uint64(22)
-    filter_ = LogFrequencyFilter(pair, n, least)
-    followed = np.bincount((pair >> np.uint64(21)).astype(np.int64) - 1, filter_.counts(pair), len(frequent))
-    return Model(frequent, counts, followed[:len(frequent)], filter_, tokens, distinct, bits), counted
+    def keep(table: pa.Table) -> pa.Table:
+        """A range's frequent pairs with their counts, and the filter of its other pairs."""
+        keys, n = summed(arrays(table, "keys", "<u8"), arrays(table, "counts", "<i8"))
+        often = n >= least
+        rest = LogFrequencyFilter.of(keys[~often], n[~often])
+        return pa.table({"range": table.column("range")[:1], "keys": pa.array([keys[often].tobytes()], pa.binary()),
+                         "counts": pa.array([n[often].tobytes()], pa.binary()), "bits": pa.array([rest.bits.tobytes()], pa.binary()),
+                         "steps": pa.array([np.array([rest.steps], "<i8").tobytes()], pa.binary())})
+
+    kept = checkpointed(texts.mapInArrow(pairs, COUNTS).groupBy("range").applyInArrow(keep, f"{COUNTS}, bits binary, steps binary"))
+    none = F.lit(None).cast("binary")
+    held = lambda df, slot, keys, values: df.select(F.lit(slot).alias("slot"), "range", none.alias("rows"), F.col(keys).alias("keys"),
+                                                    none.alias("words"), F.col(values).alias("counts"))
+    return (Model(frequent, counts, *at_least(kept, least), tokens, distinct, bits),
+            held(counted, _WORDS, "keys", "counts").unionByName(held(kept, _PAIRS, "bits", "steps")))
 
 
-def score(docs: DataFrame, model: Model, counted: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: Model, held: DataFrame) -> DataFrame:
     """Log10 probabilities of whole texts: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
-    Frequent words and pairs are scored where the text is read. Other words go
-    to the range that holds their exact counts, and per-text sums come back.
+    Frequent words and pairs are scored where the text is read. The others go
+    to the range that holds their counts, and per-text sums come back. Every
+    token is followed by one other, a text's end by its beginning, so the
+    counts that pairs are divided by are summed over the tokens themselves.
     Null texts count as empty and consist of their end alone. Every input row
     gives one row.
     """
@@ -154,18 +173,17 @@ def score(docs: DataFrame, model: Model, counted: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, slot, row = shared.value, TaskContext.get().partitionId(), 0
-        end = int(_place(m.words, np.array([_END]))[0])
-        log_counts = np.log10(m.counts + 1.0)
+        log_counts, log_followed = np.log10(m.counts + 1.0), np.log10(m.counts + PRIOR_TOKENS)
         for batch in batches:
             for first, last, data, offsets in steps(batch.column(1)):
                 tokens, bounds = _tokens(data, offsets)
                 at = _place(m.words, tokens)
-                before, pair = _pairs(at, bounds, end)
-                plain = np.where(at >= 0, log_counts[at] if len(log_counts) else 0.0, 0.0)
-                seen = np.zeros(len(tokens))
-                seen[pair > 0] = m.pairs.counts(pair[pair > 0])
-                mass = np.where(before >= 0, m.followed[before] if len(m.followed) else 0.0, 0.0)
-                gain = np.log10((seen / 10.0 ** (plain - floor) + PRIOR_TOKENS) / (mass + PRIOR_TOKENS))
+                pair = _pairs(tokens, bounds, at >= 0)
+                plain, gain = np.zeros(len(tokens)), np.zeros(len(tokens))
+                plain[at >= 0], gain[at >= 0] = log_counts[at[at >= 0]], -log_followed[at[at >= 0]]
+                likely = 10.0 ** (plain - floor)
+                seen = _place(m.pairs, pair)
+                gain[seen >= 0] += np.log10(m.pair_counts[seen[seen >= 0]] / likely[seen >= 0] + PRIOR_TOKENS)
                 text = np.repeat(np.arange(last - first), np.diff(bounds))
                 sums = lambda x: np.bincount(text, x, last - first)
                 own = np.stack([np.diff(bounds), sums(at >= 0), sums(plain), sums(gain)])
@@ -173,33 +191,44 @@ def score(docs: DataFrame, model: Model, counted: DataFrame) -> DataFrame:
                 rows = [{"slot": slot, "range": -1 - slot, "rows": np.arange(row, row + last - first, dtype="<i4").tobytes(),
                          "keys": np.array([(x is None, x or 0) for x in ids.to_pylist()], "<i8").tobytes(),
                          "counts": own.astype("<f8").tobytes()}]
-                rare = np.flatnonzero(at < 0)
-                order = rare[np.argsort(tokens[rare])]
-                rows += [{"slot": slot, "range": i, "rows": (text[order[s]] + row).astype("<i4").tobytes(),
-                          "keys": tokens[order[s]].tobytes(), "counts": None} for i, s in cut(tokens[order], bits)]
+                for rare in (True, False):
+                    asked = np.flatnonzero((seen < 0) & ((at < 0) == rare))
+                    order = asked[np.argsort(pair[asked])]
+                    rows += [{"slot": slot, "range": i, "rows": (text[order[s]] + row).astype("<i4").tobytes(),
+                              "keys": pair[order[s]].tobytes(), "words": tokens[order[s]].tobytes() if rare else None,
+                              "counts": None if rare else likely[order[s]].astype("<f4").tobytes()}
+                             for i, s in cut(pair[order], bits)]
                 row += last - first
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("slot", pa.int32()), ("range", pa.int32()), ("rows", pa.binary()), ("keys", pa.binary()),
-                        ("counts", pa.binary())])
+                        ("words", pa.binary()), ("counts", pa.binary())])
 
     def answer(table: pa.Table) -> pa.Table:
-        """Per slot, the sums over its rare words; what a slot sent about its own texts passes through."""
+        """Per slot, the sums over its rare words and pairs; what a slot sent about its own texts passes through."""
         if table.column("range")[0].as_py() < 0:
             return table
-        known = [r for r in table.to_pylist() if r["slot"] < 0]
-        keys = np.frombuffer(known[0]["keys"], "<u8") if known else np.zeros(0, np.uint64)
-        counts = np.frombuffer(known[0]["counts"], "<i8") if known else np.zeros(0, np.int64)
+        keys, counts, pairs = np.zeros(0, np.uint64), np.zeros(0, np.int64), LogFrequencyFilter(np.zeros(1, np.uint8), 0)
         asked: dict[int, list[dict]] = {}
         for r in table.to_pylist():
-            if r["slot"] >= 0:
+            if r["slot"] == _WORDS:
+                keys, counts = np.frombuffer(r["keys"], "<u8"), np.frombuffer(r["counts"], "<i8")
+            elif r["slot"] == _PAIRS:
+                pairs = LogFrequencyFilter(np.frombuffer(r["keys"], np.uint8), int(np.frombuffer(r["counts"], "<i8")[0]))
+            else:
                 asked.setdefault(r["slot"], []).append(r)
+        joined = lambda sent, column, kind: np.frombuffer(b"".join(r[column] for r in sent), kind)
         out = []
         for slot, sent in asked.items():
-            rows, back = np.unique(np.frombuffer(b"".join(r["rows"] for r in sent), "<i4"), return_inverse=True)
-            at = _place(keys, np.frombuffer(b"".join(r["keys"] for r in sent), "<u8"))
-            found = np.where(at >= 0, counts[at] if len(counts) else 0, 0)
-            sums = np.stack([np.bincount(back, found > 0, len(rows)), np.bincount(back, np.log10(found + 1.0), len(rows))])
+            sent.sort(key=lambda r: r["words"] is None)
+            at = _place(keys, joined([r for r in sent if r["words"] is not None], "words", "<u8"))
+            found = np.zeros(len(at))
+            found[at >= 0] = counts[at[at >= 0]]
+            likely = np.concatenate(((found + 1) / 10.0 ** floor, joined([r for r in sent if r["words"] is None], "counts", "<f4")))
+            gain = np.log10(pairs.counts(joined(sent, "keys", "<u8")) / likely + PRIOR_TOKENS)
+            gain[:len(at)] -= np.log10(found + PRIOR_TOKENS)
+            rows, back = np.unique(joined(sent, "rows", "<i4"), return_inverse=True)
+            sums = np.stack([np.bincount(back[:len(x)], x, len(rows)) for x in (found > 0, np.log10(found + 1), gain)])
             out.append({"slot": slot, "range": 0, "rows": rows.tobytes(), "keys": None, "counts": sums.astype("<f8").tobytes()})
         return pa.Table.from_pylist(out, schema=schema)
 
@@ -210,9 +239,10 @@ def score(docs: DataFrame, model: Model, counted: DataFrame) -> DataFrame:
         tokens, known, plain, gain = np.concatenate([np.frombuffer(r["counts"], "<f8").reshape(4, -1) for r in own], axis=1)
         for r in parts:
             if r["keys"] is None:
-                rows, sums = np.frombuffer(r["rows"], "<i4"), np.frombuffer(r["counts"], "<f8").reshape(2, -1)
+                rows, sums = np.frombuffer(r["rows"], "<i4"), np.frombuffer(r["counts"], "<f8").reshape(3, -1)
                 known[rows] += sums[0]
                 plain[rows] += sums[1]
+                gain[rows] += sums[2]
         base = plain - tokens * floor
         return pa.table({"doc_id": pa.array(ids[:, 1], mask=ids[:, 0] > 0), "n_tokens": tokens.astype(np.int64),
                          "n_known": known.astype(np.int64), "train_tokens": np.full(len(ids), model_tokens),
@@ -220,7 +250,6 @@ def score(docs: DataFrame, model: Model, counted: DataFrame) -> DataFrame:
 
     model_tokens = model.tokens
     asked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, _ROWS)
-    held = counted.select(F.lit(-1).alias("slot"), "range", F.lit(None).cast("binary").alias("rows"), "keys", "counts")
     answers = asked.unionByName(held).groupBy("range").applyInArrow(answer, _ROWS)
     return answers.groupBy("slot").applyInArrow(
         gather, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
