@@ -5,7 +5,7 @@ the alphabet of its encoding: chi-squared uniformity of its symbols, the number
 of runs above and below the alphabet's middle, and the correlation of
 neighbours. A find must pass all three, and its uniformity must also be
 surprising for ordinary text of the same length; false finds are kept under a
-fixed share by the Benjamini-Hochberg rule over all strings of the corpus.
+fixed share by the Benjamini-Hochberg rule over all tested strings of the corpus.
 Short strings carry little evidence and so need a more even spread.
 """
 
@@ -124,17 +124,23 @@ def spans(text: Column) -> Column:
     return F.concat(*parts, _located(text, CANDIDATE, 0, 20, len(PATTERNS), randomness_evidence))
 
 
+def tested_strings(text: Column) -> Column:
+    """How many strings of a text the randomness battery looks at, whether they pass or fail."""
+    strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    return F.when(text.rlike(CANDIDATE), F.size(F.filter(strings, lambda s: ~s.rlike(_ONE_CLASS)))).otherwise(0)
+
+
 def evidence_needed(found: DataFrame, false_share: float = 0.01) -> float:
     """The evidence at which at most `false_share` of the random-looking finds are chance (Benjamini-Hochberg).
 
-    `found` has a column `spans`. The finds are counted in 300 steps of
-    evidence, each find tested once; what is read back is one number.
+    `found` has the columns `spans` and `tested`, the number of strings tested.
+    The finds are counted in 300 steps of evidence; what is read back is one number.
     """
     step = F.least(F.floor(F.col("s.evidence") * 10), F.lit(300))
     bins = (found.select(F.explode("spans").alias("s")).where(F.col("s.kind") == len(PATTERNS))
             .groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")))
-    counted = bins.agg(F.sort_array(F.collect_list(F.struct("step", "n")), asc=False).alias("bins"),
-                       F.sum("n").alias("all"))
+    counted = bins.agg(F.sort_array(F.collect_list(F.struct("step", "n")), asc=False).alias("bins")).crossJoin(
+        found.agg(F.sum("tested").alias("all")))
     above = lambda b: F.aggregate(F.filter("bins", lambda o: o["step"] >= b["step"]), F.lit(0).cast("bigint"),
                                   lambda total, o: total + o["n"])
     passing = F.filter("bins", lambda b: F.pow(F.lit(10.0), -b["step"] / 10) <= false_share * above(b) / F.col("all"))
@@ -158,7 +164,8 @@ def scan(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     A span is kind:start:end in code points with exclusive end. Rows without
     secrets, null texts included, have zero counts and an empty list.
     """
-    found = docs.select("doc_id", spans(F.col("text")).alias("spans")).checkpoint(eager=True)
+    found = docs.select("doc_id", spans(F.col("text")).alias("spans"),
+                        tested_strings(F.col("text")).alias("tested")).checkpoint(eager=True)
     kept = found.withColumn("spans", _accepted(F.col("spans"), evidence_needed(found, false_share)))
     of_kind = lambda k: F.filter("spans", lambda s: s["kind"] == k)
     counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
@@ -168,7 +175,8 @@ def scan(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
 
 def mask(docs: DataFrame, false_share: float = 0.01, replacement: str = "[secret]") -> DataFrame:
     """`docs` with every secret in `text` replaced and `n_chars` counted anew; other columns and rows stay."""
-    needed = evidence_needed(docs.select(spans(F.col("text")).alias("spans")), false_share)
+    needed = evidence_needed(docs.select(spans(F.col("text")).alias("spans"), tested_strings(F.col("text")).alias("tested")),
+                             false_share)
     text = F.col("text")
 
     def masked(found: Column) -> Column:

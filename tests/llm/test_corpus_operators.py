@@ -130,6 +130,17 @@ def test_random_keys_of_every_alphabet_look_random(spark):
     assert all(r.share >= 0.95 for r in shares.collect())
 
 
+def test_false_finds_are_limited_over_all_tested_strings(spark):
+    session.checkpoint_root(spark)
+    rng = random.Random(5)
+    key = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    keys = [(i, key(32 if i < 20 else 128)) for i in range(25)]  # made-up keys
+    names = [(100 + i, " ".join(["Name" + "e" * 20 + "1"] * 50)) for i in range(100)]
+    n_random = lambda rows: sum(r.n_random for r in secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    # Among 5,025 strings, 32 characters are too few to tell a key from chance.
+    assert n_random(keys) >= 15 and n_random(keys + names) == 5
+
+
 def test_benchmark_passages_are_found_with_edits(spark, docs):
     rng = random.Random(8)
     item = " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(20))
