@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargaze.llm import (byte_bpe, decontamination, language_model, quality_rules, repeated_text, secret_scan,
-                          simhash, token_files, toxicity)
+                          simhash, source_divergence, token_files, toxicity, url_filter, vector_codes)
+from stargaze.llm.url_filter import Rule
 from stargaze.session import checkpoint_root, new_work_dir
 
 
@@ -80,3 +81,28 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document repeats passages of earlier ones, and what is left without them?"""
     stripped = repeated_text.remove_repeated(_table(spark, tables, "documents"))
     return stripped.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def source_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How do the sources of each language differ from one another, and by which words?"""
+    return source_divergence.audit(_table(spark, tables, "documents"))
+
+
+def vector_code_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Short codes for all embeddings, with the error that they cost each vector and each label."""
+    codes, books = vector_codes.encode(_table(spark, tables, "embeddings"), keep=["label"])
+    return vector_codes.with_total_error(codes, "label").select(
+        "vec_id", F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+#: Which addresses are known to be wanted or not; the longest rule that fits counts.
+URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+             Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages may be used, by their addresses alone?"""
+    pages = _table(spark, tables, "pages")
+    texts = pages.select(F.regexp_replace("html", r"<[^>]*>", " ").alias("text"))
+    return url_filter.judge(pages, URL_RULES, texts)
