@@ -13,6 +13,11 @@ how often they occur, and only words that both have are looked at one by one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,23 +25,24 @@ from stargaze.llm.lineage import checkpointed
 from stargaze.llm.term_counts import count_terms
 from stargaze.operators.latest import top_k_per_group
 
-_BILLION = 1_000_000_000
 _GROUP = ["lang", "source"]
 _COLUMNS = ["lang", "source", "part", "item", "value", "rank"]
 
-
-def _whole(number: Column | int) -> Column:
-    return (F.lit(number) if isinstance(number, int) else number).cast("decimal(20,0)")
-
-
-def _divided(dividend: Column, divisor: Column) -> Column:
-    """The quotient without its remainder; null where the divisor is 0."""
-    return F.call_function("div", dividend, F.nullif(divisor, F.lit(0).cast("decimal(20,0)")))
+#: Pairs of sources that one vectorised step compares.
+STEP_PAIRS = 1 << 20
 
 
 def _share(count: Column | int, total: Column, terms: Column) -> Column:
-    """1 + the smoothed share of a term in billionths, rounded down."""
-    return 1 + _divided(_whole(_BILLION) * (_whole(count) + 1), _whole(total + terms))
+    """1 + the smoothed share of a term in billionths, rounded down; null without terms.
+
+    Worked out like a long division, three digits at a time, so that 64 bits
+    hold every step up to 9 * 10**15 words.
+    """
+    whole = F.nullif(total + terms, F.lit(0).cast("long"))
+    share, rest = F.lit(0).cast("long"), (F.lit(count) if isinstance(count, int) else count).cast("long") + 1
+    for _ in range(3):
+        share, rest = share * 1000 + F.call_function("div", rest * 1000, whole), rest * 1000 % whole
+    return share + 1
 
 
 def _difference(p: Column, q: Column) -> Column:
@@ -62,6 +68,40 @@ def _sources(kept: DataFrame) -> DataFrame:
             .withColumn("absent", _share(0, F.col("total"), F.col("terms"))))
 
 
+def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What terms that two sources have in common add to their difference, beyond what each adds alone."""
+    for batch in batches:
+        users = batch.column(1)
+        sizes = pc.list_value_length(users).to_numpy()
+        rows = users.flatten()
+        names, langs = rows.field("source").dictionary_encode(), batch.column(0).dictionary_encode()
+        source, lang = names.indices.to_numpy().astype(np.int64), np.repeat(langs.indices.to_numpy().astype(np.int64), sizes)
+        share, absent = rows.field("share").to_numpy(), rows.field("absent").to_numpy()
+        first = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        partners = np.repeat(sizes, sizes)
+        ends = np.cumsum(partners)
+        at = 0
+        while at < len(rows):
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + STEP_PAIRS, "right")))
+            count = partners[at:end]
+            one = np.repeat(np.arange(at, end), count)
+            other = np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count) + first[one]
+            apart = source[one] != source[other]
+            one, other = one[apart], other[apart]
+            p, q, p0, q0 = share[one], share[other], absent[one], absent[other]
+            value = (p - q) ** 2 // q - (p - q0) ** 2 // q0 - (p0 - q) ** 2 // q + (p0 - q0) ** 2 // q0
+            pairs, place = np.unique((lang[one] * len(names.dictionary) + source[one]) * len(names.dictionary) + source[other],
+                                     return_inverse=True)
+            total = np.zeros(len(pairs), np.int64)
+            np.add.at(total, place, value)
+            pairs, item = np.divmod(pairs, len(names.dictionary))
+            of_lang, own = np.divmod(pairs, len(names.dictionary))
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(of_lang)), names.dictionary.take(pa.array(own)),
+                                              names.dictionary.take(pa.array(item)), pa.array(total)],
+                                             names=["lang", "source", "item", "value"])
+            at = end
+
+
 def _pair_values(present: DataFrame, sources: DataFrame) -> DataFrame:
     """The summed difference of each source from each other source of its language."""
     one = sources.select("lang", "source", "terms", F.col("absent").alias("p0"))
@@ -80,13 +120,8 @@ def _pair_values(present: DataFrame, sources: DataFrame) -> DataFrame:
     only_theirs = theirs.select(*_GROUP, "item", (F.col("times") * (_difference(p0, q) - apart)).alias("value"))
 
     users = present.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "share", "absent")).alias("users"))
-    both = (users.where(F.size("users") > 1).select("lang", "users", F.explode("users").alias("a"))
-            .select("lang", "a", F.explode("users").alias("b"))
-            .select("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"),
-                    F.col("a.share").alias("p"), F.col("b.share").alias("q"),
-                    F.col("a.absent").alias("p0"), F.col("b.absent").alias("q0"))
-            .where(F.col("source") != F.col("item"))
-            .select(*_GROUP, "item", (_difference(p, q) - _difference(p, q0) - _difference(p0, q) + apart).alias("value")))
+    both = users.where(F.size("users") > 1).select("lang", "users").mapInArrow(
+        _shared_terms, "lang string, source string, item string, value bigint")
     return (neither.unionByName(only_own).unionByName(only_theirs).unionByName(both)
             .groupBy(*_GROUP, "item").agg(F.sum("value").alias("value")))
 

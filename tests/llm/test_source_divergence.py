@@ -58,10 +58,10 @@ def _rows():
 def test_audit_matches_exact_arithmetic(spark, monkeypatch):
     rows = _rows()
     docs = spark.createDataFrame([(i, *row, "clash", 1) for i, row in enumerate(rows)], SCHEMA).repartition(3)
-    for limits in ({}, {"HELD_COUNTS": 5, "STEP_BYTES": 7}):
-        for name, value in limits.items():
-            monkeypatch.setattr(term_counts, name, value)
-        assert sorted(map(tuple, source_divergence.audit(docs).collect())) == _expected(rows)
+    assert sorted(map(tuple, source_divergence.audit(docs).collect())) == _expected(rows)
+    monkeypatch.setattr(term_counts, "HELD_COUNTS", 5)
+    monkeypatch.setattr(term_counts, "STEP_BYTES", 7)
+    monkeypatch.setattr(source_divergence, "STEP_PAIRS", 3)
     assert sorted(map(tuple, source_divergence.audit(docs, 2, 3).collect())) == _expected(rows, 2, 3)
 
 
