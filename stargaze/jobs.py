@@ -4,21 +4,23 @@ Every function here reads the stored and landed tables from `tables_dir`
 (Parquet files named after the tables), runs one job and returns its result
 as a DataFrame. Jobs that write (loads, marts, exports, streams) write under
 a fresh folder inside the session's shared checkpoint folder and return what
-they read back. Loads take a `warehouse` folder instead, to go on with the
-histories (and the stream position) that earlier calls left there.
+they read back. Loads and streams take a `warehouse` folder instead, to go on
+with the histories (and the stream position) that earlier calls left there.
+Reports are answered from stored marts, which are rebuilt when the histories change.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import (approx, catalog, extraction, history, marts, models, quality, refresh,
-                            reports, staging, topics)
+from stargaze.plans import (approx, catalog, catch_up, dashboard, extraction, growth, history, marts, models, quality,
+                            refresh, reports, staging, topics)
 from stargaze.sources.current_state import CurrentStateTable
 from stargaze.sources.history_store import SnapshotStore
+from stargaze.sources.stored_tables import StoredTables
 from stargaze.sources import tables
 
 AS_OF = staging.DEFAULT_AS_OF
@@ -90,54 +92,92 @@ def language_trends_mart_view(spark: SparkSession, tables_dir: str, as_of=AS_OF)
     return _language_mart(spark, tables_dir, as_of)
 
 
+# Stored marts --------------------------------------------------------------------
+
+TRENDING, LANGUAGES = refresh.MART_NAMES
+
+
+def _marts_root(spark, tables_dir, warehouse=None):
+    """The lasting place of the marts: in the warehouse, or one for each tables folder beside the checkpoints."""
+    if warehouse:
+        return f"{warehouse.rstrip('/')}/marts"
+    place = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{session.checkpoint_root(spark)}/stargaze/marts/{place}"
+
+
+def _histories(spark, tables_dir, warehouse=None):
+    if warehouse:
+        store = _seeded_store(spark, tables_dir, "", warehouse=warehouse)
+        return store.repo_history(), store.language_history()
+    return tables.repo_history(spark, tables_dir), tables.language_history(spark, tables_dir)
+
+
+def _state(spark, tables_dir, as_of):
+    return f"{tables.state_of(spark, tables_dir, ['repo_snapshots', 'language_snapshots'])} {as_of}"
+
+
+def _stored_mart(spark, tables_dir, name, warehouse=None):
+    """A stored mart; both are built first where there is none, or where it is older than the histories.
+
+    In a warehouse, the jobs that load histories also rebuild the marts, so what
+    is stored there is taken as it is.
+    """
+    stored = StoredTables(spark, _marts_root(spark, tables_dir, warehouse))
+    state = None if warehouse else _state(spark, tables_dir, AS_OF)
+    if name not in stored.folders() or stored.made_from(name) != state and not warehouse:
+        return refresh.build_marts(*_histories(spark, tables_dir, warehouse), stored.root, AS_OF, made_from=state)[name]
+    return stored.read(name)
+
+
 # Reports -----------------------------------------------------------------------
 
-def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def summary_stats(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Headline numbers of the trending mart."""
     _ready(spark)
-    return reports.summary_stats(_trending(spark, tables_dir))
+    return reports.summary_stats(_stored_mart(spark, tables_dir, TRENDING, warehouse))
 
 
-def top_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_repos(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ten most-starred current repos."""
     _ready(spark)
-    return reports.top_repos(_trending(spark, tables_dir))
+    return reports.top_repos(_stored_mart(spark, tables_dir, TRENDING, warehouse))
 
 
-def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tier_distribution(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Repos and stars per popularity tier."""
     _ready(spark)
-    return reports.tier_distribution(_trending(spark, tables_dir))
+    return reports.tier_distribution(_stored_mart(spark, tables_dir, TRENDING, warehouse))
 
 
-def all_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def all_repos(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every current repo, most-starred first."""
     _ready(spark)
-    return reports.all_repos(_trending(spark, tables_dir))
+    return reports.all_repos(_stored_mart(spark, tables_dir, TRENDING, warehouse))
 
 
-def topic_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_options(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct finding topics of current repos."""
     _ready(spark)
-    return reports.topic_options(_trending(spark, tables_dir))
+    return reports.topic_options(_stored_mart(spark, tables_dir, TRENDING, warehouse))
 
 
-def repos_for_topic(spark: SparkSession, tables_dir: str, topic: str = "data-engineering") -> DataFrame:
+def repos_for_topic(spark: SparkSession, tables_dir: str, topic: str = "data-engineering",
+                    warehouse: str | None = None) -> DataFrame:
     """Fifty most-starred current repos found by one topic."""
     _ready(spark)
-    return reports.repos_for_topic(_trending(spark, tables_dir), topic)
+    return reports.repos_for_topic(_stored_mart(spark, tables_dir, TRENDING, warehouse), topic)
 
 
-def engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stars against forks for repos above 500 stars."""
     _ready(spark)
-    return reports.engagement(_trending(spark, tables_dir))
+    return reports.engagement(_stored_mart(spark, tables_dir, TRENDING, warehouse))
 
 
-def language_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def language_overview(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Twenty languages used by most current repos."""
     _ready(spark)
-    return reports.language_overview(_language_mart(spark, tables_dir))
+    return reports.language_overview(_stored_mart(spark, tables_dir, LANGUAGES, warehouse))
 
 
 def owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,36 +313,49 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse:
     store = _seeded_store(spark, tables_dir, "daily_refresh", warehouse=warehouse)
     trending, _ = refresh.daily_refresh(store, tables.search_results(spark, tables_dir),
                                          tables.language_results(spark, tables_dir),
-                                         f"{store.root}/marts/{uuid.uuid4().hex}", as_of)
+                                         f"{store.root}/marts", as_of)
     return trending
 
 
-def _built_marts(spark, tables_dir, name, as_of=AS_OF, names=refresh.MART_NAMES):
-    root = session.new_work_dir(spark, name)
-    return refresh.build_marts(tables.repo_history(spark, tables_dir),
-                                tables.language_history(spark, tables_dir), f"{root}/marts", as_of,
-                                names), root
+def _rebuilt_mart(spark, tables_dir, name, as_of, warehouse):
+    state = None if warehouse else _state(spark, tables_dir, as_of)
+    return refresh.build_marts(*_histories(spark, tables_dir, warehouse), _marts_root(spark, tables_dir, warehouse),
+                               as_of, (name,), state)[name]
 
 
-def trending_repos_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rebuild the trending mart table in full; return it read back."""
+def trending_repos_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Replace the stored trending mart by a full rebuild; return it read back."""
     _ready(spark)
-    built, _ = _built_marts(spark, tables_dir, "trending_repos_mart", as_of, ("mart_trending_repos",))
-    return built["mart_trending_repos"]
+    return _rebuilt_mart(spark, tables_dir, TRENDING, as_of, warehouse)
 
 
-def language_trends_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rebuild the language mart table in full; return it read back."""
+def language_trends_mart(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Replace the stored language mart by a full rebuild; return it read back."""
     _ready(spark)
-    built, _ = _built_marts(spark, tables_dir, "language_trends_mart", as_of, ("mart_language_trends",))
-    return built["mart_language_trends"]
+    return _rebuilt_mart(spark, tables_dir, LANGUAGES, as_of, warehouse)
+
+
+def publish_dashboard(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Store both marts and every dashboard report, all replaced at once; return the rows per report."""
+    _ready(spark)
+    stored = StoredTables(spark, _marts_root(spark, tables_dir, warehouse))
+    state = None if warehouse else _state(spark, tables_dir, as_of)
+    return dashboard.publish(*_histories(spark, tables_dir, warehouse), stored, as_of, state)
+
+
+def catch_up_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Load every landing day not loaded yet, in order, then rebuild both marts; return the log of the loads."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "catch_up_refresh", warehouse=warehouse)
+    return catch_up.catch_up_refresh(store, tables.search_results(spark, tables_dir),
+                                     tables.language_results(spark, tables_dir), f"{store.root}/marts", as_of)
 
 
 def export_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both marts as extract files; return the rows written per mart."""
     _ready(spark)
-    built, root = _built_marts(spark, tables_dir, "export_marts")
-    return refresh.export_marts(built, f"{root}/exports")
+    stored = {name: _stored_mart(spark, tables_dir, name) for name in refresh.MART_NAMES}
+    return refresh.export_marts(stored, session.new_work_dir(spark, "export_marts"))
 
 
 def raw_not_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,6 +506,12 @@ def daily_language_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           tables.language_history(spark, tables_dir))
 
 
+def peak_growth_week(spark: SparkSession, tables_dir: str, window_days: int = 7) -> DataFrame:
+    """Each repo's largest rise in stars within a week, and when it came."""
+    _ready(spark)
+    return growth.peak_growth_week(tables.repo_history(spark, tables_dir), window_days)
+
+
 # Topics, catalog and sketches ------------------------------------------------------
 
 def topic_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,6 +596,11 @@ def merge_current_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams ---------------------------------------------------------------------------
 
+def _stream_root(spark, name, warehouse):
+    """Where a stream keeps its result and its position: for good in a warehouse, else in a new folder."""
+    return f"{warehouse.rstrip('/')}/{name}" if warehouse else session.new_work_dir(spark, name)
+
+
 def incremental_snapshot_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream the landed payload files into both histories; return the repo history."""
     _ready(spark)
@@ -547,46 +611,56 @@ def incremental_snapshot_ingest(spark: SparkSession, tables_dir: str, warehouse:
         tables.table_glob(tables_dir, "language_results"), f"{store.root}/_stream_checkpoint")
 
 
-def stream_language_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_language_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream landed payloads into language rows of accepted runs; return the rows written."""
     _ready(spark)
     from stargaze.streaming import ingest
-    landing = SnapshotStore(spark, session.new_work_dir(spark, "stream_language_ingest"))
+    landing = SnapshotStore(spark, _stream_root(spark, "stream_language_ingest", warehouse))
     return ingest.stream_language_ingest(
         landing, tables.table_glob(tables_dir, "search_results"),
         tables.table_glob(tables_dir, "language_results"), f"{landing.root}/language_rows",
         f"{landing.root}/_stream_checkpoint")
 
 
-def stream_latest_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_repos(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream the repo history into a current-state table; return the final state."""
     _ready(spark)
     from stargaze.streaming import state as state_stream
-    root = session.new_work_dir(spark, "stream_latest_repos")
+    root = _stream_root(spark, "stream_latest_repos", warehouse)
     table = CurrentStateTable(spark, f"{root}/current_repos")
     return state_stream.stream_latest_repos(spark, tables.table_glob(tables_dir, "repo_snapshots"),
                                             table, f"{root}/_stream_checkpoint")
 
 
-def hourly_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_landing_counts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream landed files into per-hour arrival counts; return the counts."""
     _ready(spark)
     from stargaze.streaming import monitor
-    root = session.new_work_dir(spark, "hourly_landing_counts")
+    root = _stream_root(spark, "hourly_landing_counts", warehouse)
     return monitor.hourly_landing_counts(spark, tables.table_glob(tables_dir, "search_results"),
                                          tables.table_glob(tables_dir, "language_results"),
                                          f"{root}/counts", f"{root}/_stream_checkpoint")
 
 
-def stream_rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rejected_payloads(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream bad search payloads into a quarantine table; return its rows."""
     _ready(spark)
     from stargaze.streaming import monitor
-    root = session.new_work_dir(spark, "stream_rejected_payloads")
+    root = _stream_root(spark, "stream_rejected_payloads", warehouse)
     return monitor.stream_rejected_payloads(spark, tables.table_glob(tables_dir, "search_results"),
                                             f"{root}/quarantine", f"{root}/_stream_checkpoint")
 
 
+def stream_complete_runs(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stream landed search responses; return the runs whose every configured topic has landed."""
+    _ready(spark)
+    from stargaze.streaming import completeness
+    root = _stream_root(spark, "stream_complete_runs", warehouse)
+    return completeness.stream_complete_runs(spark, tables.table_glob(tables_dir, "search_results"),
+                                             _topic_list(spark, tables_dir), f"{root}/landed_topics",
+                                             f"{root}/_stream_checkpoint")
+
+
 # Learned views -----------------------------------------------------------------------
 
 def star_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

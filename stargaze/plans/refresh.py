@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from stargaze.plans import extraction, marts, quality, staging
 from stargaze.sources.history_store import LoadCounts, SnapshotStore
+from stargaze.sources.stored_tables import StoredTables
 
 LOAD_COUNT_SCHEMA = T.StructType([
     T.StructField("repos_loaded", T.LongType(), False),
@@ -45,15 +46,9 @@ def load_counts_frame(spark: SparkSession, counts: LoadCounts) -> DataFrame:
     return spark.createDataFrame([(counts.repos_loaded, counts.languages_loaded)], LOAD_COUNT_SCHEMA)
 
 
-def write_mart(df: DataFrame, path: str) -> DataFrame:
-    """Write a whole mart to a new folder and return it read back."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def build_marts(repo_history: DataFrame, language_history: DataFrame, marts_root: str,
+def stage_marts(repo_history: DataFrame, language_history: DataFrame, tables: StoredTables,
                 as_of=staging.DEFAULT_AS_OF, names=MART_NAMES) -> dict[str, DataFrame]:
-    """Build the named marts in full under `marts_root`, a new folder, and return them read back.
+    """Build the named marts in full beside the current ones and return them read back.
 
     When both marts are built, the two staging models (one row per repo, and
     per repo and language) are persisted for the two writes and released
@@ -67,13 +62,22 @@ def build_marts(repo_history: DataFrame, language_history: DataFrame, marts_root
     builders = {"mart_trending_repos": marts.trending_repos_mart,
                 "mart_language_trends": marts.language_trends_mart}
     try:
-        return {name: write_mart(builders[name](current, langs), f"{marts_root}/{name}") for name in names}
+        return {name: tables.stage(name, builders[name](current, langs)) for name in names}
     finally:
         if shared:
             current.unpersist()
             langs.unpersist()
 
 
+def build_marts(repo_history: DataFrame, language_history: DataFrame, marts_root: str,
+                as_of=staging.DEFAULT_AS_OF, names=MART_NAMES, made_from: str | None = None) -> dict[str, DataFrame]:
+    """Replace the named marts stored under `marts_root`, all at once, and return them."""
+    tables = StoredTables(repo_history.sparkSession, marts_root)
+    built = stage_marts(repo_history, language_history, tables, as_of, names)
+    tables.publish(made_from)
+    return built
+
+
 def daily_refresh(store: SnapshotStore, search: DataFrame, lookups: DataFrame, marts_root: str,
                   as_of=staging.DEFAULT_AS_OF) -> tuple[DataFrame, LoadCounts]:
     """Load, check, rebuild the marts; return the trending mart and the load counts.

@@ -14,17 +14,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stargaze import schemas
 from stargaze.operators.latest import first_per_key
+from stargaze.sources.versions import Versions
 
 BUCKET = "key_bucket"
-VERSIONS = T.StructType([T.StructField(BUCKET, T.IntegerType()), T.StructField("generation", T.StringType()),
-                         T.StructField("version", T.LongType())])
+BUCKETS = [T.StructField(BUCKET, T.IntegerType()), T.StructField("generation", T.StringType())]
 
 
 class CurrentStateTable:
@@ -37,17 +36,14 @@ class CurrentStateTable:
         self.schema = schema
         self.columns = schema.fieldNames()
         self.buckets = buckets
+        self.versions = Versions(spark, f"{path}/versions", BUCKETS)
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _generations(self) -> dict[int, str]:
         """The generation folder that holds each bucket now (at most `buckets` entries)."""
-        try:
-            versions = self.spark.read.schema(VERSIONS).parquet(f"{self.path}/versions")
-        except AnalysisException:
-            return {}
-        newest = versions.groupBy(BUCKET).agg(F.max_by("generation", "version").alias("generation"))
+        newest = self.versions.entries().groupBy(BUCKET).agg(F.max_by("generation", "version").alias("generation"))
         return {r[BUCKET]: r.generation for r in newest.collect()}
 
     def _rows(self, generations: dict[int, str]) -> DataFrame:
@@ -62,14 +58,11 @@ class CurrentStateTable:
         folder = f"{self.path}/rows/{generation}"
         (rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
          .write.partitionBy(BUCKET).parquet(folder))
-        written = self.spark.read.schema(T.StructType([VERSIONS[BUCKET]])).parquet(folder).select(BUCKET).distinct()
-        version = self.spark.read.schema(VERSIONS).parquet(f"{self.path}/versions").agg(
-            F.coalesce(F.max("version"), F.lit(0)) + 1).first()[0]
-        self._switch(written.select(BUCKET, F.lit(generation).alias("generation"),
-                                    F.lit(version).cast("long").alias("version")))
+        written = self.spark.read.schema(T.StructType([BUCKETS[0]])).parquet(folder).select(BUCKET).distinct().collect()
+        self._switch([(row[BUCKET], generation) for row in written])
 
-    def _switch(self, versions: DataFrame) -> None:
-        versions.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+    def _switch(self, entries: list[tuple]) -> None:
+        self.versions.add(entries)
 
     def read(self) -> DataFrame:
         return self._rows(self._generations())
@@ -81,7 +74,6 @@ class CurrentStateTable:
         """Create the table if absent, from the newest row per key of `seed`."""
         if self.exists():
             return self
-        self._switch(self.spark.createDataFrame([], VERSIONS))
         if seed is not None:
             self._write(first_per_key(seed.select(*self.columns), [self.key], [F.col(self.ts).desc()]))
         return self

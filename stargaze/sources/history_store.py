@@ -26,6 +26,8 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,7 @@ from pyspark.sql import types as T
 
 from stargaze import schemas
 from stargaze.plans import extraction
+from stargaze.sources.versions import Versions
 
 DAY = "snapshot_date"
 LOAD = "load_id"
@@ -48,8 +51,8 @@ def _with_day_and_load(schema: T.StructType) -> T.StructType:
                                                T.StructField(LOAD, T.StringType(), True)])
 
 
-DAYS = T.StructType([T.StructField(DAY, T.DateType()), T.StructField("generation", T.StringType()),
-                     T.StructField("loaded", T.BooleanType()), T.StructField("version", T.LongType())])
+DAYS = [T.StructField(DAY, T.DateType()), T.StructField("generation", T.StringType()),
+        T.StructField("loaded", T.BooleanType())]
 
 
 @dataclass
@@ -82,15 +85,11 @@ class _History:
         self.schema = schema
         self.columns = schema.fieldNames()
         self.rows_path = f"{root}/{name}/rows"
-        self.days_path = f"{root}/{name}/days"
+        self.versions = Versions(spark, f"{root}/{name}/days", DAYS)
 
     def days(self) -> dict:
         """Per day: its current generation (None: no rows), if a load wrote it, and the newest one no load wrote."""
-        try:
-            entries = self.spark.read.schema(DAYS).parquet(self.days_path)
-        except AnalysisException:
-            return {}
-        newest = entries.groupBy(DAY).agg(
+        newest = self.versions.entries().groupBy(DAY).agg(
             F.max_by("generation", "version").alias("generation"), F.max_by("loaded", "version").alias("loaded"),
             F.max_by("generation", F.when(~F.col("loaded"), F.col("version"))).alias("original"),
             F.max("version").alias("version"))
@@ -98,14 +97,16 @@ class _History:
 
     def folders(self) -> dict:
         """The folder that holds each day's rows now."""
-        return {day: f"{self.rows_path}/generation={r.generation}/{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
-                for day, r in self.days().items() if r.generation}
+        return {day: self._folder(r.generation, day) for day, r in self.days().items() if r.generation}
+
+    def _folder(self, generation: str, day) -> str:
+        return f"{self.rows_path}/generation={generation}/{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
     def ensure(self, seed: DataFrame | None = None) -> None:
         """Fill the table from `seed` unless it has days already."""
         if seed is not None and not self.days():
             generation, written, _ = self._write(seed)
-            self._switch([(day, generation, False) for day in written])
+            self._switch([(day, generation, False) for day in written], {})
 
     def read(self, with_day: bool = False) -> DataFrame:
         """The history; `with_day` keeps the snapshot_date partition column for pruning."""
@@ -121,7 +122,7 @@ class _History:
         days = self.days()
         generation, written, _ = self._write(transform(self.read()))
         self._switch([(day, generation if day in written else None, day in days and days[day].loaded)
-                      for day in written | set(days)])
+                      for day in written | set(days)], days)
 
     def _write(self, rows: DataFrame) -> tuple[str, set, int]:
         """Write rows to a new generation; return its name, its days and its number of rows."""
@@ -129,14 +130,50 @@ class _History:
         folder = f"{self.rows_path}/generation={generation}"
         staged = rows.select(*self.columns).withColumn(DAY, F.to_date("snapshot_at"))
         _balanced(staged, DAY).write.partitionBy(DAY).parquet(folder)
-        stored = self.spark.read.schema(T.StructType([DAYS[DAY]])).parquet(folder).groupBy(DAY).count().collect()
+        stored = self.spark.read.schema(T.StructType([DAYS[0]])).parquet(folder).groupBy(DAY).count().collect()
         return generation, {r[DAY] for r in stored}, sum(r["count"] for r in stored)
 
-    def _switch(self, entries: list[tuple]) -> None:
-        """Make (day, generation, loaded) entries the current ones, by adding one small file."""
-        version = 1 + max((r.version for r in self.days().values()), default=0)
-        (self.spark.createDataFrame([(*entry, version) for entry in entries], DAYS)
-         .coalesce(1).write.mode("append").parquet(self.days_path))
+    def _switch(self, entries: list[tuple], days: dict) -> None:
+        """Make (day, generation, loaded) entries the current ones; `days` are those from before."""
+        self.versions.add(entries, after=max((r.version for r in days.values()), default=0))
+
+    def sizes(self, versions: list[int], distinct: str) -> DataFrame:
+        """Rows and distinct values of a column that the history held at each of some ascending versions.
+
+        Days keep their folders until they are replaced, so every folder is
+        read once, however many versions it belongs to. Columns: at (the
+        place in `versions`), rows, distinct_values.
+        """
+        spans = self._spans(versions)
+        read = T.StructType([self.schema[distinct], DAYS[1], DAYS[0]])
+        folders = {self._folder(generation, day) for day, generation, _, _ in spans}
+        if not folders:
+            return self.spark.createDataFrame([], "at int, rows bigint, distinct_values bigint")
+        current = self.spark.createDataFrame(spans, T.StructType([DAYS[0], DAYS[1], T.StructField("first", T.IntegerType()),
+                                                                  T.StructField("last", T.IntegerType())]))
+        values = (self.spark.read.schema(read).option("basePath", self.rows_path).parquet(*folders)
+                  .join(current, [DAY, "generation"])
+                  .groupBy(distinct, "first", "last").agg(F.count(F.lit(1)).alias("rows")))
+        at = F.sequence("first", "last")
+        rows = (values.groupBy("first", "last").agg(F.sum("rows").alias("rows"))
+                .select(F.explode(at).alias("at"), "rows").groupBy("at").agg(F.sum("rows").alias("rows")))
+        held = (values.where(F.col(distinct).isNotNull()).groupBy(distinct).agg(F.collect_set(at).alias("held"))
+                .select(F.explode(F.array_distinct(F.flatten("held"))).alias("at"))
+                .groupBy("at").agg(F.count(F.lit(1)).alias("distinct_values")))
+        return rows.join(held, "at", "left").na.fill(0, ["distinct_values"])
+
+    def _spans(self, versions: list[int]) -> list[tuple]:
+        """Each day's generations with the first and last of the given versions at which they were current."""
+        by_day, spans = {}, []
+        for entry in self.versions.entries().collect():
+            by_day.setdefault(entry[DAY], []).append((entry.version, entry.generation))
+        for day, entries in by_day.items():
+            current = [max((e for e in entries if e[0] <= version), default=(0, None))[1] for version in versions]
+            for generation, group in groupby(range(len(versions)), key=current.__getitem__):
+                places = list(group)
+                if generation:
+                    spans.append((day, generation, places[0], places[-1]))
+        return spans
 
     def replace_days(self, new_rows: DataFrame, touched_days: set, replaced_days: set | None = None) -> int:
         """Rebuild each touched day: `new_rows` where it has some, else the rows it held before any load.
@@ -151,7 +188,7 @@ class _History:
         days = self.days()
         restored = [day for day in touched_days - written - emptied if day in days and days[day].loaded]
         self._switch([(day, generation, True) for day in written] + [(day, None, True) for day in emptied]
-                     + [(day, days[day].original, False) for day in restored])
+                     + [(day, days[day].original, False) for day in restored], days)
         return count
 
 
@@ -269,17 +306,26 @@ class SnapshotStore:
         """Rebuild every day on which a changed run has lookups.
 
         Which lookup of a repo counts is decided over its whole run, whose
-        lookups may lie on several days.
+        lookups may lie on several days. One small query over run ids and days
+        finds the days to rebuild and those to read bodies of.
         """
-        days = _days(rows_of_runs(self.landed_lookups(), changed_runs), F.col(DAY))
-        if not days:
+        looked_up = self.landed_lookups().select("run_id", DAY)
+        touched = looked_up.join(changed_runs, "run_id", "left_semi").select(DAY).distinct()
+        runs = looked_up.join(touched, DAY, "left_semi").select("run_id").distinct()
+        kinds = {"rebuild": touched}
+        for kind, landed in (("lookups", looked_up), ("search", self.landed_search().select("run_id", DAY))):
+            kinds[kind] = landed.join(runs, "run_id", "left_semi").select(DAY)
+        found = reduce(DataFrame.unionByName, (days.withColumn("kind", F.lit(kind)) for kind, days in kinds.items()))
+        days = {kind: set() for kind in kinds}
+        for row in found.distinct().collect():
+            days[row.kind].add(row[DAY])
+        if not days["rebuild"]:
             return 0
-        runs = self.landed_lookups().where(F.col(DAY).isin(sorted(days))).select("run_id").distinct()
-        lookups = rows_of_runs(self.landed_lookups(), runs).drop(DAY, LOAD)
-        search = rows_of_runs(self.landed_search(), runs).drop(DAY, LOAD)
+        search, lookups = (landed.where(F.col(DAY).isin(sorted(days[kind]))).join(runs, "run_id", "left_semi").drop(DAY, LOAD)
+                           for kind, landed in (("search", self.landed_search()), ("lookups", self.landed_lookups())))
         rows = extraction.extract_languages(extraction.extract_search_results(search), lookups)
-        rebuilt = rows.where(F.to_date("snapshot_at").isin(sorted(days)))
-        return self.languages.replace_days(newest_per_day(rebuilt).drop("run_id"), days)
+        rebuilt = rows.where(F.to_date("snapshot_at").isin(sorted(days["rebuild"])))
+        return self.languages.replace_days(newest_per_day(rebuilt).drop("run_id"), days["rebuild"])
 
 
 def _days(rows: DataFrame, day: Column) -> set:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stargaze import schemas
 
@@ -24,6 +25,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def state_of(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A short text that changes whenever a file of these tables does; the files are listed, not opened."""
+    files = spark.read.format("binaryFile").load([table_path(root, name) for name in names])
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return "-".join(str(value) for value in files.agg(F.count(F.lit(1)), F.sum(state)).first())
+
+
 def repo_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "repo_snapshots")
 
