@@ -16,8 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import (approx, catalog, catch_up, dashboard, extraction, growth, history, marts, models, quality,
-                            refresh, reports, staging, topics)
+from stargaze.plans import (approx, catalog, catch_up, dashboard, extraction, growth, history, marts, models, popularity,
+                            quality, refresh, reports, search_yield, staging, topics, upkeep)
 from stargaze.sources.current_state import CurrentStateTable
 from stargaze.sources.history_store import SnapshotStore
 from stargaze.sources.stored_tables import StoredTables
@@ -351,6 +351,21 @@ def catch_up_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehous
                                      tables.language_results(spark, tables_dir), f"{store.root}/marts", as_of)
 
 
+def maintain_marts(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Load the landing days in order, each time changing only the mart rows it affects; return what each changed."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "maintain_marts", warehouse=warehouse)
+    return upkeep.maintain_marts(store, tables.search_results(spark, tables_dir),
+                                 tables.language_results(spark, tables_dir), f"{store.root}/marts", as_of)
+
+
+def mart_change_feed(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Which repos a daily refresh adds to the trending mart, removes from it or changes."""
+    _ready(spark)
+    before = _trending(spark, tables_dir, as_of)
+    return refresh.mart_change_feed(before, daily_refresh(spark, tables_dir, as_of))
+
+
 def export_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both marts as extract files; return the rows written per mart."""
     _ready(spark)
@@ -512,6 +527,32 @@ def peak_growth_week(spark: SparkSession, tables_dir: str, window_days: int = 7)
     return growth.peak_growth_week(tables.repo_history(spark, tables_dir), window_days)
 
 
+def repo_star_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repo's stars on each day since its first snapshot."""
+    _ready(spark)
+    return growth.repo_star_series(tables.repo_history(spark, tables_dir))
+
+
+def language_popularity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: how popular each language was, by the stars that its repos had then."""
+    _ready(spark)
+    return popularity.language_popularity_by_day(tables.repo_history(spark, tables_dir),
+                                                 tables.language_history(spark, tables_dir))
+
+
+def topic_search_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each topic's search contributes: repos found, credited to it, and found by no other."""
+    _ready(spark)
+    return search_yield.topic_search_yield(tables.search_results(spark, tables_dir))
+
+
+def approx_distinct_over_spans(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Estimated distinct repos and owners over 7, 30 and 90 days, from stored daily summaries."""
+    _ready(spark)
+    root = warehouse or session.new_work_dir(spark, "approx_distinct_over_spans")
+    return approx.approx_distinct_over_spans(tables.repo_history(spark, tables_dir), f"{root}/daily_distinct")
+
+
 # Topics, catalog and sketches ------------------------------------------------------
 
 def topic_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ holds a large share of the rows never has its values gathered in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,50 @@ EXACT_DAILY_DISTINCT_REPOS_SQL = """
 select cast(snapshot_at as date) as day, count(distinct repo_id) as repos, count(*) as rows
 from repo_snapshots group by 1
 """
+
+
+# Distinct counts over any span of days, from stored daily summaries ----------------
+
+#: Sketches of 2**14 counters: a relative standard error below 1%.
+SKETCH_LOG_SIZE = 14
+SPANS = (7, 30, 90)
+SUMMARIES = "day date, repos binary, owners binary, rows bigint"
+
+
+def summarize_days(history: DataFrame, path: str) -> None:
+    """Store one summary per day of `history`: its rows, and mergeable sketches of its repos and owners.
+
+    Only days that have rows in `history` are replaced, so after a day was
+    loaded again, its rows alone are enough.
+    """
+    summaries = history.groupBy(F.to_date("snapshot_at").alias("day")).agg(
+        F.hll_sketch_agg("repo_id", SKETCH_LOG_SIZE).alias("repos"),
+        F.hll_sketch_agg("owner_login", SKETCH_LOG_SIZE).alias("owners"), F.count(F.lit(1)).alias("rows"))
+    (summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def distinct_over_spans(summaries: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
+    """Estimated distinct repos and owners, and exact rows, of the `spans` days that end with each calendar day.
+
+    A day's summary goes to every span that it lies in: the work grows with the
+    calendar, not with the history.
+    """
+    first, last = summaries.agg(F.min("day"), F.max("day")).first()
+    spark = summaries.sparkSession
+    sizes = spark.createDataFrame([(span,) for span in spans], "span_days int")
+    lies_in = F.explode(F.sequence("day", F.least(F.date_add("day", F.col("span_days") - 1), F.lit(last).cast("date"))))
+    merged = (summaries.join(sizes).select("span_days", "repos", "owners", "rows", lies_in.alias("day"))
+              .groupBy("day", "span_days").agg(F.hll_sketch_estimate(F.hll_union_agg("repos")).cast("double").alias("approx_repos"),
+                                               F.hll_sketch_estimate(F.hll_union_agg("owners")).cast("double").alias("approx_owners"),
+                                               F.sum("rows").alias("rows")))
+    days = spark.range(1).where(F.lit(first).isNotNull()).select(
+        F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day")).join(sizes)
+    return (days.join(merged, ["day", "span_days"], "left")
+            .na.fill(0, ["approx_repos", "approx_owners", "rows"]))
+
+
+def approx_distinct_over_spans(history: DataFrame, path: str) -> DataFrame:
+    """Store the daily summaries of a history under `path`, and answer every span from them alone."""
+    summarize_days(history, path)
+    return distinct_over_spans(history.sparkSession.read.schema(SUMMARIES).parquet(path))
+

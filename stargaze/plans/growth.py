@@ -1,4 +1,4 @@
-"""Star growth over stretches of time: the strongest week of every repository."""
+"""Star growth over stretches of time: daily star curves and the strongest week of every repository."""
 
 from __future__ import annotations
 
@@ -51,8 +51,44 @@ def peak_growth_week(repo_history: DataFrame, window_days: int = 7) -> DataFrame
         "repo_id", "best.full_name", "best.gain", "best.from_at", "best.to_at", "best.from_stars")
 
 
-# Equivalent SQL, run by the tests against the same tables: every pair of snapshots ------
+def repo_star_series(repo_history: DataFrame) -> DataFrame:
+    """Every repo's stars on each day from its first snapshot to the last day of the history.
 
+    Days without a snapshot carry the last known stars, with a gain of 0. Each
+    observed day knows the next one, so the days between are written out from
+    that interval and never pass through a window or a shuffle.
+    """
+    daily = repo_history.groupBy("repo_id", F.to_date("snapshot_at").alias("day")).agg(F.max_by("stars", "snapshot_at").alias("stars"))
+    last_day = repo_history.agg(F.to_date(F.max("snapshot_at"))).first()[0]
+    in_order = Window.partitionBy("repo_id").orderBy("day")
+    following = F.coalesce(F.lead("day").over(in_order), F.date_add(F.lit(last_day).cast("date"), 1))
+    known = daily.withColumn("gain", F.col("stars") - F.lag("stars").over(in_order)).withColumn("until", F.date_sub(following, 1))
+    filled = known.withColumnRenamed("day", "seen").select("*", F.explode(F.sequence("seen", "until")).alias("day"))
+    observed = F.col("day") == F.col("seen")
+    return filled.select("repo_id", "day", "stars", observed.alias("observed"),
+                         F.when(observed, F.col("gain")).otherwise(0).alias("gain"))
+
+
+# Equivalent SQL, run by the tests against the same tables ------------------------
+
+REPO_STAR_SERIES_SQL = """
+with daily as (
+  select repo_id, cast(snapshot_at as date) as day, arg_max(stars, snapshot_at) as stars from repo_snapshots group by 1, 2
+),
+days as (
+  select repo_id, unnest(generate_series(min(day), (select max(day) from daily), interval 1 day))::date as day
+  from daily group by 1
+),
+series as (
+  select repo_id, d.day, w.day is not null as observed,
+         last_value(w.stars ignore nulls) over (partition by repo_id order by d.day) as stars
+  from days d left join daily w using (repo_id, day)
+)
+select repo_id, day, stars, observed, stars - lag(stars) over (partition by repo_id order by day) as gain from series
+"""
+
+
+# Every pair of snapshots.
 PEAK_GROWTH_WEEK_SQL = """
 with snapshots as (select distinct repo_id, full_name, stars, snapshot_at from repo_snapshots),
 rises as (

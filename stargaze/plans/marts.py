@@ -1,6 +1,6 @@
 """The two marts: trending repositories and language trends.
 
-Both are rebuilt in full from the staging models on every run.
+Both follow from the staging models alone.
 """
 
 from __future__ import annotations
@@ -60,30 +60,41 @@ def trending_repos_mart(current: DataFrame, current_langs: DataFrame) -> DataFra
     )
 
 
-def language_trends_mart(current: DataFrame, current_langs: DataFrame,
-                         min_repos: int = MIN_REPOS_PER_LANGUAGE) -> DataFrame:
-    """Language popularity over current repos, for languages used by at least `min_repos`.
-
-    Averages and the star-weighted share are computed from whole hundredths
-    and whole stars, so they are exact before the half-up rounding. The two
-    rankings run over one row per language, a small global window.
-    """
+def language_totals(current: DataFrame, current_langs: DataFrame) -> DataFrame:
+    """Per language of current repos: the whole numbers that the language mart is worked out from."""
     repos = current.select("repo_id", "stars", "popularity_tier")
-    joined = current_langs.join(repos, "repo_id", "inner")
     pct_h = hundredths("language_pct")
-    agg = joined.groupBy("language").agg(
+    return current_langs.join(repos, "repo_id", "inner").groupBy("language").agg(
         F.count(F.lit(1)).alias("repo_count"),
-        F.sum(pct_h).alias("__pct_h"),
+        F.sum(pct_h).alias("pct_h"),
         F.sum("bytes").alias("total_bytes"),
-        F.sum(pct_h.cast("decimal(38,0)") * F.col("stars")).alias("__weighted"),
+        F.sum(pct_h.cast("decimal(19,0)") * F.col("stars").cast("decimal(19,0)")).cast("decimal(38,0)").alias("weighted"),
         F.sum("stars").alias("total_stars_in_repos"),
         F.count_if(F.col("popularity_tier") == "very-popular").alias("top_repos_count"),
-    ).where(F.col("repo_count") >= min_repos)
-    shaped = agg.select(
+    )
+
+
+def changed_totals(totals: DataFrame, taken: DataFrame, given: DataFrame) -> DataFrame:
+    """Language totals after some repos' old numbers are taken back and their new ones given."""
+    sums = totals.columns[1:]
+    minus = taken.select("language", *[(-F.col(name)).alias(name) for name in sums])
+    summed = totals.unionByName(minus).unionByName(given).groupBy("language").agg(
+        *[F.sum(name).cast(totals.schema[name].dataType).alias(name) for name in sums])
+    return summed.where(F.col("repo_count") > 0)
+
+
+def language_trends(totals: DataFrame, min_repos: int = MIN_REPOS_PER_LANGUAGE) -> DataFrame:
+    """The language mart from its totals, for languages used by at least `min_repos` repos.
+
+    Averages and the star-weighted share are computed from whole hundredths
+    and whole stars, so they are exact before the half-up rounding. The two
+    rankings run over one row per language, a small global window.
+    """
+    shaped = totals.where(F.col("repo_count") >= min_repos).select(
         "language", "repo_count",
-        half_up_ratio("__pct_h", F.col("repo_count") * 100, 2).alias("avg_language_pct"),
+        half_up_ratio("pct_h", F.col("repo_count") * 100, 2).alias("avg_language_pct"),
         "total_bytes",
-        half_up_ratio("__weighted", F.col("total_stars_in_repos") * 100, 2).alias("star_weighted_pct"),
+        half_up_ratio("weighted", F.col("total_stars_in_repos") * 100, 2).alias("star_weighted_pct"),
         "total_stars_in_repos",
         half_up_ratio("total_stars_in_repos", "repo_count", 0).alias("avg_stars_per_repo"),
         "top_repos_count",
@@ -97,6 +108,12 @@ def language_trends_mart(current: DataFrame, current_langs: DataFrame,
     ).select(*LANGUAGE_TREND_COLUMNS)
 
 
+def language_trends_mart(current: DataFrame, current_langs: DataFrame,
+                         min_repos: int = MIN_REPOS_PER_LANGUAGE) -> DataFrame:
+    """Language popularity over current repos, for languages used by at least `min_repos`."""
+    return language_trends(language_totals(current, current_langs), min_repos)
+
+
 STAGING_CTES_SQL = (
     f"current_repos as ({staging.CURRENT_REPOS_SQL}),\n"
     f"current_languages as ({staging.CURRENT_LANGUAGES_SQL})"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stargaze.operators.differences import row_changes
 from stargaze.plans import extraction, marts, quality, staging
 from stargaze.sources.history_store import LoadCounts, SnapshotStore
 from stargaze.sources.stored_tables import StoredTables
@@ -93,6 +94,14 @@ def daily_refresh(store: SnapshotStore, search: DataFrame, lookups: DataFrame, m
     return built["mart_trending_repos"], counts
 
 
+def mart_change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The repos whose trending rows differ between two versions of the mart, with stars and tier of both."""
+    return row_changes(before, after, "repo_id").select(
+        "repo_id", "change", F.coalesce("after.full_name", "before.full_name").alias("full_name"),
+        F.col("before.stars").alias("old_stars"), F.col("after.stars").alias("new_stars"),
+        F.col("before.popularity_tier").alias("old_tier"), F.col("after.popularity_tier").alias("new_tier"))
+
+
 def export_marts(marts_by_name: dict[str, DataFrame], export_root: str,
                  max_rows_per_file: int = EXPORT_FILE_ROWS) -> DataFrame:
     """Write each mart unfiltered as extract files and report the rows written."""
@@ -154,3 +163,13 @@ EXPORT_MARTS_SQL = f"""with {marts.STAGING_CTES_SQL},
 select 'mart_trending_repos' as mart, (select count(*) from trending_repos_mart) as rows
 union all
 select 'mart_language_trends', (select count(*) from language_trends_mart)"""
+
+MART_CHANGE_FEED_SQL = f"""
+with before as ({marts.TRENDING_REPOS_MART_SQL}), after as ({DAILY_REFRESH_SQL}),
+-- What is in one of them only, row by row, with null equal to null.
+gone as (select * from before except select * from after), came as (select * from after except select * from before)
+select repo_id, case when g.repo_id is null then 'added' when c.repo_id is null then 'removed' else 'changed' end as change,
+       case when c.repo_id is null then g.full_name else c.full_name end as full_name,
+       g.stars as old_stars, c.stars as new_stars, g.popularity_tier as old_tier, c.popularity_tier as new_tier
+from gone g full join came c using (repo_id)
+"""

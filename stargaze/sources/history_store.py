@@ -25,9 +25,11 @@ days of the calendar, not by the number of rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +57,14 @@ DAYS = [T.StructField(DAY, T.DateType()), T.StructField("generation", T.StringTy
         T.StructField("loaded", T.BooleanType())]
 
 
+class Day(NamedTuple):
+    """A day's current generation (None: no rows), if a load wrote it, and the newest one that no load wrote."""
+    generation: str | None
+    loaded: bool
+    original: str | None
+    version: int
+
+
 @dataclass
 class LoadCounts:
     repos_loaded: int
@@ -87,17 +97,18 @@ class _History:
         self.rows_path = f"{root}/{name}/rows"
         self.versions = Versions(spark, f"{root}/{name}/days", DAYS)
 
-    def days(self) -> dict:
-        """Per day: its current generation (None: no rows), if a load wrote it, and the newest one no load wrote."""
-        newest = self.versions.entries().groupBy(DAY).agg(
-            F.max_by("generation", "version").alias("generation"), F.max_by("loaded", "version").alias("loaded"),
-            F.max_by("generation", F.when(~F.col("loaded"), F.col("version"))).alias("original"),
-            F.max("version").alias("version"))
-        return {r[DAY]: r for r in newest.collect()}
+    def days(self, version: int | None = None) -> dict[object, Day]:
+        """Every day's state as of a version, by default the newest."""
+        days = {}
+        for entry in self.versions.until(version):
+            before = days.get(entry[DAY])
+            original = entry.generation if not entry.loaded else before and before.original
+            days[entry[DAY]] = Day(entry.generation, entry.loaded, original, entry.version)
+        return days
 
-    def folders(self) -> dict:
-        """The folder that holds each day's rows now."""
-        return {day: self._folder(r.generation, day) for day, r in self.days().items() if r.generation}
+    def folders(self, version: int | None = None) -> dict:
+        """The folder that holds each day's rows, now or as of a version."""
+        return {day: self._folder(r.generation, day) for day, r in self.days(version).items() if r.generation}
 
     def _folder(self, generation: str, day) -> str:
         return f"{self.rows_path}/generation={generation}/{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
@@ -110,7 +121,10 @@ class _History:
 
     def read(self, with_day: bool = False) -> DataFrame:
         """The history; `with_day` keeps the snapshot_date partition column for pruning."""
-        folders = self.folders().values()
+        return self.rows_in(self.folders().values(), with_day)
+
+    def rows_in(self, folders: Collection[str], with_day: bool = False) -> DataFrame:
+        """The rows of some days' folders."""
         if folders:
             df = self.spark.read.schema(_with_day(self.schema)).option("basePath", self.rows_path).parquet(*folders)
         else:
@@ -165,7 +179,7 @@ class _History:
     def _spans(self, versions: list[int]) -> list[tuple]:
         """Each day's generations with the first and last of the given versions at which they were current."""
         by_day, spans = {}, []
-        for entry in self.versions.entries().collect():
+        for entry in self.versions.until():
             by_day.setdefault(entry[DAY], []).append((entry.version, entry.generation))
         for day, entries in by_day.items():
             current = [max((e for e in entries if e[0] <= version), default=(0, None))[1] for version in versions]

@@ -8,9 +8,9 @@ old tables or the new ones, never some of each.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stargaze.sources.versions import Versions
@@ -26,8 +26,7 @@ class StoredTables:
         self._staged: dict[str, str] = {}
 
     def _current(self) -> dict[str, Row]:
-        entry = F.max_by(F.struct("generation", "made_from"), "version").alias("entry")
-        return {r["name"]: r.entry for r in self.versions.entries().groupBy("name").agg(entry).collect()}
+        return {entry["name"]: entry for entry in self.versions.until()}
 
     def folders(self) -> dict[str, str]:
         """The folder that holds each table now."""
@@ -53,7 +52,12 @@ class StoredTables:
             self._staged = {}
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.folders()[name])
+        return self.read_all([name])[0]
+
+    def read_all(self, names: Iterable[str]) -> list[DataFrame]:
+        """Several tables of the same moment."""
+        folders = self.folders()
+        return [self.spark.read.parquet(folders[name]) for name in names]
 
     def register_catalog(self, database: str) -> None:
         """Give every table a lasting name in the catalog; call again after publishing."""

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,9 +27,14 @@ class Versions:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
 
+    def until(self, version: int | None = None) -> list[Row]:
+        """All entries up to a version, oldest first: one for each part and write, however many rows the table has."""
+        entries = self.entries().collect()
+        return sorted((e for e in entries if version is None or e.version <= version), key=lambda e: e.version)
+
     def newest(self) -> int:
         """The last version added, 0 for an empty list."""
-        return self.entries().agg(F.max("version")).first()[0] or 0
+        return max((e.version for e in self.entries().select("version").collect()), default=0)
 
     def add(self, entries: list[tuple], after: int | None = None) -> int:
         """Add entries as one version, `after` the newest one where that is known; return its number."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from stargaze import jobs
 from stargaze.plans import approx, staging
@@ -54,3 +55,24 @@ def test_star_quantiles_within_rank_error(spark, folder):
             lo = values.index(value) + 1
             hi = n - values[::-1].index(value)
             assert lo - slack <= exact_rank <= hi + slack
+
+
+def test_distinct_over_spans_from_stored_days(spark, tmp_path):
+    folder, path = tables_dir("sf0.01"), str(tmp_path / "days")
+    history = spark.read.parquet(f"{folder}/repo_snapshots.parquet")
+    # One day of the stored summaries is wrong at first, and replaced alone.
+    approx.summarize_days(history.limit(1).withColumn("repo_id", -F.col("repo_id")), path)
+    found = approx.approx_distinct_over_spans(history.where("cast(snapshot_at as date) <> '2024-03-05'"), path)
+    exact = duck_for(folder).execute("""
+      with rows as (select *, cast(snapshot_at as date) as seen from repo_snapshots where cast(snapshot_at as date) <> '2024-03-05'),
+      days as (select unnest(generate_series(min(seen), max(seen), interval 1 day))::date as day from rows)
+      select day, span, count(distinct repo_id), count(distinct owner_login), count(repo_id)
+      from days cross join (values (7), (30), (90)) s(span) left join rows on seen > day - span and seen <= day group by 1, 2
+    """).fetchall()
+    exact = {(day, span): rest for day, span, *rest in exact}
+    rows = found.collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        repos, owners, count = exact[r.day, r.span_days]
+        assert r.rows == count
+        assert abs(r.approx_repos - repos) <= .05 * repos and abs(r.approx_owners - owners) <= .05 * owners

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from stargaze import jobs
-from stargaze.streaming import monitor
-from stargaze.plans import catalog, extraction, history, marts, quality, refresh, reports, staging, topics
+from stargaze.streaming import completeness, monitor
+from stargaze.plans import (catalog, extraction, growth, history, marts, popularity, quality, refresh, reports, search_yield,
+                            staging, topics)
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
@@ -80,6 +81,12 @@ CASES = {
     "stream_language_ingest": (jobs.stream_language_ingest, extraction.EXTRACT_LANGUAGES_SQL),
     "stream_latest_repos": (jobs.stream_latest_repos, staging.LATEST_REPO_SNAPSHOT_SQL),
     "hourly_landing_counts": (jobs.hourly_landing_counts, monitor.HOURLY_LANDING_COUNTS_SQL),
+    "stream_complete_runs": (jobs.stream_complete_runs, completeness.COMPLETE_RUNS_SQL),
+    "peak_growth_week": (jobs.peak_growth_week, growth.PEAK_GROWTH_WEEK_SQL),
+    "repo_star_series": (jobs.repo_star_series, growth.REPO_STAR_SERIES_SQL),
+    "language_popularity_by_day": (jobs.language_popularity_by_day, popularity.LANGUAGE_POPULARITY_BY_DAY_SQL),
+    "topic_search_yield": (jobs.topic_search_yield, search_yield.TOPIC_SEARCH_YIELD_SQL),
+    "mart_change_feed": (jobs.mart_change_feed, refresh.MART_CHANGE_FEED_SQL),
     "stream_rejected_payloads": (jobs.stream_rejected_payloads, extraction.REJECTED_SEARCH_PAYLOADS_SQL),
 }
 
