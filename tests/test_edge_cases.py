@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stargaze import schemas, session
 from stargaze.functions.repos import popularity_tier
 from stargaze.plans import extraction, marts, quality, refresh, reports, staging
+from stargaze.sources.stored_tables import StoredTables
 from stargaze.sources.history_store import SnapshotStore
 
 AS_OF = "2024-01-07"
@@ -227,7 +228,7 @@ def test_failed_check_leaves_marts_untouched(spark, fixture_frames):
     bad_store = SnapshotStore(spark, f"{root}/bad").ensure(history.unionByName(broken), language_history)
     with pytest.raises(quality.SourceCheckFailed):
         refresh.daily_refresh(bad_store, search_frame(spark, []), lookup_frame(spark, []), f"{root}/marts", AS_OF)
-    after = spark.read.parquet(f"{root}/marts/mart_trending_repos")
+    after = StoredTables(spark, f"{root}/marts").read("mart_trending_repos")
     assert sorted(r.repo_id for r in after.collect()) == before
 
 
