@@ -25,8 +25,11 @@ _BLOCK = ("part int, block int, n_tokens bigint, doc_ids array<bigint>, ids bina
           "low_bits int, low binary, high binary")
 #: Words whose ids don't depend on Unicode normalisation or special casing.
 _PLAIN = re.compile(r"[!-~¡-¬®-ÿ]+").fullmatch
-#: Words and word parts whose ids a worker remembers; only speed depends on it.
-_REMEMBERED = 1_000_000
+#: Python's split also parts texts at these, the tokenizer does not.
+_SEPARATORS = re.compile("[\x1c-\x1f]").search
+#: Words and word parts whose ids a worker remembers (some 50 MB), and their longest length; only speed depends on it.
+_REMEMBERED = 1 << 18
+_REMEMBERED_LENGTH = 64
 
 
 class EliasFano:
@@ -92,7 +95,8 @@ class WordTokenizer:
         ids = tuple([t.id for t in self.model.tokenize(letters)])
         if len(self.known) >= _REMEMBERED:
             self.known.clear()
-        self.known[piece] = ids
+        if len(piece) <= _REMEMBERED_LENGTH:
+            self.known[piece] = ids
         return ids
 
     def word(self, word: str) -> bytes:
@@ -103,10 +107,14 @@ class WordTokenizer:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self.words) >= _REMEMBERED:
             self.words.clear()
-        self.words[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _REMEMBERED_LENGTH:
+            self.words[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
+        if _SEPARATORS(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         known, word = self.words.get, self.word
         return b"".join([known(w) or word(w) for w in text.split()])
 

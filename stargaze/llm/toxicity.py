@@ -71,24 +71,26 @@ def _log_odds(model: Model, levels: list[np.ndarray]) -> np.ndarray:
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """Every maximal scoring run (start, end, sum) of a sequence, in one pass over its positive values.
 
-    Each candidate keeps the running total before and after it. A new one joins
-    the nearest earlier candidate that starts lower, if the total has risen
-    above that one's end.
+    Each candidate keeps the running total before and after it, and the place of
+    the nearest earlier candidate that starts lower. A new one joins that
+    candidate if the total has risen above its end. Following these places
+    skips all candidates between, so the time grows with the text alone.
     """
     totals = np.concatenate(([0.0], np.cumsum(scores)))
-    open_: list[tuple[float, float, int, int]] = []
+    open_: list[tuple[float, float, int, int, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         low, high, first = float(totals[i]), float(totals[i + 1]), i
+        j = len(open_) - 1
         while True:
-            j = len(open_) - 1
             while j >= 0 and open_[j][0] >= low:
-                j -= 1
+                j = open_[j][4]
             if j < 0 or open_[j][1] >= high:
                 break
-            low, first = open_[j][0], open_[j][2]
+            low, _, first, _, lower = open_[j]
             del open_[j:]
-        open_.append((low, high, first, i + 1))
-    return [(a, b, high - low) for low, high, a, b in open_]
+            j = lower
+        open_.append((low, high, first, i + 1, j))
+    return [(a, b, high - low) for low, high, a, b, _ in open_]
 
 
 def _significance(model: Model, column: pa.Array) -> Iterator[tuple[float, list[dict]]]:
@@ -120,7 +122,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_docs: int = 50_000, least_docs
         F.max("toxic").alias("toxic"))
     share = min(1.0, max_docs / max(known.count(), 1))
     pick = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
-    sample = (docs.join(known.where(pick < int(share * 1_000_000)), "doc_id")
+    # About `max_docs` ids at most: sent to all tasks, so that no text moves.
+    sample = (docs.join(F.broadcast(known.where(pick < int(share * 1_000_000))), "doc_id")
               .select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"),
                       (F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(5)) == 0).alias("calibrates")))
 

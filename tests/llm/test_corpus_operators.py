@@ -242,3 +242,37 @@ def test_empty_tables_give_empty_results(docs):
     for result in (simhash.components(none), secret_scan.scan(none), repeated_text.remove_repeated(none),
                    language_model.score(none, *language_model.learn(none))):
         assert result.count() == 0
+
+
+def test_token_ids_equal_those_of_the_library_at_odd_separators(spark, tmp_path):
+    from tokenizers import Tokenizer
+    import zlib
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["ab\x1ccd", "one\x1d two\x1e\x1f", "a\x85b\u2003c\u3000d", "plain Words, it's 12", "", "\x0b\x0c x", "z" * 300]
+    token_files.write(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), str(tmp_path / "ids"), path, 1)
+    found = {r.doc_id: (r.n_tokens, r.ids_crc32) for r in token_files.index(spark, str(tmp_path / "ids")).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        assert found[i] == (len(ids), zlib.crc32(ids.tobytes())), text
+
+
+def _all_maximal(scores):
+    """Maximal runs by their definition: the highest sum first, then the same left and right of it."""
+    best = max(((sum(scores[a:b]), -(b - a), -a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    a, b = best[3:]
+    right = [(x + b, y + b, s) for x, y, s in _all_maximal(scores[b:])]
+    return [*_all_maximal(scores[:a]), (a, b, best[0]), *right]
+
+
+def test_maximal_segments_are_complete_and_linear():
+    rng = random.Random(2)
+    for _ in range(200):
+        # Powers of two in random order: no two sums are equal.
+        scores = [rng.choice([-1, 1]) * 2.0 ** n for n in rng.sample(range(12), 9)]
+        assert toxicity.maximal_segments(np.array(scores)) == _all_maximal(scores)
+    falling = np.tile([1.0, -2.0], 200_000)
+    assert len(toxicity.maximal_segments(falling)) == 200_000
+    assert len(toxicity.maximal_segments(np.concatenate(([5.0], -falling[::-1], [9.0])))) >= 1
