@@ -170,7 +170,8 @@ def scan(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     of_kind = lambda k: F.filter("spans", lambda s: s["kind"] == k)
     counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     known = _listed(F.filter("spans", lambda s: s["kind"] < len(PATTERNS)))
-    return kept.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return kept.select("doc_id", *counts[:-1], F.sha2(known, 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
+                       counts[-1])
 
 
 def mask(docs: DataFrame, false_share: float = 0.01, replacement: str = "[secret]") -> DataFrame:
