@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ GRAM = 8
 BLOCK_CHARS = 4_000_000
 _TABLE_BITS = 24
 _STEP_CHARS = 1 << 20
+_OUTSIDE = np.uint32(0xFFFFFFFF)
 _TYPE = "array<struct<item_id:bigint,edits:int>>"
 
 
@@ -43,25 +45,46 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _edits(passage: np.ndarray, region: np.ndarray, limit: int) -> int | None:
-    """The fewest edits that turn the passage into some part of `region`, or None beyond `limit`."""
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, c in enumerate(passage, 1):
-        below = np.empty_like(row)
-        below[0] = i
-        np.minimum(row[1:] + 1, row[:-1] + (region != c), out=below[1:])
+def _edits(passage: np.ndarray, window: np.ndarray, limit: int) -> int | None:
+    """The fewest edits that turn the passage into a part of `window`, or None beyond `limit`.
+
+    Only the diagonals that fit into the window are filled: as many as the
+    window is longer than the passage.
+    """
+    width = len(window) - len(passage)
+    steps, row = np.arange(width), np.zeros(width, np.int64)
+    for i, c in enumerate(passage.tolist()):
+        below = row + (window[i:i + width] != c)
+        np.minimum(below[:-1], row[1:] + 1, out=below[:-1])
         row = np.minimum.accumulate(below - steps) + steps
         if row.min() > limit:
             return None
     return int(row.min())
 
 
+def _window(codes: np.ndarray, start: int, stop: int, low: int, high: int) -> np.ndarray:
+    """codes[start:stop], with a character that no text has wherever it leaves low to high."""
+    window = np.full(stop - start, _OUTSIDE)
+    a, b = max(start, low), min(stop, high)
+    if b > a:
+        window[a - start:b - start] = codes[a:b]
+    return window
+
+
 class PassageIndex:
     """The q-grams of a block of benchmark passages, and the search for them in texts."""
 
     def __init__(self, items: list[tuple[int, str]], edit_share: float):
-        items = [(i, c) for i, c in ((i, _codes(_plain(t))) for i, t in items) if len(c) >= GRAM]
+        plain = [(i, _plain(t)) for i, t in items]
+        self.short = ahocorasick.Automaton()
+        short: dict[str, list[int]] = {}
+        for i, text in plain:
+            if 0 < len(text) < GRAM:
+                short.setdefault(text, []).append(i)
+        for text, ids in short.items():
+            self.short.add_word(text, (len(text), ids))
+        self.short.make_automaton()
+        items = [(i, _codes(t)) for i, t in plain if len(t) >= GRAM]
         self.ids, self.codes = [i for i, _ in items], [c for _, c in items]
         sizes = np.array([len(c) for c in self.codes], np.int64)
         self.budget = np.minimum((sizes * edit_share).astype(np.int64), (sizes - GRAM) // GRAM)
@@ -77,7 +100,19 @@ class PassageIndex:
         self.present[self.grams & np.uint64((1 << _TABLE_BITS) - 1)] = True
 
     def search(self, texts: list[str]) -> list[dict[int, int]]:
-        """For each prepared text, the passages in it with their fewest edits."""
+        """For each prepared text, the ids of the passages in it with their fewest edits."""
+        found: list[dict[int, int]] = []
+        for text, places in zip(texts, self._long(texts)):
+            hits: dict[int, int] = {}
+            for place, edits in places.items():
+                hits[self.ids[place]] = min(edits, hits.get(self.ids[place], edits))
+            for end, (length, ids) in self.short.iter(text) if len(self.short) else ():
+                if not text[max(end - length, 0):end - length + 1].isalnum() and not text[end + 1:end + 2].isalnum():
+                    hits |= dict.fromkeys(ids, 0)
+            found.append(hits)
+        return found
+
+    def _long(self, texts: list[str]) -> list[dict[int, int]]:
         found: list[dict[int, int]] = [{} for _ in texts]
         if not self.ids:
             return found
@@ -110,16 +145,19 @@ class PassageIndex:
             row = int(np.searchsorted(starts, max(begin + len(passage) // 2, 0), "right")) - 1
             if row >= len(texts):
                 continue
-            low, high = max(begin - limit, int(starts[row])), min(begin + width + len(passage) + limit, int(starts[row + 1]) - 1)
-            if found[row].get(i) == 0 or high <= low:
+            if found[row].get(i) == 0:
                 continue
-            region = codes[low:high]
-            edits = 0 if passage.tobytes() in region.tobytes() else _edits(passage, region, limit)
+            window = _window(codes, begin - limit, begin + width + limit + len(passage), int(starts[row]), int(starts[row + 1]) - 1)
+            edits = 0 if passage.tobytes() in window.tobytes() else _edits(passage, window, limit)
             if edits is not None and edits <= found[row].get(i, limit):
                 found[row][i] = edits
         return found
 
 
+def _by_id(hit: tuple[int | None, int]) -> tuple[bool, int]:
+    return hit[0] is None, hit[0] or 0
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select("item_id", "text").where(F.length("text") > 0).toLocalIterator():
@@ -147,23 +185,25 @@ def _finder(spark: SparkSession, block: list[tuple[int, str]], edit_share: float
                     out += index.search(texts)
                     texts, size = [], 0
             out += index.search(texts) if texts else []
-            rows = [[{"item_id": index.ids[i], "edits": e} for i, e in sorted(hits.items())] for hits in out]
+            rows = [[{"item_id": i, "edits": e} for i, e in sorted(hits.items(), key=_by_id)] for hits in out]
             yield pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
     return passages(F.col(text))
 
 
-def mark(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
-    """`docs` with column `passages`: the benchmark items each whole text contains, with their edits.
+def mark(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, column: str = "passages") -> DataFrame:
+    """`docs` with a new `column`: the benchmark items each whole text contains, with their edits.
 
     Case and white space don't count. An item may differ in up to `edit_share`
     of its characters (less for items under 80 characters, so that the filter
-    loses nothing); items under eight characters say too little and are not
-    sought. The benchmark is sent to the workers in blocks of bounded size, one
-    pass each. Null and empty texts contain nothing.
+    loses nothing); items under eight characters must stand there exactly, as
+    whole words. The benchmark is sent to the workers in blocks of bounded size,
+    one pass each. Null and empty texts contain nothing, null and empty items
+    are in no text; repeated documents are marked alike, and of items with one
+    id the closest counts.
     """
-    marked = docs.withColumn("passages", F.array().cast(_TYPE))
+    marked = docs.withColumn(column, F.array().cast(_TYPE))
     for block in _blocks(benchmark):
-        marked = marked.withColumn("passages", F.concat("passages", _finder(docs.sparkSession, block, edit_share, "text")))
+        marked = marked.withColumn(column, F.concat(column, _finder(docs.sparkSession, block, edit_share, "text")))
     return marked
 
 
@@ -175,4 +215,7 @@ def find(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> Data
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """The documents that hold no benchmark passage, columns unchanged."""
-    return mark(docs, benchmark, edit_share).where(F.size("passages") == 0).select(*docs.columns)
+    column = "passages"
+    while column in map(str.lower, docs.columns):
+        column += "_"
+    return mark(docs, benchmark, edit_share, column).where(F.size(column) == 0).drop(column)
