@@ -74,7 +74,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents")
     held_out = F.coalesce(language_model.held_out(), F.lit(False))
     model, counted = language_model.learn(docs.where(~held_out))
-    return language_model.score(docs, model, counted).withColumn("held_out", held_out)
+    scored = language_model.score(docs, model, counted)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """A word-pair language model whose pair counts sit in log-frequency Bloom filters.
 
 All words and all pairs of neighbouring words of the training texts count, at
-any size. The few that make up a fixed share of the text are broadcast with
-their counts. The others are cut into key ranges of bounded size, where the
-texts' words and pairs meet them. A range keeps its pairs in a Bloom filter: a
-pair whose count falls on step j of a logarithmic scale is entered j times, as
-(pair, 1) to (pair, j), and its count is read back by probing until a probe
-fails. A pair's probability mixes its count with the plain probability of its
-second word, by a Dirichlet prior.
+any size. They are cut into key ranges of bounded size, where the texts' words
+and pairs meet them. A range keeps its pairs in a Bloom filter: a pair whose
+count falls on step j of a logarithmic scale is entered j times, as (pair, 1) to
+(pair, j), and its count is read back by probing until a probe fails. To spare
+the way to the ranges, the few words and pairs that make up a fixed share of the
+text are broadcast, each pair with the count that its filter gives. A pair's
+probability mixes its count with the plain probability of its second word, by a
+Dirichlet prior.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargaze.llm.lineage import checkpointed
-from stargaze.llm.packed import COUNTS, arrays, at_least, cut, range_bits, send_counts, summed, total_counts
+from stargaze.llm.packed import (COUNTS, arrays, at_least, cut, from_planes, range_bits, send_counts, summed, to_planes,
+                                 total_counts)
 from stargaze.llm.text import RollingHash, lower_ascii, mix, steps, word_ranges
 
 #: A word or pair is frequent, and broadcast, if it makes up this share of all tokens: at most 2**20 of either are.
@@ -62,7 +64,10 @@ class LogFrequencyFilter:
             yield ((first + np.uint64(i) * second) % np.uint64(len(self.bits) * 8)).astype(np.int64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of the counts on each key's step (exact up to 3), 0 for a key that was not entered."""
+        """The least count on each key's step (exact up to 4), 0 for a key that was not entered.
+
+        As no count is put too high, a word's followers never have a probability above 1 in all.
+        """
         reached, live = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for step in range(1, self.steps + 1):
             for_step, held = keys[live], np.ones(len(live), bool)
@@ -72,13 +77,13 @@ class LogFrequencyFilter:
             if not len(live):
                 break
             reached[live] = step
-        edges = np.ceil(2.0 ** (np.arange(self.steps + 1) / STEPS_PER_DOUBLING) - 1e-9)
-        return np.concatenate(([0.0], (edges[:-1] + edges[1:] - 1) / 2))[reached]
+        least = np.ceil(2.0 ** (np.arange(self.steps) / STEPS_PER_DOUBLING) - 1e-9)
+        return np.concatenate(([0], least.astype(np.int64)))[reached]
 
 
 @dataclass
 class Model:
-    """What every worker needs: exact counts of frequent words and pairs, and the totals."""
+    """What every worker needs: counts of frequent words, filtered counts of frequent pairs, and the totals."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -140,19 +145,18 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
         return send_counts(keys(), bits)
 
     def keep(table: pa.Table) -> pa.Table:
-        """A range's frequent pairs with their counts, and the filter of its other pairs."""
+        """The filter of a range's pairs, and the counts that it gives for frequent ones."""
         keys, n = summed(arrays(table, "keys", "<u8"), arrays(table, "counts", "<i8"))
-        often = n >= least
-        rest = LogFrequencyFilter.of(keys[~often], n[~often])
-        return pa.table({"range": table.column("range")[:1], "keys": pa.array([keys[often].tobytes()], pa.binary()),
-                         "counts": pa.array([n[often].tobytes()], pa.binary()), "bits": pa.array([rest.bits.tobytes()], pa.binary()),
-                         "steps": pa.array([np.array([rest.steps], "<i8").tobytes()], pa.binary())})
+        held, often = LogFrequencyFilter.of(keys, n), keys[n >= least]
+        return pa.table({"range": table.column("range")[:1], "keys": pa.array([often.tobytes()], pa.binary()),
+                         "counts": pa.array([held.counts(often).tobytes()], pa.binary()), "bits": pa.array([held.bits.tobytes()], pa.binary()),
+                         "steps": pa.array([np.array([held.steps], "<i8").tobytes()], pa.binary())})
 
     kept = checkpointed(texts.mapInArrow(pairs, COUNTS).groupBy("range").applyInArrow(keep, f"{COUNTS}, bits binary, steps binary"))
     none = F.lit(None).cast("binary")
     held = lambda df, slot, keys, values: df.select(F.lit(slot).alias("slot"), "range", none.alias("rows"), F.col(keys).alias("keys"),
                                                     none.alias("words"), F.col(values).alias("counts"))
-    return (Model(frequent, counts, *at_least(kept, least), tokens, distinct, bits),
+    return (Model(frequent, counts, *at_least(kept, 0), tokens, distinct, bits),
             held(counted, _WORDS, "keys", "counts").unionByName(held(kept, _PAIRS, "bits", "steps")))
 
 
@@ -194,9 +198,13 @@ def score(docs: DataFrame, model: Model, held: DataFrame) -> DataFrame:
                 for rare in (True, False):
                     asked = np.flatnonzero((seen < 0) & ((at < 0) == rare))
                     order = asked[np.argsort(pair[asked])]
-                    rows += [{"slot": slot, "range": i, "rows": (text[order[s]] + row).astype("<i4").tobytes(),
-                              "keys": pair[order[s]].tobytes(), "words": tokens[order[s]].tobytes() if rare else None,
-                              "counts": None if rare else likely[order[s]].astype("<f4").tobytes()}
+                    gaps = np.diff(pair[order], prepend=np.uint64(0))
+                    # A rare word shares its leading bits with its pair.
+                    rest = tokens[order] ^ pair[order] & _LEADING
+                    rows += [{"slot": slot, "range": i, "rows": to_planes((text[order[s]] + row).astype("<i4")),
+                              "keys": to_planes(np.concatenate((pair[order[s]][:1], gaps[s][1:]))),
+                              "words": to_planes(rest[s]) if rare else None,
+                              "counts": None if rare else to_planes(likely[order[s]].astype("<f4"))}
                              for i, s in cut(pair[order], bits)]
                 row += last - first
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -217,15 +225,17 @@ def score(docs: DataFrame, model: Model, held: DataFrame) -> DataFrame:
                 pairs = LogFrequencyFilter(np.frombuffer(r["keys"], np.uint8), int(np.frombuffer(r["counts"], "<i8")[0]))
             else:
                 asked.setdefault(r["slot"], []).append(r)
-        joined = lambda sent, column, kind: np.frombuffer(b"".join(r[column] for r in sent), kind)
+        joined = lambda sent, column, kind: np.concatenate([np.zeros(0, kind), *(from_planes(r[column], kind) for r in sent)])
         out = []
         for slot, sent in asked.items():
             sent.sort(key=lambda r: r["words"] is None)
-            at = _place(keys, joined([r for r in sent if r["words"] is not None], "words", "<u8"))
+            pair = np.concatenate([np.cumsum(from_planes(r["keys"], "<u8"), dtype=np.uint64) for r in sent])
+            rest = joined([r for r in sent if r["words"] is not None], "words", "<u8")
+            at = _place(keys, rest ^ pair[:len(rest)] & _LEADING)
             found = np.zeros(len(at))
             found[at >= 0] = counts[at[at >= 0]]
             likely = np.concatenate(((found + 1) / 10.0 ** floor, joined([r for r in sent if r["words"] is None], "counts", "<f4")))
-            gain = np.log10(pairs.counts(joined(sent, "keys", "<u8")) / likely + PRIOR_TOKENS)
+            gain = np.log10(pairs.counts(pair) / likely + PRIOR_TOKENS)
             gain[:len(at)] -= np.log10(found + PRIOR_TOKENS)
             rows, back = np.unique(joined(sent, "rows", "<i4"), return_inverse=True)
             sums = np.stack([np.bincount(back[:len(x)], x, len(rows)) for x in (found > 0, np.log10(found + 1), gain)])

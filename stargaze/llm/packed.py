@@ -66,6 +66,17 @@ def send_counts(parts: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBat
         yield from flush()
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The bytes of an array, all first bytes before all second ones and so on: what varies little then compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    """The array that `to_planes` took apart."""
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(size, -1).T.tobytes(), kind)
+
+
 def arrays(table: pa.Table, column: str, kind: str) -> np.ndarray:
     """All binary values of a column as one array."""
     return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)

@@ -203,11 +203,13 @@ def test_every_word_pair_counts_at_any_size(docs, rows, monkeypatch, share):
     monkeypatch.setattr(language_model, "FREQUENT_SHARE", share)
     tokens = [["\0", *re.findall(r"[^\x20\x09-\x0D]+", t), "\0"] for _, t in rows]
     words, pairs = Counter(w for t in tokens for w in t[1:]), Counter(p for t in tokens for p in zip(t, t[1:]))
+    stepped = lambda n: math.ceil(2 ** (math.floor(2 * math.log2(n) + 1e-9) / 2) - 1e-9)  # two steps per doubling, rounded down
+    pairs = {p: stepped(n) for p, n in pairs.items()}
     total, prior = sum(words.values()) + len(words) + 1, language_model.PRIOR_TOKENS
     want = {i: sum(math.log10((pairs[v, w] + prior * (words[w] + 1) / total) / (words[v] + prior)) for v, w in zip(t, t[1:]))
             for (i, _), t in zip(rows, tokens)}
     got = {r.doc_id: r.score for r in language_model.score(docs, *language_model.learn(docs)).collect()}
-    assert got == pytest.approx(want, rel=0.02)
+    assert got == pytest.approx(want, rel=1e-4)
 
 
 def test_toxic_word_forms_are_learned(spark):
