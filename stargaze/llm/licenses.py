@@ -1,13 +1,16 @@
 """Tell which licence a file is under: by its own statement, or by its nearest directory's licence file.
 
 Statements are compared with known wordings by the cosine of sparse TF-IDF
-vectors. A statement that stands in millions of files is compared once. Files
+vectors: single lines and whole paragraphs with usual notices, and licence files
+as a whole with the full texts in `license_texts`. A statement that stands in millions of files is compared once. Files
 without one inherit from the nearest directory above them that holds a licence
 file; this too is worked out once per directory.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +38,46 @@ TEMPLATES = (
     ("CC0-1.0", "Released into the public domain under the CC0 1.0 license"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+_GNU_NOTICE = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License "
+               "as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later "
+               "version.")
+#: The usual notice in source files, a paragraph long.
+NOTICES = (
+    ("GPL-1.0", _GNU_NOTICE.format("program", "General", "1")),
+    ("GPL-2.0", _GNU_NOTICE.format("program", "General", "2")),
+    ("GPL-3.0", _GNU_NOTICE.format("program", "General", "3")),
+    ("LGPL-2.0", _GNU_NOTICE.format("library", "Library General", "2")),
+    ("LGPL-2.1", _GNU_NOTICE.format("library", "Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU_NOTICE.format("library", "Lesser General", "3")),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+                "this file except in compliance with the License. You may obtain a copy of the License at "
+                "http://www.mozilla.org/MPL/"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to "
+                "this software to the public domain worldwide. This software is distributed without any warranty."),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+                 "Documentation License, Version 1.3 or any later version published by the Free Software Foundation"),
+)
 #: Lines with one of these are statements to be compared.
 CUES = r"(?i)licen[sc]e|permission is hereby|redistribution and use|public domain|free software|\bCC[ -](?:BY|0)"
+#: Into how many parts the files with one and the same statement are dealt.
+_SALTS = 16
 LICENSE_FILE = r"(?i)^(?:licen[sc]e|copying|unlicense)(?:[.-][^/]*)?$"
 
 
+#: Lines without letters and digits part paragraphs, also within comments.
+_PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+
+
+def wordings() -> list[tuple[str, str]]:
+    """Name and wording of all known notices and full licence texts."""
+    texts = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return [*TEMPLATES, *NOTICES, *((t.stem, t.read_text(encoding="utf-8")) for t in texts)]
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+)*"), F.lit(0))
 
@@ -52,14 +90,15 @@ def match_statements(statements: DataFrame, least: float = 0.6) -> DataFrame:
     first name in the alphabet wins.
     """
     spark: SparkSession = statements.sparkSession
-    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(TEMPLATES)],
+    templates = wordings()
+    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)],
                                   "template int, license string, statement string")
     given = statements.select(F.lit(None).cast("int").alias("template"), "statement")
     every = given.unionByName(known.select("template", "statement"))
     counts = (every.withColumn("term", F.explode(_terms(F.col("statement"))))
               .groupBy("template", "statement", "term").agg(F.count(F.lit(1)).alias("tf")))
     spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    total = statements.count() + len(TEMPLATES)
+    total = statements.count() + len(templates)
     weighted = (counts.join(spread, "term")
                 .withColumn("w", F.col("tf") * (F.log((1 + F.lit(total)) / (1 + F.col("df"))) + 1)))
     norms = weighted.groupBy("template", "statement").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
@@ -90,20 +129,25 @@ def scan(files: DataFrame, least: float = 0.6) -> DataFrame:
     nothing. Rows are kept as they are, repeated ones too.
     """
     columns = [c for c in files.columns if c not in ("text", "license", "similarity", "license_path")]
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(CUES))
-    cued = F.when(F.col("text").rlike(CUES), lines).otherwise(F.array().cast("array<string>"))
-    # One line each, and all of them joined for statements that run over lines.
-    stated = files.select(*columns, F.array_distinct(F.concat(cued, F.when(
-        F.size(cued) > 1, F.array(F.array_join(cued, " "))).otherwise(F.array().cast("array<string>")))).alias("__lines"))
-    stated = checkpointed(stated.withColumn("__lines", F.sort_array("__lines")))
-    sets = stated.where(F.size("__lines") > 0).select("__lines").distinct()
-    statements = checkpointed(sets.select(F.explode("__lines").alias("statement")).distinct())
-    matched = match_statements(statements, least)
-    own = (sets.select("__lines", F.explode("__lines").alias("statement")).join(matched, "statement")
-           .groupBy("__lines").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("__own")))
-    known = checkpointed(stated.join(own, "__lines", "left").drop("__lines"))
-
-    folder, name = _folder(F.col("path")), F.regexp_extract("path", r"[^/]*$", 0)
+    name = F.regexp_extract("path", r"[^/]*$", 0)
+    cued = lambda pattern: F.filter(F.split("text", pattern), lambda part: part.rlike(CUES))
+    whole = F.when(name.rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    stated = files.select(*columns, F.when(F.col("text").rlike(CUES), F.array_sort(F.array_distinct(F.concat(
+        cued("\n"), cued(_PARAGRAPHS), whole)))).alias("__stated"))
+    # Many files state the same: each set of statements is compared once, under its digest.
+    stated = checkpointed(stated.withColumn("__set", F.sha2(F.array_join("__stated", "\0"), 256)))
+    sets = stated.where(F.col("__set").isNotNull()).groupBy("__set").agg(F.first("__stated").alias("__stated"))
+    each = checkpointed(sets.select("__set", F.explode("__stated").alias("statement")))
+    matched = match_statements(each.select("statement").distinct(), least)
+    own = (each.join(matched, "statement").groupBy("__set")
+           .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("__own"))
+           .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))))
+    rows = stated.drop("__stated").withColumn("__salt", F.pmod(F.xxhash64("path"), F.lit(_SALTS)).cast("int"))
+    silent = rows.where(F.col("__set").isNull()).withColumn("__own", F.lit(None).cast(own.schema["__own"].dataType))
+    known = checkpointed(rows.where(F.col("__set").isNotNull()).join(own, ["__set", "__salt"], "left")
+                         .unionByName(silent).drop("__set", "__salt"))
+
+    folder = _folder(F.col("path"))
     declared = (known.where(F.col("__own").isNotNull() & name.rlike(LICENSE_FILE))
                 .groupBy(folder.alias("above"))
                 .agg(F.min(F.struct(F.col("__own.s").alias("s"), F.col("__own.license").alias("license"), "path")).alias("found")))
