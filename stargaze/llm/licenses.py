@@ -93,25 +93,25 @@ def match_statements(statements: DataFrame, least: float = 0.6) -> DataFrame:
     templates = wordings()
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)],
                                   "template int, license string, statement string")
-    given = statements.select(F.lit(None).cast("int").alias("template"), "statement")
-    every = given.unionByName(known.select("template", "statement"))
-    counts = (every.withColumn("term", F.explode(_terms(F.col("statement"))))
-              .groupBy("template", "statement", "term").agg(F.count(F.lit(1)).alias("tf")))
+    # Texts are long: their terms travel with a digest of them.
+    keyed = statements.withColumn("key", F.md5("statement"))
+    given = keyed.select(F.lit(None).cast("int").alias("template"), "key", "statement")
+    every = given.unionByName(known.select("template", F.concat(F.lit("template "), "template").alias("key"), "statement"))
+    counts = (every.select("template", "key", F.explode(_terms(F.col("statement"))).alias("term"))
+              .groupBy("template", "key", "term").agg(F.count(F.lit(1)).alias("tf")))
     spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     total = statements.count() + len(templates)
     weighted = (counts.join(spread, "term")
                 .withColumn("w", F.col("tf") * (F.log((1 + F.lit(total)) / (1 + F.col("df"))) + 1)))
-    norms = weighted.groupBy("template", "statement").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    unit = (weighted.join(norms.withColumnRenamed("template", "t").withColumnRenamed("statement", "s"),
-                          F.col("template").eqNullSafe(F.col("t")) & (F.col("statement") == F.col("s")))
-            .select("template", "statement", "term", (F.col("w") / F.col("norm")).alias("w")))
+    norms = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    unit = weighted.join(norms, "key").select("template", "key", "term", (F.col("w") / F.col("norm")).alias("w"))
     wanted = unit.where(F.col("template").isNotNull()).select("template", "term", F.col("w").alias("v"))
     scores = (unit.where(F.col("template").isNull()).drop("template").join(wanted, "term")
-              .groupBy("statement", "template").agg(F.sum(F.col("w") * F.col("v")).alias("similarity"))
+              .groupBy("key", "template").agg(F.sum(F.col("w") * F.col("v")).alias("similarity"))
               .where(F.col("similarity") >= least).join(known.select("template", "license"), "template"))
-    best = scores.groupBy("statement").agg(
+    best = scores.groupBy("key").agg(
         F.min(F.struct((-F.round("similarity", 9)).alias("s"), "license")).alias("best"))
-    return best.select("statement", "best.license", (-F.col("best.s")).alias("similarity"))
+    return keyed.join(best, "key").select("statement", "best.license", (-F.col("best.s")).alias("similarity"))
 
 
 def _folder(path: Column) -> Column:
