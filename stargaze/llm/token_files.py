@@ -122,6 +122,18 @@ class WordTokenizer:
 _TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The worker's tokenizer, with the words that earlier tasks met."""
+    key = hash(definition)
+    if key not in _TOKENIZERS:
+        _TOKENIZERS[key] = WordTokenizer(definition)
+    return _TOKENIZERS[key]
+
+
+def _forget_tokenizers() -> None:
+    _TOKENIZERS.clear()
+
+
 def write(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Write the ids of `docs` (doc_id, text) to a new folder in ascending order of doc_id.
 
@@ -134,11 +146,7 @@ def write(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> Non
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition = shared.value
-        key = hash(definition)
-        if key not in _TOKENIZERS:
-            _TOKENIZERS[key] = WordTokenizer(definition)
-        encode, part, number = _TOKENIZERS[key].encode, TaskContext.get().partitionId(), 0
+        encode, part, number = _tokenizer(shared.value).encode, TaskContext.get().partitionId(), 0
         ids, texts, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -170,6 +178,7 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document of the files: part, block, place (order in the block), doc_id, start in the block,
     n_tokens and the CRC-32 of its ids' bytes."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_tokenizers()
         for batch in batches:
             for row in batch.to_pylist():
                 ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"]).values()
