@@ -16,8 +16,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from stargaze import session
-from stargaze.plans import (approx, catalog, catch_up, dashboard, extraction, growth, history, marts, models, popularity,
-                            quality, refresh, reports, search_yield, staging, topics, upkeep)
+from stargaze.plans import (approx, catalog, catch_up, dashboard, extraction, growth, history, marts, models, payload_fields,
+                            popularity, quality, refresh, reports, search_yield, staging, thinning, topics, traction, upkeep,
+                            withdrawal)
 from stargaze.sources.current_state import CurrentStateTable
 from stargaze.sources.history_store import SnapshotStore
 from stargaze.sources.stored_tables import StoredTables
@@ -264,6 +265,13 @@ def run_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    tables.language_results(spark, tables_dir))
 
 
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day and field of search items: how many have it, with what types."""
+    _ready(spark)
+    session.checkpoint_root(spark)
+    return payload_fields.payload_field_profile(tables.search_results(spark, tables_dir))
+
+
 # Loads and the daily job ---------------------------------------------------------
 
 def _seeded_store(spark: SparkSession, tables_dir: str, name: str, repos: bool = True,
@@ -359,6 +367,27 @@ def maintain_marts(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse:
                                  tables.language_results(spark, tables_dir), f"{store.root}/marts", as_of)
 
 
+def withdraw_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, as_of=AS_OF,
+                 warehouse: str | None = None) -> DataFrame:
+    """Take back a loaded run, by default the newest; return what that changes in the trending mart.
+
+    A warehouse without landed files loads those in `tables_dir` first.
+    """
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "withdraw_run", warehouse=warehouse)
+    if store.landed_search().isEmpty() and store.landed_lookups().isEmpty():
+        store.load(tables.search_results(spark, tables_dir), tables.language_results(spark, tables_dir))
+    return withdrawal.withdraw_run(store, f"{store.root}/marts", run_id, as_of)
+
+
+def thin_histories(spark: SparkSession, tables_dir: str, as_of=AS_OF, keep_days: int = 30,
+                   warehouse: str | None = None) -> DataFrame:
+    """Thin the stored histories to one snapshot a week beyond `keep_days`; return each repo's rows before and after."""
+    _ready(spark)
+    store = _seeded_store(spark, tables_dir, "thin_histories", warehouse=warehouse)
+    return thinning.thin_histories(store, as_of, keep_days)
+
+
 def mart_change_feed(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Which repos a daily refresh adds to the trending mart, removes from it or changes."""
     _ready(spark)
@@ -702,6 +731,13 @@ def stream_complete_runs(spark: SparkSession, tables_dir: str, warehouse: str |
                                              f"{root}/_stream_checkpoint")
 
 
+def traction_report(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Star growth of repos, languages and topics over the last days against as many before."""
+    _ready(spark)
+    return traction.traction_report(tables.repo_history(spark, tables_dir), _current(spark, tables_dir, as_of),
+                                    _current_languages(spark, tables_dir), as_of, days)
+
+
 # Learned views -----------------------------------------------------------------------
 
 def star_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

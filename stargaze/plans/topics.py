@@ -53,18 +53,16 @@ def topic_clusters(current: DataFrame, min_repos: int = 5) -> DataFrame:
 
 _CURRENT = f"current_repos as ({staging.CURRENT_REPOS_SQL})"
 
-_TAGS_SQL = """
-tags as (
+TAGS_CTES_SQL = """tags as (
   select distinct repo_id, stars, lower(regexp_replace(t, '^\\s+|\\s+$', '', 'g')) as topic
   from current_repos, unnest(string_split(coalesce(topics, ''), ',')) as u(t)
 ),
-clean_tags as (select * from tags where topic <> '')
-"""
+clean_tags as (select * from tags where topic <> '')"""
 
-TOPIC_FREQUENCY_SQL = f"""with {_CURRENT}, {_TAGS_SQL}
+TOPIC_FREQUENCY_SQL = f"""with {_CURRENT}, {TAGS_CTES_SQL}
 select topic, count(*) as repo_count, cast(sum(stars) as bigint) as total_stars from clean_tags group by topic"""
 
-TOPIC_COOCCURRENCE_SQL = f"""with {_CURRENT}, {_TAGS_SQL}
+TOPIC_COOCCURRENCE_SQL = f"""with {_CURRENT}, {TAGS_CTES_SQL}
 select a.topic as topic_a, b.topic as topic_b, count(*) as repo_count, cast(sum(a.stars) as bigint) as total_stars
 from clean_tags a join clean_tags b on a.repo_id = b.repo_id and a.topic < b.topic
 group by 1, 2"""
@@ -74,7 +72,7 @@ used as (select distinct l.repo_id, l.language from current_languages l join cur
 select a.language as language_a, b.language as language_b, count(*) as repo_count
 from used a join used b on a.repo_id = b.repo_id and a.language < b.language group by 1, 2"""
 
-TOPIC_CLUSTERS_SQL = f"""with recursive {_CURRENT}, {_TAGS_SQL},
+TOPIC_CLUSTERS_SQL = f"""with recursive {_CURRENT}, {TAGS_CTES_SQL},
 nodes as (select distinct topic from clean_tags),
 edges as (
   select a.topic as src, b.topic as dst from clean_tags a join clean_tags b
@@ -120,7 +118,7 @@ def similar_repos_by_topic(current: DataFrame, min_topics: int = 3, threshold: f
     return best.select("repo_id", F.col("candidate").alias("similar_repo_id"), "jaccard")
 
 
-EXACT_SIMILAR_REPOS_SQL = f"""with {_CURRENT}, {_TAGS_SQL},
+EXACT_SIMILAR_REPOS_SQL = f"""with {_CURRENT}, {TAGS_CTES_SQL},
 sets as (select repo_id, list_sort(list(topic)) as tags from clean_tags group by repo_id having count(*) >= 3),
 pairs as (
   select a.repo_id, b.repo_id as similar_repo_id,

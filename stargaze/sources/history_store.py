@@ -7,7 +7,8 @@ A store is one warehouse folder holding
   adds a generation folder; one small file then names the days it replaces, so
   a write that stops halfway changes nothing, and no rows are ever deleted;
 * ``landed/search_results`` and ``landed/language_results``: every landed
-  payload the store has been given, partitioned by day and load.
+  payload the store has been given, partitioned by day and load, and a list of
+  the runs that were withdrawn.
 
 Loading never edits rows. Each load first appends its payloads to the landed
 tables, then rebuilds every day the payloads touch from *all* payloads landed
@@ -57,6 +58,11 @@ DAYS = [T.StructField(DAY, T.DateType()), T.StructField("generation", T.StringTy
         T.StructField("loaded", T.BooleanType())]
 
 
+# A run whose files of one load no longer count, or count again.
+WITHDRAWALS = [schemas.SEARCH_RESULTS["run_id"], T.StructField(LOAD, T.StringType()),
+               T.StructField("withdrawn", T.BooleanType())]
+
+
 class Day(NamedTuple):
     """A day's current generation (None: no rows), if a load wrote it, and the newest one that no load wrote."""
     generation: str | None
@@ -71,6 +77,16 @@ class LoadCounts:
     languages_loaded: int
 
 
+@dataclass
+class Replacement:
+    """Rows written to take the place of some days, but not current yet; folders of all days by what becomes of them."""
+    taken: list[str]
+    given: list[str]
+    kept: list[str]
+    entries: list[tuple]
+    days: dict[object, Day]
+
+
 def _balanced(df: DataFrame, *partitions: str) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
@@ -138,6 +154,21 @@ class _History:
         self._switch([(day, generation if day in written else None, day in days and days[day].loaded)
                       for day in written | set(days)], days)
 
+    def stage(self, replaced: Collection, transform) -> Replacement:
+        """Write `transform(rows of some days)` beside the current rows; `publish` puts it in their place."""
+        days, folders = self.days(), self.folders()
+        taken = [folders[day] for day in replaced]
+        if not taken:
+            return Replacement([], [], list(folders.values()), [], days)
+        generation, written, _ = self._write(transform(self.rows_in(taken)))
+        return Replacement(taken, [self._folder(generation, day) for day in written],
+                           [folder for day, folder in folders.items() if day not in replaced],
+                           [(day, generation if day in written else None, days[day].loaded) for day in replaced], days)
+
+    def publish(self, change: Replacement) -> None:
+        if change.entries:
+            self._switch(change.entries, change.days)
+
     def _write(self, rows: DataFrame) -> tuple[str, set, int]:
         """Write rows to a new generation; return its name, its days and its number of rows."""
         generation = f"g{uuid.uuid4().hex}"
@@ -216,6 +247,7 @@ class SnapshotStore:
         self.languages = _History(spark, self.root, "language_snapshots", schemas.LANGUAGE_SNAPSHOTS)
         self.landed_search_path = f"{self.root}/landed/search_results"
         self.landed_language_path = f"{self.root}/landed/language_results"
+        self.withdrawals = Versions(spark, f"{self.root}/landed/withdrawals", WITHDRAWALS)
 
     # Setup ---------------------------------------------------------------------
 
@@ -264,10 +296,48 @@ class SnapshotStore:
             return self.spark.createDataFrame([], _with_day_and_load(schema))
 
     def landed_search(self) -> DataFrame:
-        return self._landed(self.landed_search_path, schemas.SEARCH_RESULTS)
+        return self._counting(self._landed(self.landed_search_path, schemas.SEARCH_RESULTS))
 
     def landed_lookups(self) -> DataFrame:
-        return self._landed(self.landed_language_path, schemas.LANGUAGE_RESULTS)
+        return self._counting(self._landed(self.landed_language_path, schemas.LANGUAGE_RESULTS))
+
+    def _withdrawn(self) -> dict[int, list[str]]:
+        """The loads whose files no longer count, by run; few, as runs are withdrawn by hand."""
+        newest = {(entry.run_id, entry[LOAD]): entry.withdrawn for entry in self.withdrawals.until()}
+        runs = {}
+        for (run_id, load_id), withdrawn in newest.items():
+            if withdrawn:
+                runs.setdefault(run_id, []).append(load_id)
+        return runs
+
+    def _counting(self, landed: DataFrame) -> DataFrame:
+        """Landed payloads without those of withdrawn runs."""
+        for run_id, load_ids in self._withdrawn().items():
+            landed = landed.where(~(F.col("run_id").eqNullSafe(F.lit(run_id)) & F.col(LOAD).isin(load_ids)))
+        return landed
+
+    def withdraw(self, run_id: int) -> None:
+        """Make both histories what they would be had no file of a run landed.
+
+        Its files stay where they landed, but a list says that they no longer
+        count; every day they lie on is then rebuilt from the others. Files of
+        the run that are loaded again count again.
+        """
+        search, lookups = (self._landed(path, schema).where(F.col("run_id") == run_id).select(LOAD, DAY).distinct()
+                           for path, schema in ((self.landed_search_path, schemas.SEARCH_RESULTS),
+                                                (self.landed_language_path, schemas.LANGUAGE_RESULTS)))
+        searched, looked_up = search.collect(), lookups.collect()
+        load_ids = {row[LOAD] for row in searched + looked_up}
+        if load_ids:
+            self.withdrawals.add([(run_id, load_id, True) for load_id in sorted(load_ids)])
+            self._rebuild_repo_days({row[DAY] for row in searched})
+            self._rebuild_language_days(lookups.select(DAY).distinct())
+
+    def _count_again(self, load_id: str) -> None:
+        """End all withdrawals from a load that has landed anew."""
+        again = [(run_id, load_id, False) for run_id, load_ids in self._withdrawn().items() if load_id in load_ids]
+        if again:
+            self.withdrawals.add(again)
 
     def land(self, search: DataFrame, lookups: DataFrame, load_id: str) -> None:
         """Append payloads to the landed tables only; a rerun with the same id overwrites its files."""
@@ -275,6 +345,7 @@ class SnapshotStore:
                    schemas.SEARCH_RESULTS, load_id)
         self._land(lookups.select(*schemas.LANGUAGE_RESULTS.fieldNames()), self.landed_language_path,
                    schemas.LANGUAGE_RESULTS, load_id)
+        self._count_again(load_id)
 
     def _land(self, df: DataFrame, path: str, schema: T.StructType, load_id: str) -> None:
         rows = (df.select(*[f.name for f in schema.fields])
@@ -298,10 +369,12 @@ class SnapshotStore:
         repo_days = _days(search, F.to_date("snapshot_at"))
         self._land(search, self.landed_search_path, schemas.SEARCH_RESULTS, load_id)
         self._land(lookups, self.landed_language_path, schemas.LANGUAGE_RESULTS, load_id)
+        self._count_again(load_id)
 
         repos_loaded = self._rebuild_repo_days(repo_days) if repos else 0
         changed_runs = search.select("run_id").union(lookups.select("run_id"))
-        languages_loaded = self._rebuild_language_days(changed_runs) if languages else 0
+        changed_days = self.landed_lookups().join(changed_runs, "run_id", "left_semi").select(DAY).distinct()
+        languages_loaded = self._rebuild_language_days(changed_days) if languages else 0
         return LoadCounts(repos_loaded, languages_loaded)
 
     def _rebuild_repo_days(self, days: set) -> int:
@@ -316,15 +389,14 @@ class SnapshotStore:
         rows = extracted.join(newest.select("snapshot_at"), "snapshot_at", "left_semi").drop("run_id")
         return self.repos.replace_days(rows, days, accepted_days)
 
-    def _rebuild_language_days(self, changed_runs: DataFrame) -> int:
-        """Rebuild every day on which a changed run has lookups.
+    def _rebuild_language_days(self, touched: DataFrame) -> int:
+        """Rebuild the given days, those on which a changed run has lookups.
 
         Which lookup of a repo counts is decided over its whole run, whose
         lookups may lie on several days. One small query over run ids and days
         finds the days to rebuild and those to read bodies of.
         """
         looked_up = self.landed_lookups().select("run_id", DAY)
-        touched = looked_up.join(changed_runs, "run_id", "left_semi").select(DAY).distinct()
         runs = looked_up.join(touched, DAY, "left_semi").select("run_id").distinct()
         kinds = {"rebuild": touched}
         for kind, landed in (("lookups", looked_up), ("search", self.landed_search().select("run_id", DAY))):

@@ -7,7 +7,7 @@ import pytest
 from stargaze import jobs
 from stargaze.streaming import completeness, monitor
 from stargaze.plans import (catalog, extraction, growth, history, marts, popularity, quality, refresh, reports, search_yield,
-                            staging, topics)
+                            staging, thinning, topics, traction, withdrawal)
 
 from conftest import assert_same_rows, duck_for, rows_of_spark, rows_of_sql, tables_dir
 
@@ -86,6 +86,9 @@ CASES = {
     "repo_star_series": (jobs.repo_star_series, growth.REPO_STAR_SERIES_SQL),
     "language_popularity_by_day": (jobs.language_popularity_by_day, popularity.LANGUAGE_POPULARITY_BY_DAY_SQL),
     "topic_search_yield": (jobs.topic_search_yield, search_yield.TOPIC_SEARCH_YIELD_SQL),
+    "traction_report": (jobs.traction_report, traction.TRACTION_REPORT_SQL),
+    "thin_histories": (jobs.thin_histories, thinning.THIN_HISTORIES_SQL),
+    "withdraw_run": (jobs.withdraw_run, withdrawal.WITHDRAW_RUN_SQL),
     "mart_change_feed": (jobs.mart_change_feed, refresh.MART_CHANGE_FEED_SQL),
     "stream_rejected_payloads": (jobs.stream_rejected_payloads, extraction.REJECTED_SEARCH_PAYLOADS_SQL),
 }
