@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargaze.llm.lineage import checkpointed
@@ -82,6 +82,62 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+)*"), F.lit(0))
 
 
+def _template_vectors(spread: DataFrame, idf: Column, templates: list[tuple[str, str]]) -> DataFrame:
+    """Per template term: its idf, and its weight in the unit vector of each template that has it."""
+    known = spread.sparkSession.createDataFrame([(i, text) for i, (_, text) in enumerate(templates)], "template int, statement string")
+    counts = _term_counts(known, "template")
+    weighted = spread.join(F.broadcast(counts), "term").select("template", "term", idf.alias("idf"), (F.col("tf") * idf).alias("w"))
+    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return weighted.join(norms, "template").groupBy("term", "idf").agg(
+        F.collect_list(F.struct("template", (F.col("w") / F.col("norm")).alias("v"))).alias("vectors"))
+
+
+def _term_counts(statements: DataFrame, key: str) -> DataFrame:
+    return (statements.select(key, F.explode(_terms(F.col("statement"))).alias("term"))
+            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
+def _best_licenses(statements: DataFrame, least: float) -> DataFrame:
+    """(key, license, similarity) of the statements that reach `least` for a template; key is the statement's digest.
+
+    The dot products need the weights of template terms only, which are as many
+    as the wordings have and go to every task. As no idf is below 1, the terms
+    that no template has give a vector at least the length of their counts.
+    Only statements that could still reach `least` with that length look up
+    the weights of all their terms, so the many long paragraphs that merely
+    mention a licence never send theirs anywhere.
+    """
+    templates = wordings()
+    keyed = statements.groupBy(F.md5("statement").alias("key")).agg(F.first("statement").alias("statement"))
+    keyed = checkpointed(keyed.where(F.col("key").isNotNull())).repartition("key")
+    known = statements.sparkSession.createDataFrame([(text,) for _, text in templates], "statement string")
+    seen = keyed.select("statement").unionAll(known).select(F.explode(F.array_distinct(_terms(F.col("statement")))).alias("term"))
+    spread = checkpointed(seen.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    idf = F.log((1 + F.lit(keyed.count() + len(templates))) / (1 + F.col("df"))) + 1
+
+    counts = _term_counts(keyed, "key")
+    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    length = F.struct(F.lit(-1).alias("template"), (weight * weight).alias("part"))
+    products = F.transform("vectors", lambda vector: F.struct(vector["template"].alias("template"), (weight * vector["v"]).alias("part")))
+    parts = (counts.join(F.broadcast(_template_vectors(spread, idf, templates)), "term", "left")
+             .select("key", F.inline(F.concat(F.array(length), F.coalesce(products, F.array().cast("array<struct<template:int,part:double>>")))))
+             .groupBy("key", "template").agg(F.sum("part").alias("part")))
+    sums = parts.groupBy("key").agg(F.sum(F.when(F.col("template") < 0, F.col("part"))).alias("square"),
+                                    F.collect_list(F.when(F.col("template") >= 0, F.struct("template", "part"))).alias("products"))
+    possible = F.filter("products", lambda product: product["part"] >= (least - 1e-9) * F.sqrt("square"))
+    candidates = checkpointed(sums.select("key", possible.alias("products")).where(F.size("products") > 0))
+
+    exact = F.col("tf") * idf
+    norms = (_term_counts(keyed.join(candidates.select("key"), "key", "left_semi"), "key").join(spread, "term")
+             .groupBy("key").agg(F.sqrt(F.sum(exact * exact)).alias("norm")))
+    names = F.array(*[F.lit(name) for name, _ in templates])
+    scores = (candidates.join(norms, "key").select("key", "norm", F.inline("products"))
+              .select("key", names[F.col("template")].alias("license"), (F.col("part") / F.col("norm")).alias("similarity"))
+              .where(F.col("similarity") >= least))
+    best = scores.groupBy("key").agg(F.min(F.struct((-F.round("similarity", 9)).alias("s"), "license")).alias("best"))
+    return best.select("key", "best.license", (-F.col("best.s")).alias("similarity"))
+
+
 def match_statements(statements: DataFrame, least: float = 0.6) -> DataFrame:
     """The best-matching licence of each distinct `statement`: (statement, license, similarity).
 
@@ -89,29 +145,9 @@ def match_statements(statements: DataFrame, least: float = 0.6) -> DataFrame:
     that reach `least` for no template are left out; of equal matches the
     first name in the alphabet wins.
     """
-    spark: SparkSession = statements.sparkSession
-    templates = wordings()
-    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)],
-                                  "template int, license string, statement string")
-    # Texts are long: their terms travel with a digest of them.
-    keyed = statements.withColumn("key", F.md5("statement"))
-    given = keyed.select(F.lit(None).cast("int").alias("template"), "key", "statement")
-    every = given.unionByName(known.select("template", F.concat(F.lit("template "), "template").alias("key"), "statement"))
-    counts = (every.select("template", "key", F.explode(_terms(F.col("statement"))).alias("term"))
-              .groupBy("template", "key", "term").agg(F.count(F.lit(1)).alias("tf")))
-    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    total = statements.count() + len(templates)
-    weighted = (counts.join(spread, "term")
-                .withColumn("w", F.col("tf") * (F.log((1 + F.lit(total)) / (1 + F.col("df"))) + 1)))
-    norms = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    unit = weighted.join(norms, "key").select("template", "key", "term", (F.col("w") / F.col("norm")).alias("w"))
-    wanted = unit.where(F.col("template").isNotNull()).select("template", "term", F.col("w").alias("v"))
-    scores = (unit.where(F.col("template").isNull()).drop("template").join(wanted, "term")
-              .groupBy("key", "template").agg(F.sum(F.col("w") * F.col("v")).alias("similarity"))
-              .where(F.col("similarity") >= least).join(known.select("template", "license"), "template"))
-    best = scores.groupBy("key").agg(
-        F.min(F.struct((-F.round("similarity", 9)).alias("s"), "license")).alias("best"))
-    return keyed.join(best, "key").select("statement", "best.license", (-F.col("best.s")).alias("similarity"))
+    distinct = statements.select("statement").distinct()
+    return (distinct.withColumn("key", F.md5("statement")).join(_best_licenses(distinct, least), "key")
+            .select("statement", "license", "similarity"))
 
 
 def _folder(path: Column) -> Column:
@@ -138,8 +174,8 @@ def scan(files: DataFrame, least: float = 0.6) -> DataFrame:
     stated = checkpointed(stated.withColumn("__set", F.sha2(F.array_join("__stated", "\0"), 256)))
     sets = stated.where(F.col("__set").isNotNull()).groupBy("__set").agg(F.first("__stated").alias("__stated"))
     each = checkpointed(sets.select("__set", F.explode("__stated").alias("statement")))
-    matched = match_statements(each.select("statement").distinct(), least)
-    own = (each.join(matched, "statement").groupBy("__set")
+    matched = _best_licenses(each.select("statement"), least)
+    own = (each.select("__set", F.md5("statement").alias("key")).join(matched, "key").groupBy("__set")
            .agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("__own"))
            .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))))
     rows = stated.drop("__stated").withColumn("__salt", F.pmod(F.xxhash64("path"), F.lit(_SALTS)).cast("int"))
