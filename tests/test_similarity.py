@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from stargaze import session
-from stargaze.operators.set_join import similar_sets
+from stargaze.operators.set_join import nearest_sets, similar_sets
 from stargaze.plans import staging, topics
 from stargaze.sources import tables
 
@@ -35,3 +35,19 @@ def test_set_join_equals_comparing_all_pairs(spark, threshold):
     rows = spark.createDataFrame([(i, sorted(items)) for i, items in sets.items()], "id bigint, items array<string>")
     assert_same_rows(rows_of_spark(similar_sets(rows, "id", "items", threshold)),
                      [row for row in expected if row[2] >= threshold])
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
+def test_nearest_sets_equal_sorting_all_pairs(spark, threshold):
+    session.checkpoint_root(spark)
+    rng = random.Random(7)
+    # Small sets meet at subsets, large ones at their rarest items.
+    found = {frozenset(rng.sample("abcdefghijkl", rng.choice([1, 2, 3, 3, 4, 4, 5, 9, 11]))) for _ in range(400)}
+    sets = dict(enumerate(sorted(found, key=sorted)))
+    expected = []
+    for s in sets:
+        scored = [(len(sets[s] & sets[t]) / len(sets[s] | sets[t]), t) for t in sets if t != s]
+        nearest = sorted((-jaccard, t) for jaccard, t in scored if jaccard >= threshold)[:3]
+        expected += [(s, t, -negative) for negative, t in nearest]
+    rows = spark.createDataFrame([(i, sorted(items)) for i, items in sets.items()], "id bigint, items array<string>")
+    assert_same_rows(rows_of_spark(nearest_sets(rows, "id", "items", threshold, 3)), expected)
