@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from stargaze import session
-from stargaze.operators.set_join import nearest_sets, similar_sets
+from stargaze.operators.set_join import _around_subsets, nearest_sets, similar_sets
 from stargaze.plans import staging, topics
 from stargaze.sources import tables
 
@@ -51,3 +51,12 @@ def test_nearest_sets_equal_sorting_all_pairs(spark, threshold):
         expected += [(s, t, -negative) for negative, t in nearest]
     rows = spark.createDataFrame([(i, sorted(items)) for i, items in sets.items()], "id bigint, items array<string>")
     assert_same_rows(rows_of_spark(nearest_sets(rows, "id", "items", threshold, 3)), expected)
+
+
+def test_pairs_do_not_grow_with_the_number_of_similar_sets(spark):
+    """Each set of three of 16 items is half like 39 others, but only the first around each shared pair are looked at."""
+    session.checkpoint_root(spark)
+    sets = list(enumerate(map(list, combinations("abcdefghijklmnop", 3))))
+    rows = spark.createDataFrame(sets, "id bigint, items array<string>")
+    assert similar_sets(rows, "id", "items", 0.5).count() == len(sets) * 39 // 2
+    assert _around_subsets(rows, "id", "items", 0.5, 2).count() <= len(sets) * 3 * 3
