@@ -7,7 +7,8 @@ repos with rows on these days, old or new, are looked at again:
 * a newest row on a day that was not replaced stays valid, and competes with
   the repo's new rows;
 * a newest row on a replaced day is taken back. Unless a new row is as recent,
-  the repo's earlier days are searched for the row that is now its newest;
+  the other days are searched for the row that is now the repo's newest, the
+  latest days first, so that few days are read for most repos;
 * the trending rows of these repos are made anew, all others are copied;
 * a language's sums lose what these repos gave before and gain what they give
   now; the language mart follows from the sums, one row per language.
@@ -19,6 +20,8 @@ the tables have.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +53,31 @@ def build(store: SnapshotStore, tables: StoredTables, as_of=staging.DEFAULT_AS_O
     tables.publish(_versions(store))
 
 
+# How many days are searched first for newest rows; each further search takes sixteen times as many.
+_FIRST_SEARCHED = 12
+
+
+def _search_back(lost: DataFrame, keys: list[str], history: _History, folders: dict) -> list[DataFrame]:
+    """The newest rows of `lost` keys on the given days, in parts.
+
+    The keys still searched for are held, so Spark knows their size: while they
+    are few, they go to the history's rows and not the other way round.
+    """
+    found, held = [], [lost.persist()]
+    days = sorted((day for day in folders if day), reverse=True) + [day for day in folders if not day]
+    start, count = 0, _FIRST_SEARCHED
+    try:
+        while start < len(days) and held[-1].count():
+            rows = history.rows_in([folders[day] for day in days[start:start + count]])
+            found.append(latest_per_key(rows.join(held[-1], keys, "left_semi"), keys).checkpoint())
+            held.append(held[-1].join(found[-1].select(*keys), keys, "left_anti").persist())
+            start, count = start + count, count * 16
+    finally:
+        for rows in held:
+            rows.unpersist()
+    return found
+
+
 def _newest_rows(kept: DataFrame, keys: list[str], history: _History, version: int) -> tuple[DataFrame, DataFrame]:
     """The newest rows of all repos with rows on days replaced since `version`, and the ids of these repos.
 
@@ -66,10 +94,8 @@ def _newest_rows(kept: DataFrame, keys: list[str], history: _History, version: i
     lost = (mine.where(F.to_date("snapshot_at").isin(replaced)).select(*keys, F.to_date("snapshot_at").alias("taken"))
             .join(newest, keys, "left").where(F.col("given").isNull() | (F.col("given") < F.col("taken"))).select(*keys)
             if replaced else mine.limit(0).select(*keys))
-    rows = valid.unionByName(given)
-    if not lost.isEmpty():
-        earlier = history.rows_in([folder for day, folder in now.items() if day not in replaced])
-        rows = rows.unionByName(latest_per_key(earlier.join(lost, keys, "left_semi"), keys))
+    others = {day: folder for day, folder in now.items() if day not in replaced}
+    rows = reduce(DataFrame.unionByName, _search_back(lost, keys, history, others), valid.unionByName(given))
     return latest_per_key(rows, keys), repos
 
 

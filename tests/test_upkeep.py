@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from stargaze import jobs, schemas
-from stargaze.plans import marts, refresh, upkeep
+from stargaze.plans import marts, refresh, staging, upkeep
 from stargaze.sources.history_store import SnapshotStore
 from stargaze.sources.stored_tables import StoredTables
 
@@ -51,6 +51,20 @@ def test_upkeep_equals_a_rebuild(spark, tmp_path):
     assert (0, 0, 0, 0) in {tuple(r)[1:5] for r in tables.read("upkeep_log").collect()}
 
 
+def test_few_days_are_read_to_replace_newest_rows(spark, tmp_path, monkeypatch):
+    store = SnapshotStore(spark, str(tmp_path)).ensure(*histories(spark, random.Random(3), range(20)))
+    kept, version = staging.latest_repo_snapshot(store.repo_history()), store.repos.versions.newest()
+    last = {(START + timedelta(days=19)).date()}
+    store.repos.replace_days(rows(spark, schemas.REPO_SNAPSHOTS, []), last, last)
+    read, days_read = store.repos.rows_in, []
+    monkeypatch.setattr(store.repos, "rows_in", lambda folders, *rest: days_read.append(len(folders)) or read(folders, *rest))
+    newest, repos = upkeep._newest_rows(kept, ["repo_id"], store.repos, version)
+    found = rows_of_spark(newest)
+    monkeypatch.undo()
+    assert len(found) == 7 and max(days_read) < 19
+    assert_same_rows(found, rows_of_spark(staging.latest_repo_snapshot(store.repo_history()).join(repos, "repo_id", "left_semi")))
+
+
 def expected_log(folder):
     """Per landing day: the differences between full rebuilds before and after it, by equivalent SQL."""
     con = duck_for(folder)
