@@ -60,3 +60,12 @@ def test_pairs_do_not_grow_with_the_number_of_similar_sets(spark):
     rows = spark.createDataFrame(sets, "id bigint, items array<string>")
     assert similar_sets(rows, "id", "items", 0.5).count() == len(sets) * 39 // 2
     assert _around_subsets(rows, "id", "items", 0.5, 2).count() <= len(sets) * 3 * 3
+
+
+def test_subsets_are_made_after_the_sets_are_shuffled(spark):
+    """A set of n items has up to 2 ** n subsets, so these must not cross the network."""
+    session.checkpoint_root(spark)
+    rows = spark.createDataFrame(list(enumerate(map(list, combinations("abcdefgh", 4)))), "id bigint, items array<string>")
+    plan = _around_subsets(rows, "id", "items", 0.5, 2)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("h1#" in line for line in exchanges)
