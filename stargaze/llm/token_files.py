@@ -10,7 +10,6 @@ a Parquet table, so they can lie in any store that Spark writes to.
 from __future__ import annotations
 
 import re
-import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,7 +27,8 @@ _PLAIN = re.compile(r"[!-~¡-¬®-ÿ]+").fullmatch
 #: Python's split also parts texts at these, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]").search
 #: Words and word parts whose ids a worker remembers (some 50 MB), and their longest length; only speed depends on it.
-_REMEMBERED = 1 << 18
+_REMEMBERED_WORDS = 1 << 17
+_REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_LENGTH = 64
 
 
@@ -88,12 +88,12 @@ class WordTokenizer:
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
         self.words: dict[str, bytes] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def piece(self, piece: str) -> tuple[int, ...]:
+    def piece(self, piece: str) -> bytes:
         letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-        ids = tuple([t.id for t in self.model.tokenize(letters)])
-        if len(self.known) >= _REMEMBERED:
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+        if len(self.known) >= _REMEMBERED_PIECES:
             self.known.clear()
         if len(piece) <= _REMEMBERED_LENGTH:
             self.known[piece] = ids
@@ -101,16 +101,20 @@ class WordTokenizer:
 
     def word(self, word: str) -> bytes:
         if _PLAIN(word):
-            known = self.known.get
-            ids = [i for p in self.pieces(word.lower()) for i in known(p) or self.piece(p)]
+            known, lower = self.known.get, word.lower()
+            # Most words are letters alone, or with one other character at the end.
+            if lower.isalpha():
+                ids = known(lower) or self.piece(lower)
+            else:
+                pieces = (lower[:-1], lower[-1]) if lower[:-1].isalpha() else self.pieces(lower)
+                ids = b"".join([known(p) or self.piece(p) for p in pieces])
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self.words) >= _REMEMBERED:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self.words) >= _REMEMBERED_WORDS:
             self.words.clear()
-        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _REMEMBERED_LENGTH:
-            self.words[word] = packed
-        return packed
+            self.words[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         if _SEPARATORS(text):

@@ -259,6 +259,16 @@ def test_token_ids_equal_those_of_the_library_at_odd_separators(spark, tmp_path)
         assert found[i] == (len(ids), zlib.crc32(ids.tobytes())), text
 
 
+def test_remembered_words_are_compact_and_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files.WordTokenizer(file.read())
+    text = "Straße, naïve. don't we'll rock' 7th x2 R&D Ünïted½ ªº µm² a, a. A <|endoftext|> (brackets) ... ÿ! Straße,"
+    for _ in range(2):
+        assert words.encode(text) == np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    # Four bytes for each id, not an object.
+    assert words.known and all(isinstance(ids, bytes) and len(ids) % 4 == 0 for ids in words.known.values())
+
+
 def _all_maximal(scores):
     """Maximal runs by their definition: the highest sum first, then the same left and right of it."""
     best = max(((sum(scores[a:b]), -(b - a), -a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
