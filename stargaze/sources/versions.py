@@ -25,7 +25,7 @@ class Versions:
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return self._rows([])
 
     def until(self, version: int | None = None) -> list[Row]:
         """All entries up to a version, oldest first: one for each part and write, however many rows the table has."""
@@ -40,6 +40,8 @@ class Versions:
         """Add entries as one version, `after` the newest one where that is known; return its number."""
         version = 1 + (self.newest() if after is None else after)
         rows = [dict(zip(self.schema.fieldNames(), (*entry, version))) for entry in entries]
-        table = pa.Table.from_pylist(rows, schema=to_arrow_schema(self.schema))
-        self.spark.createDataFrame(table, self.schema).coalesce(1).write.mode("append").parquet(self.path)
+        self._rows(rows).coalesce(1).write.mode("append").parquet(self.path)
         return version
+
+    def _rows(self, rows: list[dict]) -> DataFrame:
+        return self.spark.createDataFrame(pa.Table.from_pylist(rows, schema=to_arrow_schema(self.schema)), self.schema)
